@@ -32,6 +32,7 @@ class LoadInputs:
     def current(self, source: str, *columns: str) -> DataFrame:
         """Current rows with values as stored (all columns when none named)."""
         rows = self.bronze(source)
+        out = list(dict.fromkeys(PRIMARY_KEYS[source] + list(columns)))
         if columns:
             keep = list(dict.fromkeys(PRIMARY_KEYS[source] + list(columns)))
             if source == "order_details":
@@ -39,7 +40,7 @@ class LoadInputs:
             rows = rows.select(*keep, *STAMP_COLUMNS)
         partition_by = ["order_id"] if source in ("orders", "order_details") else None
         cur = current_rows(rows, source, self.load_date, partition_by)
-        return cur.select(*columns) if columns else cur
+        return cur.select(*out) if columns else cur
 
     def _clean(self, source: str, columns: tuple[str, ...]) -> DataFrame:
         return cleanse.CLEANERS[source](self.bronze(source), self.load_date,
