@@ -28,7 +28,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, Decimal):
         return float(f"{float(v):.12g}") if v != v.to_integral_value() or abs(v) > 1e15 else int(v)
     if isinstance(v, int):
@@ -50,8 +50,24 @@ def _norm(v):
     return v
 
 
+def _sort_text(x):
+    if isinstance(x, float):
+        return f"{x:.6g}"
+    if isinstance(x, tuple):
+        return str(tuple(_sort_text(y) for y in x))
+    return str(x)
+
+
 def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    return tuple((x is None, type(x).__name__, _sort_text(x)) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, int):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def normalized(rows) -> list:
@@ -69,5 +85,5 @@ def assert_same(spark_df, con, sql: str, columns: list[str] | None = None) -> No
     got = normalized([tuple(r[c] for c in cols) for r in got_rows])
     want = normalized(exp_rows)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    mism = [(a, b) for a, b in zip(got, want) if a != b]
+    mism = [(a, b) for a, b in zip(got, want) if not _close(a, b)]
     assert not mism, f"{len(mism)} rows differ, first: {mism[:3]}"
