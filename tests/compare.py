@@ -87,3 +87,10 @@ def assert_same(spark_df, con, sql: str, columns: list[str] | None = None) -> No
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     mism = [(a, b) for a, b in zip(got, want) if not _close(a, b)]
     assert not mism, f"{len(mism)} rows differ, first: {mism[:3]}"
+
+
+def assert_rows_equal(got_rows, want_rows) -> None:
+    got, want = normalized(got_rows), normalized(want_rows)
+    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    mism = [(a, b) for a, b in zip(got, want) if not _close(a, b)]
+    assert not mism, f"{len(mism)} rows differ, first: {mism[:3]}"
