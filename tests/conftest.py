@@ -29,3 +29,9 @@ def root():
 @pytest.fixture(scope="session")
 def small_root():
     return data_root("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def world(root):
+    from tests.trace_replay import load_world
+    return load_world(root)
