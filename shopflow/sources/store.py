@@ -7,7 +7,8 @@ prefix keeps several stores apart in one session).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shopflow.session import run_dir
 
@@ -64,6 +65,23 @@ class LayerStore:
         self._register(layer, name)
         return self.read(layer, name)
 
+    def write_counted(self, df: DataFrame, layer: str, name: str,
+                      partition_column: str | None = None) -> tuple[DataFrame, int]:
+        """Write (replace, or replace partitions) and count the rows written
+        in the same pass, without scanning the result again."""
+        obs = Observation(f"rows_{layer}_{name}")
+        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        if partition_column:
+            written = self.write_partitions(observed, layer, name, partition_column)
+        else:
+            written = self.write_snapshot(observed, layer, name)
+        return written, int(obs.get.get("rows", 0) or 0)
+
+    def tables(self, layer: str) -> list[str]:
+        if not self.spark.catalog.databaseExists(self.database(layer)):
+            return []
+        return sorted(t.name for t in self.spark.catalog.listTables(self.database(layer)))
+
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 
@@ -76,5 +94,5 @@ class LayerStore:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(layer, name)}")
 
     def _is_partitioned(self, layer: str, name: str) -> bool:
-        cols = self.spark.catalog.listColumns(name, self.database(layer))
+        cols = self.spark.catalog.listColumns(f"{self.database(layer)}.{name}")
         return any(c.isPartition for c in cols)
