@@ -230,15 +230,19 @@ def trace_summary(spans: DataFrame, smap: ServiceMap) -> DataFrame:
                     "failed", "steps"))
 
 
-def table_references(spans: DataFrame) -> DataFrame:
-    """Tables each logged statement names, in order, without repeats."""
-    found = F.regexp_extract_all(F.coalesce(F.col("detail"), F.lit("")), F.lit(TABLE_PATTERN), 1)
+def statement_tables(detail: Column) -> Column:
+    """Tables a statement names, in order, without repeats; ['不明'] if none."""
+    found = F.regexp_extract_all(F.coalesce(detail, F.lit("")), F.lit(TABLE_PATTERN), 1)
     names = F.transform(found, lambda x: F.btrim(
         F.substring_index(F.btrim(x, F.lit('"')), ".", -1), F.lit('"')))
     cleaned = F.array_distinct(F.filter(names, lambda x: x != ""))
+    return F.when(F.size(cleaned) > 0, cleaned).otherwise(F.array(F.lit(UNKNOWN_TABLE)))
+
+
+def table_references(spans: DataFrame) -> DataFrame:
+    """Tables each logged statement names, in order, without repeats."""
     return (spans.filter(F.col("kind") == "sql")
-            .select("seq", F.when(F.size(cleaned) > 0, cleaned)
-                    .otherwise(F.array(F.lit(UNKNOWN_TABLE))).alias("tables")))
+            .select("seq", statement_tables(F.col("detail")).alias("tables")))
 
 
 def retain_spans(spans: DataFrame, as_of: str, days: int = 7) -> DataFrame:
