@@ -56,9 +56,9 @@ def candidates(features: list[str], seed: int = 42) -> dict[str, Pipeline]:
     models = {
         "linear_regression": LinearRegression(featuresCol="features", labelCol="label"),
         "random_forest": RandomForestRegressor(featuresCol="features", labelCol="label",
-                                               numTrees=40, maxDepth=8, seed=seed),
+                                               numTrees=20, maxDepth=8, seed=seed),
         "gradient_boosted_trees": GBTRegressor(featuresCol="features", labelCol="label",
-                                               maxIter=40, maxDepth=5, seed=seed),
+                                               maxIter=20, maxDepth=5, seed=seed),
     }
     return {name: Pipeline(stages=stages + [assembler, model]) for name, model in models.items()}
 

@@ -7,6 +7,8 @@ prefix keeps several stores apart in one session).
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ class LayerStore:
         self.spark = spark
         self.root = (root or run_dir(spark, "warehouse")).rstrip("/")
         self.db_prefix = db_prefix
+        # Catalog changes are serialised; the data writes themselves run in parallel.
+        self._catalog_lock = threading.Lock()
 
     def database(self, layer: str) -> str:
         return f"{self.db_prefix}{layer}"
@@ -34,6 +38,10 @@ class LayerStore:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}`")
 
     def _register(self, layer: str, name: str) -> None:
+        with self._catalog_lock:
+            self._register_locked(layer, name)
+
+    def _register_locked(self, layer: str, name: str) -> None:
         self._ensure_db(layer)
         table = self.qualified(layer, name)
         if self.spark.catalog.tableExists(f"{self.database(layer)}.{name}"):
@@ -45,24 +53,21 @@ class LayerStore:
     def write_snapshot(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Replace a table in full; return a scan of what was written."""
         df.write.mode("overwrite").parquet(self.path(layer, name))
-        self._drop_if_registered(layer, name)
-        self._register(layer, name)
+        self._reregister(layer, name)
         return self.read(layer, name)
 
     def write_partitions(self, df: DataFrame, layer: str, name: str, column: str) -> DataFrame:
         """Replace only the partitions of ``column`` that ``df`` holds."""
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(column).parquet(self.path(layer, name)))
-        self._drop_if_registered(layer, name)
-        self._register(layer, name)
+        self._reregister(layer, name)
         if self._is_partitioned(layer, name):
             self.spark.sql(f"ALTER TABLE {self.qualified(layer, name)} RECOVER PARTITIONS")
         return self.read(layer, name)
 
     def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         df.write.mode("append").parquet(self.path(layer, name))
-        self._drop_if_registered(layer, name)
-        self._register(layer, name)
+        self._reregister(layer, name)
         return self.read(layer, name)
 
     def write_counted(self, df: DataFrame, layer: str, name: str,
@@ -88,6 +93,11 @@ class LayerStore:
     def exists(self, layer: str, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database(layer)}.{name}")
 
+    def _reregister(self, layer: str, name: str) -> None:
+        with self._catalog_lock:
+            self._drop_if_registered(layer, name)
+            self._register_locked(layer, name)
+
     def _drop_if_registered(self, layer: str, name: str) -> None:
         # Re-register so the catalog schema follows the files (drops only the
         # catalog entry; the table's files are external and stay).

@@ -1,13 +1,20 @@
 """Per-edge, per-minute traversal counts kept current from the span stream.
 
-Spans are read as a stream (in seq order), their lit nodes resolved with
-literal service-map expressions (stateless), and grouped by trace into
-``applyInPandasWithState``. A trace's state holds the nodes lit so far, the
-edges already counted and the latest span time. A span more than ``idle``
-after that time starts a fresh state; each state counts an edge once, at
-the span that completes it. The state times out on event time once the
-watermark passes its last span by ``idle``, so memory stays bounded by the
-traces active within the allowed lateness.
+Spans are read as a stream (in seq order) and their lit nodes resolved with
+literal service-map expressions (stateless). State is kept per hash bucket
+of ``trace_id`` with ``applyInPandasWithState``: a bucket's state holds, for
+each of its active traces, the nodes lit so far, the edges already counted
+and the latest span time. Bucketing keeps the number of state-function
+calls independent of the number of traces.
+
+Within a trace, in seq order, a span more than ``idle`` after the trace's
+latest time starts a fresh state; each state counts an edge once, at the
+span that completes it. Traces whose latest time plus ``idle`` the
+watermark has passed are dropped from the bucket (a later span of such a
+trace is either beyond ``idle`` anyway or older than the watermark, which
+Spark drops as late), and the bucket's event-time timeout is set to its
+earliest expiry, so memory is bounded by the traces active within the
+allowed lateness.
 
 Each micro-batch's traversals are aggregated per (edge, minute) and written
 to the bucket store under their batch id with dynamic partition overwrite,
@@ -20,6 +27,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -34,41 +42,54 @@ from shopflow.sources.schemas import schema_of
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TRAVERSAL_SCHEMA = "edge string, minute_ms bigint, dur_ms double, seq bigint"
-STATE_SCHEMA = "nodes array<string>, edges array<string>, last_ms bigint"
+STATE_SCHEMA = ("trace_ids array<string>, nodes array<array<string>>, "
+                "edges array<array<string>>, last_ms array<bigint>")
+DEFAULT_STATE_BUCKETS = 2048
 
 
 def make_state_function(edges: list[tuple[str, str]], idle_ms: int):
-    """State function counting each edge once per trace state."""
+    """State function for one bucket of traces; counts each edge once per trace state."""
+    edge_names = [(a, b, f"{a}>{b}") for a, b in edges]
 
     def count_edges(key: tuple, batches: Iterator[pd.DataFrame],
                     state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("seq")
+        traces: dict[str, list] = {}
         if state.exists:
-            nodes_list, edges_list, last_ms = state.get
-            lit, counted = set(nodes_list), set(edges_list)
-        else:
-            lit, counted, last_ms = set(), set(), None
+            ids, nodes, counted, lasts = state.get
+            for t, n, e, last in zip(ids, nodes, counted, lasts):
+                traces[t] = [set(n), set(e), int(last)]
         out_edge, out_minute, out_dur, out_seq = [], [], [], []
-        for seq, t_ms, dur, span_nodes in zip(rows["seq"], rows["time_ms"], rows["dur_ms"],
-                                              rows["nodes"]):
-            t_ms = int(t_ms)
-            if last_ms is not None and t_ms - last_ms > idle_ms:
-                lit, counted, last_ms = set(), set(), None
-            lit.update(span_nodes)
-            last_ms = t_ms if last_ms is None else max(last_ms, t_ms)
-            for a, b in edges:
-                name = f"{a}>{b}"
-                if name not in counted and a in lit and b in lit:
-                    counted.add(name)
-                    out_edge.append(name)
-                    out_minute.append(t_ms - t_ms % 60000)
-                    out_dur.append(0.0 if pd.isna(dur) else float(dur))
-                    out_seq.append(int(seq))
-        state.update((sorted(lit), sorted(counted), last_ms))
-        state.setTimeoutTimestamp(last_ms + idle_ms)
+        if not state.hasTimedOut:
+            frames = [b for b in batches if len(b)]
+            if frames:
+                rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+                seqs = rows["seq"].to_numpy()
+                order = np.argsort(seqs, kind="stable")
+                tids, times = rows["trace_id"].to_numpy(), rows["time_ms"].to_numpy()
+                durs, lit_lists = rows["dur_ms"].to_numpy(), rows["nodes"].to_numpy()
+                for i in order:
+                    t_ms = int(times[i])
+                    st = traces.get(tids[i])
+                    if st is None or t_ms - st[2] > idle_ms:
+                        st = traces[tids[i]] = [set(), set(), t_ms]
+                    lit, done = st[0], st[1]
+                    lit.update(lit_lists[i])
+                    st[2] = max(st[2], t_ms)
+                    for a, b, name in edge_names:
+                        if name not in done and a in lit and b in lit:
+                            done.add(name)
+                            out_edge.append(name)
+                            out_minute.append(t_ms - t_ms % 60000)
+                            out_dur.append(0.0 if pd.isna(durs[i]) else float(durs[i]))
+                            out_seq.append(int(seqs[i]))
+        watermark = state.getCurrentWatermarkMs()
+        live = {t: v for t, v in traces.items() if v[2] + idle_ms >= watermark}
+        if live:
+            state.update((list(live), [sorted(v[0]) for v in live.values()],
+                          [sorted(v[1]) for v in live.values()], [v[2] for v in live.values()]))
+            state.setTimeoutTimestamp(min(v[2] for v in live.values()) + idle_ms + 1)
+        elif state.exists:
+            state.remove()
         if out_edge:
             yield pd.DataFrame({"edge": out_edge, "minute_ms": out_minute, "dur_ms": out_dur,
                                 "seq": out_seq})
@@ -87,15 +108,17 @@ def span_stream(spark: SparkSession, root: str, file_glob: str = "spans.parquet"
 
 
 def traversal_stream(spans: DataFrame, smap: ServiceMap, idle_seconds: int = 120,
-                     allowed_lateness: str = "1 day") -> DataFrame:
+                     allowed_lateness: str = "1 day",
+                     state_buckets: int = DEFAULT_STATE_BUCKETS) -> DataFrame:
     """Streaming traversals (edge, minute_ms, dur_ms, seq) from a span stream."""
     prepared = (spans.withColumn("time", parse_span_time("ts"))
                 .where(F.col("time").isNotNull())
-                .select("trace_id", "seq", "time", F.unix_millis("time").alias("time_ms"),
+                .select(F.pmod(F.xxhash64("trace_id"), F.lit(state_buckets)).alias("bucket"),
+                        "trace_id", "seq", "time", F.unix_millis("time").alias("time_ms"),
                         "dur_ms", smap.nodes_of_span().alias("nodes"))
                 .withWatermark("time", allowed_lateness))
     edges = [(a, b) for _, a, b in sorted(smap.edges)]
-    return prepared.groupBy("trace_id").applyInPandasWithState(
+    return prepared.groupBy("bucket").applyInPandasWithState(
         make_state_function(edges, idle_seconds * 1000), TRAVERSAL_SCHEMA, STATE_SCHEMA,
         "append", GroupStateTimeout.EventTimeTimeout)
 
@@ -114,9 +137,10 @@ def bucket_writer(sink_path: str):
 
 
 def run_edge_counts(spans: DataFrame, smap: ServiceMap, sink_path: str, checkpoint: str,
-                    idle_seconds: int = 120, allowed_lateness: str = "1 day") -> None:
+                    idle_seconds: int = 120, allowed_lateness: str = "1 day",
+                    state_buckets: int = DEFAULT_STATE_BUCKETS) -> None:
     """Process everything available, then stop (resumes from ``checkpoint``)."""
-    query = (traversal_stream(spans, smap, idle_seconds, allowed_lateness)
+    query = (traversal_stream(spans, smap, idle_seconds, allowed_lateness, state_buckets)
              .writeStream.foreachBatch(bucket_writer(sink_path))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
