@@ -60,6 +60,11 @@ class ServiceMap:
         for node_id in sorted(self.nodes):
             self.label_to_node[self.nodes[node_id]] = node_id
 
+    def ordered_edges(self) -> list[tuple[str, str]]:
+        """Distinct edges by position (missing positions last), then name."""
+        ranked = sorted(set(self.edges), key=lambda e: (e[0] is None, e[0] or 0, e[1], e[2]))
+        return list(dict.fromkeys((a, b) for _, a, b in ranked))
+
     def edge_frame(self) -> DataFrame:
         """Edges (a, b, edge) straight from the map table."""
         return (self.entries.filter(F.col("entry_type") == "edge")
@@ -85,7 +90,8 @@ class ServiceMap:
         routes = []
         for pos, key, handler in self.routes:
             m, _, p = key.partition(" ")
-            routes.append(F.struct(F.lit(pos).cast("int").alias("pos"), F.lit(key).alias("key"),
+            rank = pos if pos is not None else 2 ** 31 - 1
+            routes.append(F.struct(F.lit(rank).cast("int").alias("pos"), F.lit(key).alias("key"),
                                    F.lit(m).alias("method"), F.lit(p).alias("path"),
                                    F.lit(handler).alias("handler")))
         if not routes:

@@ -117,7 +117,7 @@ def traversal_stream(spans: DataFrame, smap: ServiceMap, idle_seconds: int = 120
                         "trace_id", "seq", "time", F.unix_millis("time").alias("time_ms"),
                         "dur_ms", smap.nodes_of_span().alias("nodes"))
                 .withWatermark("time", allowed_lateness))
-    edges = [(a, b) for _, a, b in sorted(smap.edges)]
+    edges = smap.ordered_edges()
     return prepared.groupBy("bucket").applyInPandasWithState(
         make_state_function(edges, idle_seconds * 1000), TRAVERSAL_SCHEMA, STATE_SCHEMA,
         "append", GroupStateTimeout.EventTimeTimeout)
