@@ -60,30 +60,33 @@ def annotate(spark: SparkSession, store: LayerStore) -> tuple[DataFrame, DataFra
             store.write_snapshot(ct, "ops", "column_tags"))
 
 
-def missing_tables(spark: SparkSession, root: str, load_date: str = DEFAULT_LOAD_DATE) -> DataFrame:
+def missing_tables(spark: SparkSession, root: str, load_date: str = DEFAULT_LOAD_DATE,
+                   db_prefix: str = "") -> DataFrame:
     """OK or MISSING for each of the 25 expected layered tables."""
-    store = LayerStore(spark)
+    store = LayerStore(spark, db_prefix=db_prefix)
     daily_refresh(spark, root, load_date, store)
     expected = spark.createDataFrame(md.EXPECTED_TABLES, "table_schema string, table_name string")
     return md.missing_tables(expected, md.catalog_tables(spark, _databases(store)))
 
 
-def metadata_snapshot(spark: SparkSession, root: str, load_date: str = DEFAULT_LOAD_DATE) -> DataFrame:
+def metadata_snapshot(spark: SparkSession, root: str, load_date: str = DEFAULT_LOAD_DATE,
+                      db_prefix: str = "") -> DataFrame:
     """Table and column comments of every layered table, saved to ops."""
-    store = build_catalog(spark, root, load_date)
+    store = build_catalog(spark, root, load_date, LayerStore(spark, db_prefix=db_prefix))
     snap = md.metadata_snapshot(spark, _databases(store))
     store.write_snapshot(snap, "ops", "metadata_snapshot")
     return snap
 
 
 def catalog_tagging_search(spark: SparkSession, root: str,
-                           load_date: str = DEFAULT_LOAD_DATE) -> DataFrame:
+                           load_date: str = DEFAULT_LOAD_DATE, db_prefix: str = "") -> DataFrame:
     """Tag the catalog, then run the standard searches.
 
     Output: one row per hit: search, kind (table or column), schema, table,
-    column (null for tables).
+    column (null for tables). Tags cover every table of the catalog's
+    layered schemas as they stand.
     """
-    store = LayerStore(spark)
+    store = LayerStore(spark, db_prefix=db_prefix)
     daily_refresh(spark, root, load_date, store)
     tables, ttags, ctags = annotate(spark, store)
 
@@ -112,9 +115,9 @@ def expected_lineage(spark: SparkSession) -> DataFrame:
 
 
 def lineage_verification(spark: SparkSession, root: str,
-                         load_date: str = DEFAULT_LOAD_DATE) -> DataFrame:
+                         load_date: str = DEFAULT_LOAD_DATE, db_prefix: str = "") -> DataFrame:
     """Mark each expected table-to-table edge PASS or MISS from recorded lineage."""
-    store = LayerStore(spark)
+    store = LayerStore(spark, db_prefix=db_prefix)
     daily_refresh(spark, root, load_date, store)
     edges = md.lineage_edges(store.read("ops", "table_lineage"),
                              [f"{layer}." for layer in LAYERS])

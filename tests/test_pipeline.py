@@ -88,7 +88,7 @@ def test_export_samples(spark, root, tmp_path):
 
 
 def test_missing_tables(spark, root):
-    rows = catalog.missing_tables(spark, root).collect()
+    rows = catalog.missing_tables(spark, root, db_prefix="presence_").collect()
     assert len(rows) == 25
     missing = {(r.table_schema, r.table_name) for r in rows if r.status == "MISSING"}
     assert missing == {("bronze", t) for t in ["customer_customer_demo", "customer_demographics",
@@ -108,5 +108,7 @@ def test_lineage_marks_missing_edges(spark):
 @pytest.mark.parametrize("search,count", [("domain=sales", 8), ("data_type=aggregate", 4),
                                           ("layer=gold&domain=sales", 4)])
 def test_catalog_searches(spark, root, search, count):
-    hits = catalog.catalog_tagging_search(spark, root).filter(F.col("search") == search)
+    # A catalog of its own, so tables written by other jobs in the session do not count.
+    hits = catalog.catalog_tagging_search(spark, root, db_prefix="search_").filter(
+        F.col("search") == search)
     assert hits.count() == count
