@@ -112,3 +112,12 @@ def test_catalog_searches(spark, root, search, count):
     hits = catalog.catalog_tagging_search(spark, root, db_prefix="search_").filter(
         F.col("search") == search)
     assert hits.count() == count
+
+
+def test_stamp_ingest_adds_load_stamp(spark):
+    import datetime as dt
+    from shopflow.sources.jdbc import stamp_ingest
+    df = spark.createDataFrame([(1, "a")], "category_id long, category_name string")
+    row = stamp_ingest(df, "r1", "2026-01-12", dt.datetime(2026, 1, 12, 3, 0), "shop-db").first()
+    assert (row._run_id, row._load_date, row._source_system) == ("r1", "2026-01-12", "shop-db")
+    assert row._ingest_ts == dt.datetime(2026, 1, 12, 3, 0)
