@@ -8,8 +8,8 @@ route and nodes is a per-row JVM expression with no join or shuffle.
 Edge counting needs no iteration: within a trace, a node is first lit at
 the smallest seq of the spans that light it, and an edge a>b completes at
 the later of its two ends' first sightings. One grouped aggregate per
-(trace, node), two broadcast joins with the edge list and one aggregate per
-(trace, edge) give every traversal.
+(trace, node), a broadcast join with the edge list and an equi-join back to
+the first-lit table give every traversal.
 """
 
 from __future__ import annotations
@@ -160,14 +160,13 @@ def edge_traversals(spans: DataFrame, smap: ServiceMap, as_of: str,
     trace_cols = trace_cols or ["trace_id"]
     first = first_lit(spans, smap, as_of, trace_cols)
     edges = F.broadcast(smap.edge_frame())
-    # Each lit node meets the edges it starts and the edges it ends; an edge
-    # is complete in a trace when both of its ends show up, at the later one.
-    by_source = first.join(edges, first["node"] == edges["a"]).select(*trace_cols, "edge", "first")
-    by_target = first.join(edges, first["node"] == edges["b"]).select(*trace_cols, "edge", "first")
-    ends = by_source.unionByName(by_target)
-    done = (ends.groupBy(*trace_cols, "edge")
-            .agg(F.count(F.lit(1)).alias("_ends"), F.max("first").alias("at"))
-            .where(F.col("_ends") == 2))
+    # The later of an edge's two first sightings completes it. Both sides
+    # read the same first-lit table; AQE reuses its shuffle at run time.
+    fa = first.join(edges, first["node"] == edges["a"]).select(
+        *trace_cols, "b", "edge", F.col("first").alias("fa"))
+    fb = first.select(*trace_cols, F.col("node").alias("b"), F.col("first").alias("fb"))
+    done = fa.join(fb, [*trace_cols, "b"]).select(
+        *trace_cols, "edge", F.greatest("fa", "fb").alias("at"))
     return done.select(*trace_cols, "edge", F.col("at.seq").alias("seq"),
                        F.date_trunc("minute", F.col("at.time")).alias("minute"),
                        F.col("at.dur_ms").alias("dur_ms"))
