@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -66,3 +67,15 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def stable_dir(spark: SparkSession, purpose: str, key: str = "") -> str:
+    """The same folder under the work folder for every call with this key."""
+    base = work_dir(spark)
+    if base.startswith("file:"):
+        base = base[len("file:"):]
+    suffix = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12] if key else "default"
+    path = f"{base}/{purpose}/{suffix}"
+    if "://" not in path:
+        os.makedirs(path, exist_ok=True)
+    return path

@@ -2,7 +2,9 @@
 
 Tables live under one shared root as ``<root>/<layer>/<table>`` and are
 registered in the session catalog as ``<layer>.<table>`` (an optional
-prefix keeps several stores apart in one session).
+prefix keeps several stores apart in one session). Without an explicit
+root, every store with the same prefix uses the same warehouse under the
+work folder, so rewriting a table replaces it rather than adding a copy.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ import threading
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.session import run_dir
+from shopflow.session import stable_dir
 
 LAYERS = ("bronze", "silver", "gold", "ops")
 
@@ -20,7 +22,8 @@ LAYERS = ("bronze", "silver", "gold", "ops")
 class LayerStore:
     def __init__(self, spark: SparkSession, root: str | None = None, db_prefix: str = ""):
         self.spark = spark
-        self.root = (root or run_dir(spark, "warehouse")).rstrip("/")
+        # One warehouse per catalog prefix: writing a table replaces it in place.
+        self.root = (root or stable_dir(spark, "warehouse", db_prefix)).rstrip("/")
         self.db_prefix = db_prefix
         # Catalog changes are serialised; the data writes themselves run in parallel.
         self._catalog_lock = threading.Lock()
