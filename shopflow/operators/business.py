@@ -1,8 +1,8 @@
 """Store and admin queries over current or cleaned tables.
 
-Sales rankings aggregate order lines per order (lines and orders share the
-order-id partitioning) and per customer or product before joining the
-dimension tables, so a hot customer or product is combined map-side.
+Sales rankings aggregate order lines per order and per customer or product
+before joining the dimension tables, so a hot customer or product is
+combined map-side.
 Revenue here is summed exactly and rounded once, after summing.
 """
 

@@ -14,10 +14,6 @@ from shopflow.functions.columns import trim_spaces
 from shopflow.operators.current import current_rows
 from shopflow.sources.schemas import PRIMARY_KEYS, STAMP_COLUMNS, source_schema
 
-# Order lines and orders are partitioned by order id, the key of their join.
-_PARTITIONING = {"orders": ["order_id"], "order_details": ["order_id"]}
-
-
 def _cleaned(bronze: DataFrame, source: str, load_date: str,
              rules: dict[str, Column], columns: list[str] | None) -> DataFrame:
     all_cols = [f.name for f in source_schema(source).fields]
@@ -26,7 +22,10 @@ def _cleaned(bronze: DataFrame, source: str, load_date: str,
     ties = ["unit_price", "quantity", "discount"] if source == "order_details" else []
     needed = [c for c in all_cols if c in keys or c in wanted or c in ties]
     rows = bronze.select(*needed, *STAMP_COLUMNS)
-    cur = current_rows(rows, source, load_date, _PARTITIONING.get(source))
+    # No repartition before de-duplication: the aggregate combines copies
+    # map-side first, so a key (or a row copied many times) holding a large
+    # share of the rows never lands whole in one task.
+    cur = current_rows(rows, source, load_date)
     return cur.select(*[rules.get(c, F.col(c)).alias(c) for c in all_cols if c in wanted or c in keys])
 
 

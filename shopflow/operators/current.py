@@ -24,19 +24,16 @@ def select_load(bronze: DataFrame, load_date: str) -> DataFrame:
     return bronze.filter(F.col("_load_date") == F.lit(load_date))
 
 
-def latest_per_key(rows: DataFrame, keys: list[str], tie_breaks: list[Column] | None = None,
-                   partition_by: list[str] | None = None) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: list[str],
+                   tie_breaks: list[Column] | None = None) -> DataFrame:
     """One row per key: the latest ``_ingest_ts``, then greatest ``_run_id``.
 
     ``tie_breaks`` extend the ordering (larger wins) for tables whose
-    stamp does not identify a row. ``partition_by`` pre-partitions the rows
-    on a prefix of the key so that a later join on that prefix reuses the
-    shuffle. Stamp columns are dropped.
+    stamp does not identify a row. Stamp columns are dropped. The output is
+    hash-partitioned by the key.
     """
     payload = [c for c in rows.columns if c not in keys and c not in STAMP_COLUMNS]
     order = F.struct(F.col("_ingest_ts"), F.col("_run_id"), *(tie_breaks or []))
-    if partition_by:
-        rows = rows.repartition(*partition_by)
     if not payload:
         return rows.select(*keys).distinct()
     picked = (rows.groupBy(*keys)
@@ -44,8 +41,7 @@ def latest_per_key(rows: DataFrame, keys: list[str], tie_breaks: list[Column] |
     return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload])
 
 
-def current_rows(bronze: DataFrame, source: str, load_date: str,
-                 partition_by: list[str] | None = None) -> DataFrame:
+def current_rows(bronze: DataFrame, source: str, load_date: str) -> DataFrame:
     """Current rows of one source for ``load_date``, values as stored.
 
     Order lines have no identifying stamp, so among the latest run's rows
@@ -56,4 +52,4 @@ def current_rows(bronze: DataFrame, source: str, load_date: str,
     ties = None
     if source == "order_details":
         ties = [-F.col("unit_price"), -F.col("quantity"), -F.col("discount")]
-    return latest_per_key(rows, PRIMARY_KEYS[source], ties, partition_by)
+    return latest_per_key(rows, PRIMARY_KEYS[source], ties)

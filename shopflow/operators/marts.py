@@ -1,10 +1,9 @@
 """Gold sales marts.
 
-Each mart joins the order lines to their order (both partitioned by order
-id, so the join adds no shuffle of the lines), aggregates to the mart's
-grain or finer, and only then joins the small dimension tables. The hot
-product or customer is therefore combined map-side before any shuffle on
-its key. ``order_count`` counts lines and ``avg_*`` is a mean per line.
+Each mart joins the order lines to their order on order id, aggregates to
+the mart's grain or finer, and only then joins the dimension tables. The
+hot product or customer is therefore combined map-side before any shuffle
+on its key, and the dimension joins see one row per key and month. ``order_count`` counts lines and ``avg_*`` is a mean per line.
 """
 
 from __future__ import annotations

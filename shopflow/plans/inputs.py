@@ -38,8 +38,7 @@ class LoadInputs:
             if source == "order_details":
                 keep = list(dict.fromkeys(keep + ["unit_price", "quantity", "discount"]))
             rows = rows.select(*keep, *STAMP_COLUMNS)
-        partition_by = ["order_id"] if source in ("orders", "order_details") else None
-        cur = current_rows(rows, source, self.load_date, partition_by)
+        cur = current_rows(rows, source, self.load_date)
         return cur.select(*out) if columns else cur
 
     def _clean(self, source: str, columns: tuple[str, ...]) -> DataFrame:
