@@ -78,18 +78,21 @@ def spans_from_logs(requests: DataFrame, statements: DataFrame) -> DataFrame:
 
 
 def attribute_requests(actions: DataFrame, requests: DataFrame, within_ms: int = 2000,
-                       bucket_seconds: int = 3600) -> DataFrame:
+                       bucket_ms: int | None = None) -> DataFrame:
     """Trace of each request: its client's latest action if under ``within_ms`` old.
 
     ``actions``: client_id, action_at, trace_id. ``requests``: client_id,
     request_id, requested_at. Unattributed requests get the trace id
-    'req-' + request_id. Rows are cut into (client, time bucket) groups;
-    an action can only matter to its own or the next bucket, whose requests
-    see it through the previous bucket's latest action.
+    'req-' + request_id. Rows are cut into (client, time bucket) groups,
+    by default as wide as the attribution window: an action can only matter
+    to its own or the next bucket, whose requests see it through the
+    previous bucket's latest action. A busy client is thus spread over many
+    small groups instead of one window over its whole history.
     """
-    if within_ms > bucket_seconds * 1000:
+    bucket_ms = bucket_ms or within_ms
+    if within_ms > bucket_ms:
         raise ValueError("bucket must be at least as long as the attribution window")
-    width = bucket_seconds * 1_000_000
+    width = bucket_ms * 1000
 
     def bucket(col: str) -> Column:
         return F.floor(F.unix_micros(col) / width)
