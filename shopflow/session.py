@@ -16,6 +16,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Target size of a shuffle partition after coalescing, and of a scan
+    # split: large enough for few tasks, small enough to stay in memory.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     # Span times are local wall-clock text; keep them zone-free in arithmetic.
     "spark.sql.session.timeZone": "UTC",
     # Replace only the partitions a job writes (bronze load dates, span days).
@@ -26,7 +30,12 @@ RECOMMENDED_CONF = {
 def build_session(master: str = "local[*]", app_name: str = "shopflow",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs assume."""
+    """Create (or reuse) a session with the settings the jobs assume.
+
+    On a cluster, set ``shuffle_partitions`` to about the largest shuffle's
+    bytes divided by 256 MB (AQE coalesces it down for small stages) and
+    name a shared ``spark.checkpoint.dir`` in ``extra``.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.ui.enabled"] = "false"
