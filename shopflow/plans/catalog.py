@@ -1,5 +1,6 @@
-"""Catalog jobs: build the layered catalog with the daily load, then check,
-describe, tag, search and trace its tables."""
+"""Catalog jobs: make sure the layered catalog holds the load date (running
+the daily load when it does not), then check, describe, tag, search and
+trace its tables."""
 
 from __future__ import annotations
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shopflow import DEFAULT_LOAD_DATE
 from shopflow.operators import metadata as md
-from shopflow.plans.pipeline import LINEAGE, daily_refresh
+from shopflow.plans.pipeline import LINEAGE, ensure_loaded
 from shopflow.sources import catalog_metadata as cm
 from shopflow.sources.store import LAYERS, LayerStore
 
@@ -19,9 +20,9 @@ CATALOG = "shop"
 
 def build_catalog(spark: SparkSession, root: str, load_date: str = DEFAULT_LOAD_DATE,
                   store: LayerStore | None = None) -> LayerStore:
-    """Run the daily load into a store and annotate its tables."""
-    store = store or LayerStore(spark)
-    daily_refresh(spark, root, load_date, store)
+    """Load the date into a store (unless already loaded from the same
+    source files) and annotate its tables."""
+    store = ensure_loaded(spark, root, load_date, store)
     annotate(spark, store)
     return store
 
@@ -63,8 +64,7 @@ def annotate(spark: SparkSession, store: LayerStore) -> tuple[DataFrame, DataFra
 def missing_tables(spark: SparkSession, root: str, load_date: str = DEFAULT_LOAD_DATE,
                    db_prefix: str = "") -> DataFrame:
     """OK or MISSING for each of the 25 expected layered tables."""
-    store = LayerStore(spark, db_prefix=db_prefix)
-    daily_refresh(spark, root, load_date, store)
+    store = ensure_loaded(spark, root, load_date, LayerStore(spark, db_prefix=db_prefix))
     expected = spark.createDataFrame(md.EXPECTED_TABLES, "table_schema string, table_name string")
     return md.missing_tables(expected, md.catalog_tables(spark, _databases(store)))
 
@@ -86,8 +86,7 @@ def catalog_tagging_search(spark: SparkSession, root: str,
     column (null for tables). Tags cover every table of the catalog's
     layered schemas as they stand.
     """
-    store = LayerStore(spark, db_prefix=db_prefix)
-    daily_refresh(spark, root, load_date, store)
+    store = ensure_loaded(spark, root, load_date, LayerStore(spark, db_prefix=db_prefix))
     tables, ttags, ctags = annotate(spark, store)
 
     def hits(search: str, df: DataFrame, kind: str) -> DataFrame:
@@ -117,8 +116,7 @@ def expected_lineage(spark: SparkSession) -> DataFrame:
 def lineage_verification(spark: SparkSession, root: str,
                          load_date: str = DEFAULT_LOAD_DATE, db_prefix: str = "") -> DataFrame:
     """Mark each expected table-to-table edge PASS or MISS from recorded lineage."""
-    store = LayerStore(spark, db_prefix=db_prefix)
-    daily_refresh(spark, root, load_date, store)
+    store = ensure_loaded(spark, root, load_date, LayerStore(spark, db_prefix=db_prefix))
     edges = md.lineage_edges(store.read("ops", "table_lineage"),
                              [f"{layer}." for layer in LAYERS])
     return md.verify_lineage(expected_lineage(spark), edges)

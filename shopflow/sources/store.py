@@ -53,14 +53,38 @@ class LayerStore:
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet "
                        f"LOCATION '{self.path(layer, name)}'")
 
+    LOADED_MARKERS = "_loaded"
+
+    def _invalidate_markers(self) -> None:
+        """Any write makes earlier 'this load is complete' markers stale."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{self.LOADED_MARKERS}")
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            fs.delete(path, True)
+
+    def mark_loaded(self, key: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{self.LOADED_MARKERS}/{key}")
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(
+            path, True).close()
+
+    def is_loaded(self, key: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{self.LOADED_MARKERS}/{key}")
+        return bool(path.getFileSystem(
+            self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
+
     def write_snapshot(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Replace a table in full; return a scan of what was written."""
+        self._invalidate_markers()
         df.write.mode("overwrite").parquet(self.path(layer, name))
         self._reregister(layer, name)
         return self.read(layer, name)
 
     def write_partitions(self, df: DataFrame, layer: str, name: str, column: str) -> DataFrame:
         """Replace only the partitions of ``column`` that ``df`` holds."""
+        self._invalidate_markers()
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(column).parquet(self.path(layer, name)))
         self._reregister(layer, name)
@@ -69,6 +93,7 @@ class LayerStore:
         return self.read(layer, name)
 
     def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        self._invalidate_markers()
         df.write.mode("append").parquet(self.path(layer, name))
         self._reregister(layer, name)
         return self.read(layer, name)

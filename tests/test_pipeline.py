@@ -121,3 +121,18 @@ def test_stamp_ingest_adds_load_stamp(spark):
     row = stamp_ingest(df, "r1", "2026-01-12", dt.datetime(2026, 1, 12, 3, 0), "shop-db").first()
     assert (row._run_id, row._load_date, row._source_system) == ("r1", "2026-01-12", "shop-db")
     assert row._ingest_ts == dt.datetime(2026, 1, 12, 3, 0)
+
+
+def test_catalog_load_is_reused_only_while_untouched(spark, root, small_root):
+    from shopflow.plans.pipeline import ensure_loaded
+    store = LayerStore(spark, db_prefix="reuse_")
+    ensure_loaded(spark, root, store=store)
+    runs = store.read("ops", "job_runs").count()
+    ensure_loaded(spark, root, store=store)
+    assert store.read("ops", "job_runs").count() == runs
+    ensure_loaded(spark, small_root, store=store)
+    assert store.read("ops", "job_runs").count() == runs + 3
+    assert store.read("silver", "orders").count() == sales.clean_orders(spark, small_root).count()
+    store.write_snapshot(store.read("gold", "order_summary"), "gold", "order_summary_copy")
+    ensure_loaded(spark, small_root, store=store)
+    assert store.read("ops", "job_runs").count() == runs + 6
