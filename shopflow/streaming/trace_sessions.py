@@ -2,15 +2,15 @@
 
 The stream groups spans by trace and ``session_window`` with a watermark
 and emits a session in append mode once the watermark has passed its end,
-i.e. once it is closed. The same aggregate runs in batch over the stored
-spans (``sessionize``), which gives the complete table after the stream
-ends, sessions still open at that point and spans later than the allowed
-lateness included.
+i.e. once it is closed. The same sessions are computed in batch over the
+stored spans (``sessionize``), which gives the complete table after the
+stream ends, sessions still open at that point and spans later than the
+allowed lateness included.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.columns import parse_span_time
@@ -43,9 +43,63 @@ def _session_aggregate(prepared: DataFrame, gap_seconds: float) -> DataFrame:
                     F.array_sort(F.array_distinct(F.flatten("_node_sets"))).alias("nodes")))
 
 
-def sessionize(spans: DataFrame, smap: ServiceMap, gap_seconds: float = 3) -> DataFrame:
-    """Batch sessions: one row per (trace_id, session_start)."""
-    return _session_aggregate(_prepared(spans, smap), gap_seconds)
+def sessionize(spans: DataFrame, smap: ServiceMap, gap_seconds: float = 3,
+               bucket_seconds: int = 3600) -> DataFrame:
+    """Batch sessions: one row per (trace_id, session_start).
+
+    Spans are first sessionized within (trace, time bucket) groups, so a
+    trace with very many spans is spread over many tasks. Sessions then
+    merge across bucket boundaries: the last session of one bucket and the
+    first of the next belong together when less than ``gap`` apart. One
+    pair of boundary rows per active bucket carries a running count that
+    numbers the merged sessions, so the only per-trace ordering is over its
+    active buckets.
+    """
+    if bucket_seconds < gap_seconds:
+        raise ValueError("buckets must be at least as long as the gap")
+    width = bucket_seconds * 1_000_000
+    gap_us = int(round(gap_seconds * 1_000_000))
+    prepared = _prepared(spans, smap).withColumn("_b", F.floor(F.unix_micros("time") / width))
+    window = F.session_window("time", _window_gap(gap_seconds))
+    local = (prepared.groupBy("trace_id", "_b", window.alias("session"))
+             .agg(F.min("time").alias("start"), F.max("time").alias("end"),
+                  F.count(F.lit(1)).alias("span_count"),
+                  F.bool_or(F.col("status") == "error").alias("failed"),
+                  F.collect_set("nodes").alias("_node_sets"))
+             .drop("session"))
+    edges = local.groupBy("trace_id", "_b").agg(
+        F.min("start").alias("_first_start"), F.max("end").alias("_last_end"),
+        F.max("start").alias("_last_start"), F.count(F.lit(1)).alias("_n"))
+    by_trace = Window.partitionBy("trace_id").orderBy("_b")
+    prev_b = F.lag("_b").over(by_trace)
+    prev_end = F.lag("_last_end").over(by_trace)
+    linked = ((prev_b == F.col("_b") - 1)
+              & ((F.unix_micros("_first_start") - F.unix_micros(prev_end)) < gap_us))
+    bounds = edges.withColumn("_linked", F.coalesce(linked, F.lit(False)))
+    # Two boundary events per bucket: its first session (new unless linked to
+    # the previous bucket) and its last session (new unless it is the first).
+    events = bounds.select(
+        "trace_id", "_b", F.explode(F.array(
+            F.struct(F.lit(0).alias("side"), F.col("_first_start").alias("at"),
+                     (~F.col("_linked")).cast("int").alias("new")),
+            F.struct(F.lit(1).alias("side"), F.col("_last_start").alias("at"),
+                     (F.col("_n") > 1).cast("int").alias("new")))).alias("e"))
+    numbered = events.select(
+        "trace_id", F.col("e.at").alias("start"),
+        F.sum("e.new").over(Window.partitionBy("trace_id").orderBy("_b", "e.side")
+                            .rowsBetween(Window.unboundedPreceding, 0)).alias("_gid")
+    ).dropDuplicates(["trace_id", "start"])
+    keyed = (local.join(numbered, ["trace_id", "start"], "left")
+             .withColumn("_key", F.when(F.col("_gid").isNotNull(),
+                                        F.concat(F.lit("g"), F.col("_gid").cast("string")))
+                         .otherwise(F.concat(F.lit("s"), F.unix_micros("start").cast("string")))))
+    return (keyed.groupBy("trace_id", "_key")
+            .agg(F.min("start").alias("session_start"), F.max("end").alias("session_end"),
+                 F.sum("span_count").cast("bigint").alias("span_count"),
+                 F.bool_or("failed").alias("failed"),
+                 F.array_sort(F.array_distinct(F.flatten(F.flatten(
+                     F.collect_list("_node_sets"))))).alias("nodes"))
+            .select(*SESSION_COLUMNS))
 
 
 def session_stream(spans: DataFrame, smap: ServiceMap, gap_seconds: float = 3,

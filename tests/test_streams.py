@@ -84,3 +84,30 @@ def test_sessions_split_at_gap(spark):
     got = sorted((r.trace_id, r.span_count, r.failed) for r in
                  trace_sessions.sessionize(spans, smap).collect())
     assert got == [("t", 1, True), ("t", 2, False), ("u", 1, False)]
+
+
+def test_bucketed_sessions_match_whole_trace_sessions(spark, root):
+    smap = ServiceMap(spark.read.parquet(f"{root}/service_map.parquet"))
+    spans = spark.read.parquet(f"{root}/spans.parquet")
+    whole = trace_sessions._session_aggregate(trace_sessions._prepared(spans, smap), 3)
+    for bucket in (3600, 5):
+        got = trace_sessions.sessionize(spans, smap, bucket_seconds=bucket)
+        assert got.exceptAll(whole).count() == 0 and whole.exceptAll(got).count() == 0
+
+
+def test_sessions_chain_across_many_buckets(spark):
+    entries = spark.createDataFrame([("node", None, "auth", "auth")],
+                                    "entry_type string, position int, entry_key string, entry_value string")
+    smap = ServiceMap(entries)
+    # Made-up spans every 2 s for 20 s (one session over several 5 s buckets),
+    # then a 3 s gap, then two more close together.
+    times = [f"2026-01-01T00:00:{s:02d}.000" for s in range(0, 21, 2)] + [
+        "2026-01-01T00:00:23.000", "2026-01-01T00:00:24.500", "2026-01-01T00:00:30.000"]
+    spans = spark.createDataFrame(
+        [(i, "t", ts, "auth", "auth", None, None, [], "error" if i == 3 else "ok")
+         for i, ts in enumerate(times)],
+        "seq long, trace_id string, ts string, kind string, node string, method string, "
+        "page string, tables array<string>, status string")
+    got = sorted((r.session_start.second, r.session_end.second, r.span_count, r.failed)
+                 for r in trace_sessions.sessionize(spans, smap, bucket_seconds=5).collect())
+    assert got == [(0, 20, 11, True), (23, 24, 2, False), (30, 30, 1, False)]
