@@ -9,6 +9,7 @@ bucket sizes, a table with one row per bucket.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,10 +28,15 @@ def number_rows(df: DataFrame, order_col: str, out_col: str = "row_no",
     else:
         probs = [i / n_buckets for i in range(1, n_buckets)]
         bounds = sorted(set(df.approxQuantile(order_col, probs, 0.001)))
-    bucket = (F.size(F.filter(F.array(*[F.lit(b) for b in bounds]),
-                              lambda b: b < F.col(order_col)))
-              if bounds else F.lit(0))
-    with_bucket = df.withColumn("_bucket", bucket)
+    if bounds:
+        # Binary search over the bounds; the double cast is monotone, so
+        # buckets stay ranges of the ordering column.
+        staged = df.withColumn("_order_value", F.col(order_col).cast("double"))
+        with_bucket = (Bucketizer(splits=[float("-inf"), *bounds, float("inf")],
+                                  inputCol="_order_value", outputCol="_bucket")
+                       .transform(staged).drop("_order_value"))
+    else:
+        with_bucket = df.withColumn("_bucket", F.lit(0.0))
     sizes = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     # One row per bucket: a tiny window.
     offsets = sizes.select(
