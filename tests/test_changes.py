@@ -172,6 +172,8 @@ def _cart_replay(events):
     for e in events:
         cart = carts.setdefault(e["session_id"], {})
         a = e["cart"]
+        if a is None:
+            continue
         act, pid = a["action"], a["product_id"]
         if act == "add":
             if pid in cart:
@@ -207,3 +209,49 @@ def test_cart_state_odd_sequences(spark):
     events = [dict(session_id=r[0], cart=dict(action=r[2], product_id=r[3], unit_price=r[4],
                                                 quantity=r[5])) for r in rows]
     assert_rows_equal([tuple(r) for r in ch.cart_state(df).collect()], _cart_replay(events))
+
+
+def test_fold_carries_balances_across_arrow_batches(spark, root, replay):
+    _, products, requests = replay
+    table = {k: dict(v) for k, v in products.items()}
+    want = []
+    for r in requests:
+        if r["request_type"] == "stock_adjust":
+            ok, after = _adjust(table, r["stock"]["product_id"], r["stock"]["adjustment"])
+            want.append((r["seq"], r["stock"]["product_id"], ok, after))
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    try:
+        got = _rows(changes.adjust_stock(spark, root),
+                    ["seq", "product_id", "accepted", "stock_after"])
+    finally:
+        spark.conf.set(key, old)
+    assert got == normalized(want)
+
+
+@pytest.fixture(scope="module")
+def odd_replay():
+    import os
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    con = duck_connection(odd)
+    products = {r["product_id"]: r for r in _dicts(con, f"SELECT * FROM {CUR_PRODUCTS}")}
+    for p in products.values():
+        p["unit_price"] = None if p["unit_price"] is None else float(p["unit_price"])
+    return odd, products, _dicts(con, "SELECT * FROM app_requests ORDER BY seq")
+
+
+def test_odd_rows_carts_and_stock(spark, odd_replay):
+    odd, products, requests = odd_replay
+    events = [r for r in requests if r["request_type"].startswith("cart_")]
+    got = _rows(changes.cart_state(spark, odd), ["session_id", "lines", "item_count", "total"])
+    assert_rows_equal(got, _cart_replay(events))
+    table = {k: dict(v) for k, v in products.items()}
+    want = []
+    for r in requests:
+        if r["request_type"] == "stock_adjust":
+            stock = r["stock"] or {"product_id": None, "adjustment": None}
+            ok, after = _adjust(table, stock["product_id"], stock["adjustment"])
+            want.append((r["seq"], stock["product_id"], ok, after))
+    got = _rows(changes.adjust_stock(spark, odd), ["seq", "product_id", "accepted", "stock_after"])
+    assert got == normalized(want)
