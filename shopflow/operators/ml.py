@@ -16,6 +16,8 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.functions.concurrency import run_concurrently
+
 DEFAULT_FEATURES = ["order_year", "order_month", "unit_price", "category_name",
                     "total_quantity", "order_count"]
 CATEGORICAL = {"category_name"}
@@ -58,7 +60,7 @@ def candidates(features: list[str], seed: int = 42) -> dict[str, Pipeline]:
         "random_forest": RandomForestRegressor(featuresCol="features", labelCol="label",
                                                numTrees=20, maxDepth=8, seed=seed),
         "gradient_boosted_trees": GBTRegressor(featuresCol="features", labelCol="label",
-                                               maxIter=20, maxDepth=5, seed=seed),
+                                               maxIter=10, maxDepth=5, seed=seed),
     }
     return {name: Pipeline(stages=stages + [assembler, model]) for name, model in models.items()}
 
@@ -83,10 +85,15 @@ def select_regressor(data: DataFrame, features: list[str], seed: int = 42
     valid = data.where(F.col("split") == "validation")
     evaluator = RegressionEvaluator(labelCol="label", predictionCol="prediction",
                                     metricName="rmse")
-    scores, fitted = {}, {}
-    for name, pipe in candidates(features, seed).items():
+
+    def fit(pipe: Pipeline) -> tuple[PipelineModel, float]:
         model = pipe.fit(train)
-        fitted[name] = model
-        scores[name] = evaluator.evaluate(model.transform(valid))
+        return model, evaluator.evaluate(model.transform(valid))
+
+    # Candidates are independent: fit them as concurrent Spark jobs.
+    results = run_concurrently({name: (lambda p=pipe: fit(p))
+                                for name, pipe in candidates(features, seed).items()})
+    fitted = {name: model for name, (model, _) in results.items()}
+    scores = {name: score for name, (_, score) in results.items()}
     best = min(scores, key=scores.get)
     return best, fitted[best], scores
