@@ -63,31 +63,42 @@ def adjust_stock(spark: SparkSession, root: str, load_date: str = DEFAULT_LOAD_D
     return outcomes.select("seq", "product_id", "accepted", "stock_after")
 
 
-def _placed(spark: SparkSession, root: str, load_date: str, store: LayerStore):
+def _placed(spark: SparkSession, root: str, load_date: str, store: LayerStore, batch_id: str):
+    """Place the batch's checkouts; new orders and lines are appended to
+    append-only tables under their batch id (a retried batch replaces only
+    its own rows)."""
     i = LoadInputs(spark, root, load_date)
     outcomes, new_orders, new_lines = ch.place_orders(
         i.current("orders", "order_id"), i.current("customers", "customer_id"),
         i.current("products", "product_id"), _requests(spark, root, "checkout", "checkout"))
-    outcomes = store.write_snapshot(outcomes, LAYER, "checkout_outcomes")
-    orders = store.write_snapshot(new_orders, LAYER, "orders_placed")
-    lines = store.write_snapshot(new_lines, LAYER, "order_lines_placed")
-    return outcomes, orders, lines
+    tag = F.lit(batch_id).alias("batch_id")
+    outcomes = store.write_partitions(outcomes.select("*", tag), LAYER, "checkout_outcomes",
+                                      "batch_id")
+    orders = store.write_partitions(new_orders.select("*", tag), LAYER, "orders_placed",
+                                    "batch_id")
+    lines = store.write_partitions(new_lines.select("*", tag), LAYER, "order_lines_placed",
+                                   "batch_id")
+
+    def this_batch(df: DataFrame) -> DataFrame:
+        return df.where(F.col("batch_id").cast("string") == batch_id).drop("batch_id")
+
+    return this_batch(outcomes), this_batch(orders), this_batch(lines)
 
 
 def place_orders(spark: SparkSession, root: str, load_date: str = DEFAULT_LOAD_DATE,
-                 store: LayerStore | None = None) -> DataFrame:
+                 store: LayerStore | None = None, batch_id: str = "0") -> DataFrame:
     """Checkout requests turned into orders and lines, all or nothing per request."""
     store = store or LayerStore(spark)
-    outcomes, _, _ = _placed(spark, root, load_date, store)
+    outcomes, _, _ = _placed(spark, root, load_date, store, batch_id)
     store.write_snapshot(outcomes.where(~F.col("accepted")), LAYER, "checkouts_rejected")
-    return outcomes
+    return outcomes.select(*ch.CHECKOUT_OUTCOME)
 
 
 def deplete_stock(spark: SparkSession, root: str, load_date: str = DEFAULT_LOAD_DATE,
-                  store: LayerStore | None = None) -> DataFrame:
+                  store: LayerStore | None = None, batch_id: str = "0") -> DataFrame:
     """Stock after subtracting the quantities of newly placed lines."""
     store = store or LayerStore(spark)
-    _, _, lines = _placed(spark, root, load_date, store)
+    _, _, lines = _placed(spark, root, load_date, store, batch_id)
     products = LoadInputs(spark, root, load_date).current("products", "units_in_stock")
     return store.write_snapshot(ch.deplete_stock(products, lines), LAYER, "products_depleted")
 

@@ -255,3 +255,13 @@ def test_odd_rows_carts_and_stock(spark, odd_replay):
             want.append((r["seq"], stock["product_id"], ok, after))
     got = _rows(changes.adjust_stock(spark, odd), ["seq", "product_id", "accepted", "stock_after"])
     assert got == normalized(want)
+
+
+def test_placed_orders_append_idempotently_per_batch(spark, root, tmp_path):
+    from shopflow.sources.store import LayerStore
+    store = LayerStore(spark, str(tmp_path / "wh"), db_prefix="append_")
+    first = changes.place_orders(spark, root, store=store, batch_id="b1").where("accepted").count()
+    changes.place_orders(spark, root, store=store, batch_id="b1")
+    assert store.read("changes", "orders_placed").count() == first
+    changes.place_orders(spark, root, store=store, batch_id="b2")
+    assert store.read("changes", "orders_placed").count() == 2 * first
