@@ -56,9 +56,9 @@ def annotate(spark: SparkSession, store: LayerStore) -> tuple[DataFrame, DataFra
                                       "tag_name string, tag_value string")
     ct = spark.createDataFrame(ctags, "catalog_name string, schema_name string, table_name string, "
                                       "column_name string, tag_name string, tag_value string")
-    return (store.write_snapshot(t, "ops", "table_registry"),
-            store.write_snapshot(tt, "ops", "table_tags"),
-            store.write_snapshot(ct, "ops", "column_tags"))
+    return (store.write_snapshot(t, "ops", "table_registry", describes_load=True),
+            store.write_snapshot(tt, "ops", "table_tags", describes_load=True),
+            store.write_snapshot(ct, "ops", "column_tags", describes_load=True))
 
 
 def missing_tables(spark: SparkSession, root: str, load_date: str = DEFAULT_LOAD_DATE,
@@ -74,7 +74,7 @@ def metadata_snapshot(spark: SparkSession, root: str, load_date: str = DEFAULT_L
     """Table and column comments of every layered table, saved to ops."""
     store = build_catalog(spark, root, load_date, LayerStore(spark, db_prefix=db_prefix))
     snap = md.metadata_snapshot(spark, _databases(store))
-    store.write_snapshot(snap, "ops", "metadata_snapshot")
+    store.write_snapshot(snap, "ops", "metadata_snapshot", describes_load=True)
     return snap
 
 

@@ -75,9 +75,15 @@ class LayerStore:
         return bool(path.getFileSystem(
             self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
 
-    def write_snapshot(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        """Replace a table in full; return a scan of what was written."""
-        self._invalidate_markers()
+    def write_snapshot(self, df: DataFrame, layer: str, name: str,
+                       describes_load: bool = False) -> DataFrame:
+        """Replace a table in full; return a scan of what was written.
+
+        ``describes_load`` marks metadata about the loaded tables (registries,
+        snapshots), which leaves a completed load's marker in place.
+        """
+        if not describes_load:
+            self._invalidate_markers()
         df.write.mode("overwrite").parquet(self.path(layer, name))
         self._reregister(layer, name)
         return self.read(layer, name)
