@@ -56,7 +56,8 @@ def candidates(features: list[str], seed: int = 42) -> dict[str, Pipeline]:
     assembler = VectorAssembler(inputCols=numeric + [f"{c}_vec" for c in cats],
                                 outputCol="features")
     models = {
-        "linear_regression": LinearRegression(featuresCol="features", labelCol="label"),
+        "linear_regression": LinearRegression(featuresCol="features", labelCol="label",
+                                              solver="normal"),
         "random_forest": RandomForestRegressor(featuresCol="features", labelCol="label",
                                                numTrees=20, maxDepth=8, seed=seed),
         "gradient_boosted_trees": GBTRegressor(featuresCol="features", labelCol="label",
