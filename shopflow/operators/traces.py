@@ -226,9 +226,7 @@ def trace_summary(spans: DataFrame, smap: ServiceMap) -> DataFrame:
     Node sets are reduced per (trace, node) first, so they stay as small as
     the map. The step list is the report itself and holds one entry per span.
     """
-    nodes = (span_nodes(spans.select("seq", "trace_id", "kind", "node", "page", "method", "tables"),
-                        smap)
-             .join(spans.select("seq", "trace_id"), "seq")
+    nodes = (spans.select("trace_id", F.explode(smap.nodes_of_span()).alias("node"))
              .groupBy("trace_id").agg(F.array_sort(F.collect_set("node")).alias("nodes")))
     steps = spans.groupBy("trace_id").agg(
         F.bool_or(F.col("status") == "error").alias("failed"),
