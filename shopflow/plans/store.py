@@ -97,11 +97,26 @@ def dashboard_kpis(spark: SparkSession, root: str, load_date: str = DEFAULT_LOAD
 
 def recent_orders(spark: SparkSession, root: str, load_date: str = DEFAULT_LOAD_DATE,
                   n: int = 10) -> DataFrame:
-    """The most recent orders by id with customer, date and total."""
-    i = LoadInputs(spark, root, load_date)
-    return biz.recent_orders(i.current("orders", "customer_id", "order_date"),
-                             i.current("customers", "company_name"),
-                             i.current("order_details", "unit_price", "quantity", "discount"), n)
+    """The most recent orders by id with customer, date and total.
+
+    The top n orders are found first; only their lines and customers are
+    then de-duplicated (filtering on a key commutes with picking each key's
+    current row), so the large tables are scanned once and never shuffled.
+    """
+    from shopflow.operators.current import current_rows
+    from shopflow.sources.schemas import STAMP_COLUMNS
+    i = LoadInputs(spark, root, load_date)
+    top = (i.current("orders", "customer_id", "order_date")
+           .orderBy(F.desc("order_id")).limit(n))
+    ids = F.broadcast(top.select("order_id"))
+    custs = F.broadcast(top.select("customer_id").where(F.col("customer_id").isNotNull()))
+    lines = i.bronze("order_details").select(
+        "order_id", "product_id", "unit_price", "quantity", "discount", *STAMP_COLUMNS)
+    customers = i.bronze("customers").select("customer_id", "company_name", *STAMP_COLUMNS)
+    return biz.recent_orders(
+        top,
+        current_rows(customers.join(custs, "customer_id", "left_semi"), "customers", load_date),
+        current_rows(lines.join(ids, "order_id", "left_semi"), "order_details", load_date), n)
 
 
 def reorder_alerts(spark: SparkSession, root: str, load_date: str = DEFAULT_LOAD_DATE) -> DataFrame:
