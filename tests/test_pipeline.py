@@ -136,3 +136,16 @@ def test_catalog_load_is_reused_only_while_untouched(spark, root, small_root):
     store.write_snapshot(store.read("gold", "order_summary"), "gold", "order_summary_copy")
     ensure_loaded(spark, small_root, store=store)
     assert store.read("ops", "job_runs").count() == runs + 6
+
+
+def test_ingest_survives_a_missing_extract(spark, root, tmp_path):
+    src = tmp_path / "src"
+    src.mkdir()
+    for name in os.listdir(root):
+        if name.startswith("bronze_") and name != "bronze_suppliers.parquet":
+            os.symlink(os.path.join(root, name), src / name)
+    store = LayerStore(spark, str(tmp_path / "wh"), db_prefix="gone_")
+    out = {r.table_name: (r.status, r.row_count)
+           for r in pipeline.ingest_bronze(spark, str(src), store=store).collect()}
+    assert out["suppliers"] == ("FAILURE", 0)
+    assert sum(1 for s, _ in out.values() if s == "SUCCESS") == len(SOURCE_TABLES) - 1
