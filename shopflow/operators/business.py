@@ -106,11 +106,16 @@ CUSTOMER_PROFILE = ["customer_id", "company_name", "contact_name", "address", "c
                     "postal_code", "country"]
 
 
+def normalised_ids(typed_ids: DataFrame) -> DataFrame:
+    """Distinct ids as typed (column ``id``): white space stripped, upper-cased."""
+    return (typed_ids.select(F.upper(strip_all_space("id")).alias("customer_id"))
+            .where(F.col("customer_id").isNotNull()).distinct())
+
+
 def lookup_customers(typed_ids: DataFrame, customers: DataFrame) -> DataFrame:
     """Resolve ids as typed (column ``id``): strip white space, upper-case."""
-    wanted = (typed_ids.select(F.upper(strip_all_space("id")).alias("customer_id"))
-              .where(F.col("customer_id").isNotNull()).distinct())
-    return customers.select(*CUSTOMER_PROFILE).join(wanted, "customer_id", "left_semi")
+    return customers.select(*CUSTOMER_PROFILE).join(normalised_ids(typed_ids), "customer_id",
+                                                    "left_semi")
 
 
 def _float_revenue(details: DataFrame) -> DataFrame:

@@ -60,13 +60,22 @@ def storefront(spark: SparkSession, root: str, load_date: str = DEFAULT_LOAD_DAT
 
 def lookup_customers(spark: SparkSession, root: str, load_date: str = DEFAULT_LOAD_DATE,
                      ids: Iterable[str] | None = None) -> DataFrame:
-    """Customer profiles for ids as typed; by default the ids on current orders."""
+    """Customer profiles for ids as typed; by default the ids on current orders.
+
+    Customer rows are restricted to the wanted ids before each customer's
+    current row is picked (a filter on the key commutes with that choice).
+    """
+    from shopflow.operators.current import current_rows
+    from shopflow.sources.schemas import STAMP_COLUMNS
     i = LoadInputs(spark, root, load_date)
     if ids is None:
         typed = i.current("orders", "customer_id").select(F.col("customer_id").alias("id"))
     else:
         typed = spark.createDataFrame([(x,) for x in ids], "id string")
-    return biz.lookup_customers(typed, i.current("customers", *biz.CUSTOMER_PROFILE[1:]))
+    wanted = biz.normalised_ids(typed)
+    rows = (i.bronze("customers").select(*biz.CUSTOMER_PROFILE, *STAMP_COLUMNS)
+            .join(wanted, "customer_id", "left_semi"))
+    return biz.lookup_customers(typed, current_rows(rows, "customers", load_date))
 
 
 def order_history(spark: SparkSession, root: str, load_date: str = DEFAULT_LOAD_DATE,
