@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import bpe, chat, jaccard, shards, url_rules
+from shopflow.llm import bpe, chat, decontaminate, jaccard, near_vectors, pseudo_likelihood, secret_scan, shards
+from shopflow.llm import toxicity, url_rules
 from shopflow.llm.frames import add_columns, table
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -80,3 +81,43 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 def text_components(spark: SparkSession, root: str) -> DataFrame:
     """Shingle count and near-copy component of every document."""
     return jaccard.components(table(spark, root, "documents").select("doc_id", "text"))
+
+
+def vector_components(spark: SparkSession, root: str) -> DataFrame:
+    """Number of near-duplicates and component of every embedding."""
+    return near_vectors.near_duplicates(table(spark, root, "embeddings").select("vec_id", "embedding"))
+
+
+#: Texts scored at least so high count as toxic.
+TOXIC_FROM = 0.3
+
+
+def held_out():
+    """Whether a document's label is kept for testing: a quarter, by the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labels that are not held out."""
+    documents = table(spark, root, "documents").select("doc_id", "text")
+    labels = table(spark, root, "labels").where(~held_out()).select("doc_id", F.col("toxic").alias("label"))
+    return toxicity.score_texts(documents, labels).select(
+        "doc_id", held_out().alias("held_out"), "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "evidence")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the items."""
+    documents = table(spark, root, "documents").select("doc_id", "text")
+    return decontaminate.find_leaks(documents, table(spark, root, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Place and score of every secret in every document."""
+    return secret_scan.find_secrets(table(spark, root, "documents").select("doc_id", "text"), secret_scan.train(spark))
+
+
+def language_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Pseudo-likelihood of every document under a network trained on all of them."""
+    documents = table(spark, root, "documents").select("doc_id", "text")
+    return pseudo_likelihood.score(documents, pseudo_likelihood.fit(documents)).drop("text")
