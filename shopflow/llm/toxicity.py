@@ -44,8 +44,8 @@ class Settings:
     """
     examples: int = 20_000
     terms: int = 2_000
-    least_texts: int = 5
-    least_chi2: float = 30.0
+    least_texts: int = 4
+    least_chi2: float = 20.0
     least_effect: float = 0.005
     neighbours: int = 25
 

@@ -3,6 +3,7 @@ import random
 import numpy as np
 
 from shopflow.llm import queries, toxicity
+from tests.conftest import data_root
 
 
 def test_nearest_examples_are_exact():
@@ -21,17 +22,18 @@ def test_nearest_examples_are_exact():
         assert np.allclose([c for c, _ in found], cosines[[i for _, i in found]])
 
 
-def test_held_out_accuracy(spark, root):
+def test_held_out_accuracy(spark):
+    root = data_root("sf0.1")
     labels = spark.read.parquet(f"{root}/labels.parquet")
     rows = queries.toxicity_scores(spark, root).where("held_out").join(labels, "doc_id").collect()
     toxic = [r.predicted for r in rows if r.toxic]
     clean = [r.predicted for r in rows if not r.toxic]
-    assert np.mean(toxic) > 0.7 and np.mean(clean) < 0.05
+    assert np.mean(toxic) > 0.9 and np.mean(clean) < 0.05
 
 
 def test_odd_rows(spark):
     # Made-up texts; the word that marks a toxic one is invented.
-    texts = [(i, f"plain words number {'zorgle' if i % 3 == 0 else 'about'} it", "x") for i in range(120)]
+    texts = [(i, f"plain words {'zorgle' if i % 3 == 0 else 'about'} {chr(97 + i % 26) * (i + 3)}", "x") for i in range(120)]
     texts += [(200, None, "x"), (201, "", "x"), (None, "zorgle", "x"), (202, "ZORGLE " * 5000, "x")]
     df = spark.createDataFrame(texts, "doc_id bigint, text string, score string")
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(120)] + [(None, 1), (5, None)],
