@@ -75,7 +75,7 @@ def telling_terms(examples: DataFrame, settings: Settings) -> list[str]:
     off = F.col("toxic") * (clean - F.col("clean")) - F.col("clean") * (toxic - F.col("toxic"))
     chi2 = n * off * off / (clean * toxic * has * (n - has))
     least = max(settings.least_chi2, settings.least_effect * n)
-    best = sums.where("term <> ''").withColumn("chi2", chi2).where(F.col("chi2") >= least) \
+    best = sums.where((F.col("term") != "") & (has < n)).withColumn("chi2", chi2).where(F.col("chi2") >= least) \
         .orderBy(F.desc("chi2"), "term").limit(settings.terms)
     return [r["term"] for r in best.collect()]
 
