@@ -28,8 +28,8 @@ from shopflow.llm.frames import add_columns
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of text per block, and different words kept for the next block. They bound
 #: a task's memory, not the result.
-BLOCK_CHARS = 4_000_000
-KEPT_WORDS = 400_000
+BLOCK_CHARS = 3_000_000
+KEPT_WORDS = 250_000
 
 
 class Vocabulary:

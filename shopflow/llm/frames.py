@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -16,6 +17,18 @@ from shopflow.session import work_dir
 BROADCAST_ROWS = 200_000
 
 
+#: Rows of a batch that are worked on at once.
+SLICE_ROWS = 4_000
+
+
+def release_memory() -> None:
+    """Give freed memory back, since Spark keeps Python workers for later tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
@@ -59,9 +72,11 @@ def add_columns(df: DataFrame, inputs: list[str], outputs: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                columns = batch.columns
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                columns = batch.slice(at, SLICE_ROWS).columns
                 made = fn(pa.RecordBatch.from_arrays(columns[n_kept:], names=inputs))
                 yield pa.RecordBatch.from_arrays(columns[:n_kept] + made, names=names)
+                del columns, made
+                release_memory()
 
     return frame.mapInArrow(run, inner).toDF(*[f.name for f in kept], *new.names)

@@ -19,12 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.frames import add_columns, stored
+from shopflow.llm.frames import add_columns, release_memory, stored
 from shopflow.llm.graph import connected_components
 from shopflow.llm.shingles import mix, shingle_sets
 
 #: Tokens that a task gathers before it hands them on, and texts in a verified block.
-PACK_TOKENS = 1_000_000
+PACK_TOKENS = 500_000
 BLOCK_TEXTS = 512
 _LOW = np.uint64(2**48 - 1)
 _PACK = "part int, keys binary, sizes binary, counts binary, tokens binary"
@@ -101,6 +101,7 @@ def _spread_tokens(texts: DataFrame, width: int, parts: int) -> DataFrame:
                     if amount >= PACK_TOKENS:
                         yield from flush()
                         held, amount = [], 0
+                        release_memory()
         if held:
             yield from flush()
 
@@ -110,6 +111,7 @@ def _spread_tokens(texts: DataFrame, width: int, parts: int) -> DataFrame:
 def _shared_tokens(packs: DataFrame, parts: int) -> DataFrame:
     """The tokens that more than one text has, with the number of texts, packed by text part."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
+        release_memory()  # what the group before has left
         keys, sizes = _unpack(rows)
         low = np.zeros((len(keys), 8), dtype=np.uint8)
         low[:, :6] = np.frombuffer(b"".join(rows["tokens"]), dtype=np.uint8).reshape(-1, 6)
@@ -146,6 +148,7 @@ def _prefix(tokens: np.ndarray, texts: np.ndarray, length: int, order: int) -> n
 def _possible_texts(packs: DataFrame, percent: int) -> DataFrame:
     """Texts with enough shared tokens to link to any other, and their prefix under the first order."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
+        release_memory()
         keys, sizes = _unpack(rows)
         tokens = np.frombuffer(b"".join(rows["tokens"]), dtype=np.uint64)
         texts = np.frombuffer(b"".join(rows["texts"]), dtype=np.uint32)
