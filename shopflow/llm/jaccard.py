@@ -253,7 +253,7 @@ def link_texts(texts: DataFrame, text: str = "text", width: int = 5, percent: in
     Two different sets link when 100 * intersection >= ``percent`` * union. The
     keys are those of ``set_keys``. Sets are compared by 64-bit hashes.
     """
-    parts = min(4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2**15)
+    parts = min(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2**15)
     packs = _spread_tokens(texts.select(text), width, parts)
     possible = stored(_possible_texts(_shared_tokens(packs, parts), percent))
 
