@@ -76,12 +76,14 @@ def search_products(products: DataFrame, categories: DataFrame, suppliers: DataF
                     category: str | None = None, search: str | None = None) -> DataFrame:
     """Catalogue search; an empty or missing parameter means no filter.
 
-    ``%`` and ``_`` in ``search`` act as wildcards, as in SQL ILIKE.
+    ``%`` and ``_`` in ``search`` act as wildcards, as in SQL ILIKE; a backslash
+    stands for itself.
     """
     p = products.select(*[F.col(c).cast("double").alias(c) if c == "unit_price" else F.col(c)
                           for c in PRODUCT_COLUMNS])
     if search:
-        p = p.filter(F.col("product_name").ilike(f"%{search}%"))
+        pattern = search.replace("\\", "\\\\")
+        p = p.filter(F.col("product_name").ilike(f"%{pattern}%"))
     joined = (p.join(categories.select("category_id", "category_name"), "category_id", "left")
               .join(suppliers.select("supplier_id",
                                      F.col("company_name").alias("supplier_name")),

@@ -63,8 +63,13 @@ def annotate(spark: SparkSession, store: LayerStore) -> tuple[DataFrame, DataFra
 
 def missing_tables(spark: SparkSession, root: str, load_date: str = DEFAULT_LOAD_DATE,
                    db_prefix: str = "") -> DataFrame:
-    """OK or MISSING for each of the 25 expected layered tables."""
-    store = ensure_loaded(spark, root, load_date, LayerStore(spark, db_prefix=db_prefix))
+    """OK or MISSING for each of the 25 expected layered tables, as the catalog stands.
+
+    Only a catalog without any layered table is loaded first.
+    """
+    store = LayerStore(spark, db_prefix=db_prefix)
+    if not any(store.tables(layer) for layer in LAYERS):
+        ensure_loaded(spark, root, load_date, store)
     expected = spark.createDataFrame(md.EXPECTED_TABLES, "table_schema string, table_name string")
     return md.missing_tables(expected, md.catalog_tables(spark, _databases(store)))
 

@@ -68,8 +68,16 @@ def _placed(spark: SparkSession, root: str, load_date: str, store: LayerStore, b
     append-only tables under their batch id (a retried batch replaces only
     its own rows)."""
     i = LoadInputs(spark, root, load_date)
+    orders = i.current("orders", "order_id")
+    if store.exists(LAYER, "orders_placed"):
+        # Ids go on after those of other batches.
+        others = store.read(LAYER, "orders_placed").where(F.col("batch_id") != batch_id)
+        highest = others.agg(F.max("order_id").alias("order_id")).first()["order_id"]
+        if highest is not None:
+            orders = orders.unionByName(spark.range(highest, highest + 1).toDF("order_id"),
+                                        allowMissingColumns=True)
     outcomes, new_orders, new_lines = ch.place_orders(
-        i.current("orders", "order_id"), i.current("customers", "customer_id"),
+        orders, i.current("customers", "customer_id"),
         i.current("products", "product_id"), _requests(spark, root, "checkout", "checkout"))
     tag = F.lit(batch_id).alias("batch_id")
     outcomes = store.write_partitions(outcomes.select("*", tag), LAYER, "checkout_outcomes",

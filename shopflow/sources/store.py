@@ -4,12 +4,15 @@ Tables live under one shared root as ``<root>/<layer>/<table>`` and are
 registered in the session catalog as ``<layer>.<table>`` (an optional
 prefix keeps several stores apart in one session). Without an explicit
 root, every store with the same prefix uses the same warehouse under the
-work folder, so rewriting a table replaces it rather than adding a copy.
+work folder. A table that is replaced in full gets a new folder for each
+version, and the catalog then points to it: frames read before stay valid.
+Old versions stay on disk until they are cleared away.
 """
 
 from __future__ import annotations
 
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -40,18 +43,22 @@ class LayerStore:
     def _ensure_db(self, layer: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}`")
 
-    def _register(self, layer: str, name: str) -> None:
+    def _point(self, layer: str, name: str, df: DataFrame, path: str, partition: str | None = None) -> None:
+        """Let the catalog table read ``path``, keeping its comments while its columns stay the same."""
         with self._catalog_lock:
-            self._register_locked(layer, name)
-
-    def _register_locked(self, layer: str, name: str) -> None:
-        self._ensure_db(layer)
-        table = self.qualified(layer, name)
-        if self.spark.catalog.tableExists(f"{self.database(layer)}.{name}"):
-            self.spark.sql(f"REFRESH TABLE {table}")
-            return
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet "
-                       f"LOCATION '{self.path(layer, name)}'")
+            self._ensure_db(layer)
+            table = self.qualified(layer, name)
+            columns = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+            if self.exists(layer, name):
+                if [(f.name, f.dataType.simpleString()) for f in self.spark.table(table).schema.fields] == columns:
+                    if not partition:
+                        self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+                    self.spark.catalog.refreshTable(table)
+                    return
+                self.spark.sql(f"DROP TABLE {table}")  # the files are external and stay
+            ddl = ", ".join(f"`{n}` {kind}" for n, kind in columns)
+            parts = f"PARTITIONED BY (`{partition}`) " if partition else ""
+            self.spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet {parts}LOCATION '{path}'")
 
     LOADED_MARKERS = "_loaded"
 
@@ -70,8 +77,10 @@ class LayerStore:
             path, True).close()
 
     def is_loaded(self, key: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{self.LOADED_MARKERS}/{key}")
+        return self._is_there(f"{self.root}/{self.LOADED_MARKERS}/{key}")
+
+    def _is_there(self, name: str) -> bool:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
         return bool(path.getFileSystem(
             self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
 
@@ -84,34 +93,50 @@ class LayerStore:
         """
         if not describes_load:
             self._invalidate_markers()
-        df.write.mode("overwrite").parquet(self.path(layer, name))
-        self._reregister(layer, name)
-        return self.read(layer, name)
+        path = f"{self.path(layer, name)}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        self._point(layer, name, df, path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def write_partitions(self, df: DataFrame, layer: str, name: str, column: str,
+                         value: str | None = None) -> DataFrame:
+        """Replace only the partitions of ``column`` that ``df`` holds.
 
-    def write_partitions(self, df: DataFrame, layer: str, name: str, column: str) -> DataFrame:
-        """Replace only the partitions of ``column`` that ``df`` holds."""
+        With ``value``, that partition is replaced even if ``df`` has no rows.
+        """
         self._invalidate_markers()
+        path = self.path(layer, name)
+        df = df.select(*[c for c in df.columns if c != column], column)
+        if value is not None and self._is_there(path):
+            self._point(layer, name, df, path, column)
+            with self._catalog_lock:
+                table = self.qualified(layer, name)
+                self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+                empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in df.schema.fields[:-1])
+                self.spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{column}` = '{value}') "
+                               f"SELECT {empty} WHERE false")
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(column).parquet(self.path(layer, name)))
-        self._reregister(layer, name)
-        if self._is_partitioned(layer, name):
-            self.spark.sql(f"ALTER TABLE {self.qualified(layer, name)} RECOVER PARTITIONS")
-        return self.read(layer, name)
+         .partitionBy(column).parquet(path))
+        self._point(layer, name, df, path, column)
+        self.spark.sql(f"ALTER TABLE {self.qualified(layer, name)} RECOVER PARTITIONS")
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         self._invalidate_markers()
-        df.write.mode("append").parquet(self.path(layer, name))
-        self._reregister(layer, name)
-        return self.read(layer, name)
+        path = self.path(layer, name)
+        df.write.mode("append").parquet(path)
+        self._point(layer, name, df, path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def write_counted(self, df: DataFrame, layer: str, name: str,
-                      partition_column: str | None = None) -> tuple[DataFrame, int]:
+                      partition_column: str | None = None,
+                      partition: str | None = None) -> tuple[DataFrame, int]:
         """Write (replace, or replace partitions) and count the rows written
         in the same pass, without scanning the result again."""
         obs = Observation(f"rows_{layer}_{name}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         if partition_column:
-            written = self.write_partitions(observed, layer, name, partition_column)
+            written = self.write_partitions(observed, layer, name, partition_column, partition)
         else:
             written = self.write_snapshot(observed, layer, name)
         return written, int(obs.get.get("rows", 0) or 0)
@@ -122,21 +147,8 @@ class LayerStore:
         return sorted(t.name for t in self.spark.catalog.listTables(self.database(layer)))
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        """The table as it stands now."""
+        return self.spark.table(self.qualified(layer, name))
 
     def exists(self, layer: str, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database(layer)}.{name}")
-
-    def _reregister(self, layer: str, name: str) -> None:
-        with self._catalog_lock:
-            self._drop_if_registered(layer, name)
-            self._register_locked(layer, name)
-
-    def _drop_if_registered(self, layer: str, name: str) -> None:
-        # Re-register so the catalog schema follows the files (drops only the
-        # catalog entry; the table's files are external and stay).
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(layer, name)}")
-
-    def _is_partitioned(self, layer: str, name: str) -> bool:
-        cols = self.spark.catalog.listColumns(f"{self.database(layer)}.{name}")
-        return any(c.isPartition for c in cols)
