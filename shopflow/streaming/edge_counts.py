@@ -1,154 +1,64 @@
 """Per-edge, per-minute traversal counts kept current from the span stream.
 
-Spans are read as a stream (in seq order) and their lit nodes resolved with
-literal service-map expressions (stateless). State is kept per hash bucket
-of ``trace_id`` with ``applyInPandasWithState``: a bucket's state holds, for
-each of its active traces, the nodes lit so far, the edges already counted
-and the latest span time. Bucketing keeps the number of state-function
-calls independent of the number of traces.
-
-Within a trace, in seq order, a span more than ``idle`` after the trace's
-latest time starts a fresh state; each state counts an edge once, at the
-span that completes it. Traces whose latest time plus ``idle`` the
-watermark has passed are dropped from the bucket (a later span of such a
-trace is either beyond ``idle`` anyway or older than the watermark, which
-Spark drops as late), and the bucket's event-time timeout is set to its
-earliest expiry, so memory is bounded by the traces active within the
-allowed lateness.
-
-Each micro-batch's traversals are aggregated per (edge, minute) and written
-to the bucket store under their batch id with dynamic partition overwrite,
-so a retried batch replaces its own output. The current counts are the sum
-over all batches.
+Within a trace, in seq order, a span more than ``idle`` after the latest time
+so far starts a fresh state, and each state counts an edge once. Every
+micro-batch recounts the traces it touches from all of their spans and writes
+only what that changes, as additions and withdrawals per edge and minute. The
+current counts are the sums over all batches, however late a span arrived.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopflow.functions.columns import parse_span_time
-from shopflow.operators.traces import ServiceMap
-from shopflow.sources.schemas import schema_of
-
-# The state function runs in Python workers; ship this module by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-TRAVERSAL_SCHEMA = "edge string, minute_ms bigint, dur_ms double, seq bigint"
-STATE_SCHEMA = ("trace_ids array<string>, nodes array<array<string>>, "
-                "edges array<array<string>>, last_ms array<bigint>")
-DEFAULT_STATE_BUCKETS = 2048
-
-
-def make_state_function(edges: list[tuple[str, str]], idle_ms: int):
-    """State function for one bucket of traces; counts each edge once per trace state."""
-    edge_names = [(a, b, f"{a}>{b}") for a, b in edges]
-
-    def count_edges(key: tuple, batches: Iterator[pd.DataFrame],
-                    state: GroupState) -> Iterator[pd.DataFrame]:
-        traces: dict[str, list] = {}
-        if state.exists:
-            ids, nodes, counted, lasts = state.get
-            for t, n, e, last in zip(ids, nodes, counted, lasts):
-                traces[t] = [set(n), set(e), int(last)]
-        out_edge, out_minute, out_dur, out_seq = [], [], [], []
-        if not state.hasTimedOut:
-            frames = [b for b in batches if len(b)]
-            if frames:
-                rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-                seqs = rows["seq"].to_numpy()
-                order = np.argsort(seqs, kind="stable")
-                tids, times = rows["trace_id"].to_numpy(), rows["time_ms"].to_numpy()
-                durs, lit_lists = rows["dur_ms"].to_numpy(), rows["nodes"].to_numpy()
-                for i in order:
-                    t_ms = int(times[i])
-                    st = traces.get(tids[i])
-                    if st is None or t_ms - st[2] > idle_ms:
-                        st = traces[tids[i]] = [set(), set(), t_ms]
-                    lit, done = st[0], st[1]
-                    lit.update(lit_lists[i])
-                    st[2] = max(st[2], t_ms)
-                    for a, b, name in edge_names:
-                        if name not in done and a in lit and b in lit:
-                            done.add(name)
-                            out_edge.append(name)
-                            out_minute.append(t_ms - t_ms % 60000)
-                            out_dur.append(0.0 if pd.isna(durs[i]) else float(durs[i]))
-                            out_seq.append(int(seqs[i]))
-        watermark = state.getCurrentWatermarkMs()
-        live = {t: v for t, v in traces.items() if v[2] + idle_ms >= watermark}
-        if live:
-            state.update((list(live), [sorted(v[0]) for v in live.values()],
-                          [sorted(v[1]) for v in live.values()], [v[2] for v in live.values()]))
-            state.setTimeoutTimestamp(min(v[2] for v in live.values()) + idle_ms + 1)
-        elif state.exists:
-            state.remove()
-        if out_edge:
-            yield pd.DataFrame({"edge": out_edge, "minute_ms": out_minute, "dur_ms": out_dur,
-                                "seq": out_seq})
-
-    return count_edges
-
-
-def span_stream(spark: SparkSession, root: str, file_glob: str = "spans.parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Span files of ``root`` matching ``file_glob`` read as a file stream."""
-    reader = (spark.readStream.schema(schema_of("spans"))
-              .option("pathGlobFilter", file_glob))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
-
-
-def traversal_stream(spans: DataFrame, smap: ServiceMap, idle_seconds: int = 120,
-                     allowed_lateness: str = "1 day",
-                     state_buckets: int = DEFAULT_STATE_BUCKETS) -> DataFrame:
-    """Streaming traversals (edge, minute_ms, dur_ms, seq) from a span stream."""
-    prepared = (spans.withColumn("time", parse_span_time("ts"))
-                .where(F.col("time").isNotNull())
-                .select(F.pmod(F.xxhash64("trace_id"), F.lit(state_buckets)).alias("bucket"),
-                        "trace_id", "seq", "time", F.unix_millis("time").alias("time_ms"),
-                        "dur_ms", smap.nodes_of_span().alias("nodes"))
-                .withWatermark("time", allowed_lateness))
-    edges = smap.ordered_edges()
-    return prepared.groupBy("bucket").applyInPandasWithState(
-        make_state_function(edges, idle_seconds * 1000), TRAVERSAL_SCHEMA, STATE_SCHEMA,
-        "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def bucket_writer(sink_path: str):
-    """foreachBatch function writing one batch's (edge, minute) buckets."""
+from shopflow.operators.traces import ServiceMap, edge_traversals
+from shopflow.streaming.history import touched_traces, write_batch
+
+BUCKET_SCHEMA = "edge string, minute timestamp, count bigint, dur_sum double, batch_id bigint"
+
+
+def idle_states(spans: DataFrame, idle_seconds: int = 120) -> DataFrame:
+    """Append ``state``, which numbers the stretches of a trace between idle gaps."""
+    so_far = Window.partitionBy("trace_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("trace_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    time = F.unix_millis(parse_span_time("ts"))
+    # A fresh state begins later than all before it, so the latest time of the trace is that of its state.
+    fresh = F.coalesce(time - F.max(time).over(earlier) > idle_seconds * 1000, F.lit(False))
+    return spans.withColumn("_fresh", fresh.cast("int")) \
+        .withColumn("state", F.sum("_fresh").over(so_far)).drop("_fresh")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        buckets = (batch.groupBy("edge", "minute_ms")
-                   .agg(F.count(F.lit(1)).alias("count"), F.sum("dur_ms").alias("dur_sum"))
-                   .withColumn("batch_id", F.lit(batch_id)))
-        (buckets.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(sink_path))
 
-    return write
+def _traversals(spans: DataFrame, smap: ServiceMap, idle_seconds: int) -> DataFrame:
+    # Every span here has a time, so the time for unreadable ones is never used.
+    return edge_traversals(idle_states(spans, idle_seconds), smap, "1970-01-01", ["trace_id", "state"])
+
+
+def count_changes(spans: DataFrame, batch_id: int, smap: ServiceMap, idle_seconds: int = 120) -> DataFrame:
+    """What a batch changes: traversals added minus those withdrawn, per edge and minute."""
+    now = _traversals(spans, smap, idle_seconds).withColumn("n", F.lit(1))
+    if batch_id:
+        before = _traversals(spans.where(F.col("batch_id") < batch_id), smap, idle_seconds)
+        now = now.unionByName(before.withColumn("n", F.lit(-1)))
+    # Traversals that stay as they were cancel out exactly before durations are summed.
+    changed = now.groupBy("trace_id", "edge", "seq", "minute", "dur_ms").agg(F.sum("n").alias("n")).where("n <> 0")
+    return changed.groupBy("edge", "minute").agg(
+        F.sum("n").alias("count"), F.sum(F.col("n") * F.col("dur_ms")).alias("dur_sum"))
 
 
 def run_edge_counts(spans: DataFrame, smap: ServiceMap, sink_path: str, checkpoint: str,
-                    idle_seconds: int = 120, allowed_lateness: str = "1 day",
-                    state_buckets: int = DEFAULT_STATE_BUCKETS) -> None:
+                    idle_seconds: int = 120) -> None:
     """Process everything available, then stop (resumes from ``checkpoint``)."""
-    query = (traversal_stream(spans, smap, idle_seconds, allowed_lateness, state_buckets)
-             .writeStream.foreachBatch(bucket_writer(sink_path))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    def write(batch: DataFrame, batch_id: int) -> None:
+        known = touched_traces(batch, batch_id, f"{sink_path}/spans")
+        write_batch(count_changes(known, batch_id, smap, idle_seconds), batch_id, f"{sink_path}/buckets")
+
+    spans.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint) \
+        .trigger(availableNow=True).start().awaitTermination()
 
 
 def current_counts(spark: SparkSession, sink_path: str) -> DataFrame:
     """Per (edge, minute): the counts summed over every written batch."""
-    return (spark.read.parquet(sink_path).groupBy("edge", "minute_ms")
-            .agg(F.sum("count").cast("bigint").alias("count"), F.sum("dur_sum").alias("dur_sum"))
-            .select("edge", F.timestamp_millis("minute_ms").alias("minute"), "count", "dur_sum"))
+    return (spark.read.schema(BUCKET_SCHEMA).parquet(f"{sink_path}/buckets").groupBy("edge", "minute")
+            .agg(F.sum("count").alias("count"), F.sum("dur_sum").alias("dur_sum")).where("count <> 0"))

@@ -1,22 +1,23 @@
 """Live trace feed: each trace's spans grouped into idle-gap sessions.
 
-The stream groups spans by trace and ``session_window`` with a watermark
-and emits a session in append mode once the watermark has passed its end,
-i.e. once it is closed. The same sessions are computed in batch over the
-stored spans (``sessionize``), which gives the complete table after the
-stream ends, sessions still open at that point and spans later than the
-allowed lateness included.
+Every micro-batch works out the sessions of the traces it touches from all of
+their spans, and these replace what earlier batches wrote for the same traces.
+So a late span still joins its session. A session counts as closed once the
+stream has passed its end by the gap.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.columns import parse_span_time
 from shopflow.operators.traces import ServiceMap
+from shopflow.streaming.history import touched_traces, write_batch
 
 SESSION_COLUMNS = ["trace_id", "session_start", "session_end", "span_count", "failed", "nodes"]
+SESSION_SCHEMA = ("trace_id string, session_start timestamp, session_end timestamp, span_count bigint, "
+                  "failed boolean, nodes array<string>")
 
 
 def _prepared(spans: DataFrame, smap: ServiceMap) -> DataFrame:
@@ -102,18 +103,27 @@ def sessionize(spans: DataFrame, smap: ServiceMap, gap_seconds: float = 3,
             .select(*SESSION_COLUMNS))
 
 
-def session_stream(spans: DataFrame, smap: ServiceMap, gap_seconds: float = 3,
-                   allowed_lateness: str = "1 day") -> DataFrame:
-    """Streaming sessions, emitted once closed (append mode)."""
-    prepared = _prepared(spans, smap).withWatermark("time", allowed_lateness)
-    return _session_aggregate(prepared, gap_seconds)
+def run_session_feed(spans: DataFrame, smap: ServiceMap, sink_path: str, checkpoint: str,
+                     gap_seconds: float = 3) -> None:
+    """Write the sessions of every trace a batch touches; process what is available, then stop."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        known = touched_traces(batch, batch_id, f"{sink_path}/spans")
+        write_batch(sessionize(known, smap, gap_seconds), batch_id, f"{sink_path}/sessions")
 
+    spans.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint) \
+        .trigger(availableNow=True).start().awaitTermination()
 
-def run_session_feed(spans: DataFrame, smap: ServiceMap, sink_path: str, checkpoint: str,
-                     gap_seconds: float = 3, allowed_lateness: str = "1 day") -> None:
-    """Append closed sessions to ``sink_path``; process what is available, then stop."""
-    query = (session_stream(spans, smap, gap_seconds, allowed_lateness)
-             .writeStream.format("parquet").outputMode("append")
-             .option("path", sink_path).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+
+def current_sessions(spark: SparkSession, sink_path: str) -> DataFrame:
+    """Every session, as the last batch that touched its trace left it."""
+    written = spark.read.schema(f"{SESSION_SCHEMA}, batch_id bigint").parquet(f"{sink_path}/sessions")
+    last = written.groupBy("trace_id").agg(F.max("batch_id").alias("batch_id"))
+    return written.join(last, ["trace_id", "batch_id"]).select(*SESSION_COLUMNS)
+
+
+def closed_sessions(spark: SparkSession, sink_path: str, gap_seconds: float = 3) -> DataFrame:
+    """The sessions that the stream's latest span time has left behind by the gap, for a live view."""
+    sessions = current_sessions(spark, sink_path)
+    latest = sessions.agg(F.max("session_end").alias("latest"))  # one row
+    idle = F.unix_micros("latest") - F.unix_micros("session_end")
+    return sessions.crossJoin(latest).where(idle >= int(round(gap_seconds * 1_000_000))).drop("latest")

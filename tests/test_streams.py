@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from shopflow.operators.traces import ServiceMap
 from shopflow.plans import streams
 from shopflow.streaming import edge_counts, trace_sessions
+from shopflow.streaming.history import span_stream
 from tests.compare import assert_rows_equal
 from tests.trace_replay import _parse, lit_nodes
 
@@ -52,22 +53,52 @@ def test_stream_survives_restart_and_small_batches(spark, root, world, tmp_path)
         # Files arrive in seq order; the query stops and restarts between arrivals.
         for f in (tmp_path / f"chunk{i}").glob("*.parquet"):
             f.rename(src / f"spans-{i:03d}.parquet")
-        stream = edge_counts.span_stream(spark, str(src), "spans-*.parquet", max_files_per_trigger=1)
+        stream = span_stream(spark, str(src), "spans-*.parquet", max_files_per_trigger=1)
         edge_counts.run_edge_counts(stream, smap, sink, ckpt)
     got = [tuple(r) for r in edge_counts.current_counts(spark, sink).collect()]
     assert_rows_equal(got, replay_idle_states(world[0], world))
 
 
-def test_session_feed_emits_only_closed_sessions(spark, root, tmp_path):
+def made_up_map(spark):
+    return ServiceMap(spark.createDataFrame(
+        [("node", None, "auth", "auth"), ("node", None, "db", "db"), ("edge", 1, "auth", "db")],
+        "entry_type string, position int, entry_key string, entry_value string"))
+
+
+def test_late_spans_count_in_both_streams(spark, tmp_path):
+    # Made-up spans: those of the second file lie five days before the first file's last one.
+    files = [[(1, "t", "2026-01-01T00:00:00.000", "auth"), (2, "u", "2026-01-06T00:00:00.000", "auth")],
+             [(3, "t", "2026-01-01T00:00:02.000", "sql"), (4, "v", "2026-01-01T00:00:00.000", "auth")]]
+    whole = [row for rows in files for row in rows]
+    results = []
+    for name, parts in (("one", [whole]), ("two", files)):
+        folder = tmp_path / name / "spans.parquet"
+        for i, rows in enumerate(parts):
+            spans = spark.createDataFrame(
+                [(seq, ts[:10], trace, kind, ts, kind, kind, [], 1.5, "ok") for seq, trace, ts, kind in rows],
+                "seq long, day string, trace_id string, kind string, ts string, node string, layer string, "
+                "tables array<string>, dur_ms double, status string")
+            spans.coalesce(1).write.mode("append").parquet(str(folder))
+            sink = str(tmp_path / name / "counts")
+            edge_counts.run_edge_counts(span_stream(spark, str(tmp_path / name)), made_up_map(spark), sink, sink + "-at")
+            feed = str(tmp_path / name / "sessions")
+            trace_sessions.run_session_feed(span_stream(spark, str(tmp_path / name)), made_up_map(spark), feed,
+                                            feed + "-at")
+        counts = [(r.edge, r.minute, r["count"], r.dur_sum) for r in edge_counts.current_counts(spark, sink).collect()]
+        sessions = sorted((r.trace_id, r.span_count) for r in trace_sessions.current_sessions(spark, feed).collect())
+        results.append((counts, sessions))
+    assert results[0] == results[1]
+    assert results[0] == ([("auth>db", dt.datetime(2026, 1, 1), 1, 1.5)], [("t", 2), ("u", 1), ("v", 1)])
+    closed = {r.trace_id for r in trace_sessions.closed_sessions(spark, feed).collect()}
+    assert closed == {"t", "v"}
+
+
+def test_session_feed_equals_sessions_of_all_spans(spark, root):
     smap = ServiceMap(spark.read.parquet(f"{root}/service_map.parquet"))
-    spans = spark.read.parquet(f"{root}/spans.parquet")
-    final = trace_sessions.sessionize(spans, smap)
-    trace_sessions.run_session_feed(edge_counts.span_stream(spark, root), smap,
-                                    str(tmp_path / "closed"), str(tmp_path / "ckpt"),
-                                    allowed_lateness="1 hour")
-    closed = spark.read.parquet(str(tmp_path / "closed"))
-    assert closed.count() > 0
-    assert closed.select(*trace_sessions.SESSION_COLUMNS).exceptAll(final).count() == 0
+    final = trace_sessions.sessionize(spark.read.parquet(f"{root}/spans.parquet"), smap)
+    for _ in range(2):  # the second call has nothing left to read
+        got = streams.stream_trace_sessions(spark, root)
+        assert got.exceptAll(final).count() == 0 and final.exceptAll(got).count() == 0
 
 
 def test_sessions_split_at_gap(spark):
