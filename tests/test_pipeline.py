@@ -149,3 +149,21 @@ def test_ingest_survives_a_missing_extract(spark, root, tmp_path):
            for r in pipeline.ingest_bronze(spark, str(src), store=store).collect()}
     assert out["suppliers"] == ("FAILURE", 0)
     assert sum(1 for s, _ in out.values() if s == "SUCCESS") == len(SOURCE_TABLES) - 1
+
+
+def test_failed_extract_stops_the_tables_behind_it(spark, small_root, tmp_path):
+    src = tmp_path / "src"
+    src.mkdir()
+    for name in os.listdir(small_root):
+        if name.startswith("bronze_"):
+            os.symlink(os.path.join(small_root, name), src / name)
+    store = LayerStore(spark, str(tmp_path / "wh"), db_prefix="broken_")
+    pipeline.daily_refresh(spark, str(src), store=store)
+    before = store.read("gold", "order_summary").inputFiles()
+    os.remove(src / "bronze_orders.parquet")
+    out = {(r.layer, r.table_name) for r in pipeline.daily_refresh(spark, str(src), store=store, run_id="second").collect()}
+    assert ("silver", "products") in out
+    assert not {t for t in out if t[0] == "gold" or t[1] == "orders"}
+    assert store.read("gold", "order_summary").inputFiles() == before
+    runs = store.read("ops", "job_runs").where("run_id = 'second'").collect()
+    assert len(runs) == 3 and {r.status for r in runs} == {"FAILURE"}
