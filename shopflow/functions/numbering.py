@@ -49,3 +49,23 @@ def number_rows(df: DataFrame, order_col: str, out_col: str = "row_no",
     return (local.join(F.broadcast(offsets), "_bucket")
             .withColumn(out_col, F.col("_offset") + F.col("_local"))
             .drop("_bucket", "_offset", "_local"))
+
+
+def count_below(df: DataFrame, value: str, out_col: str, buckets: int = 200) -> DataFrame:
+    """Add how many rows have a smaller ``value`` (non-null); equal values get equal counts.
+
+    Rows are first counted per value, so a frequent value costs one row, and
+    values are summed up within ranges of them. ``df`` is read more than once.
+    """
+    sizes = df.groupBy(value).agg(F.count(F.lit(1)).alias("_size"))
+    cuts = sizes.agg(F.percentile_approx(value, [i / buckets for i in range(1, buckets)], 1000)).first()[0]
+    part = F.lit(0)
+    if cuts:
+        part = F.size(F.filter(F.array(*map(F.lit, sorted(set(cuts)))), lambda cut: cut < F.col(value)))
+    sizes = sizes.withColumn("_part", part)
+    totals = sizes.groupBy("_part").agg(F.sum("_size").alias("_total"))  # at most one row per bucket
+    starts = totals.select("_part", (F.sum("_total").over(Window.orderBy("_part")) - F.col("_total")).alias("_start"))
+    within = F.sum("_size").over(Window.partitionBy("_part").orderBy(value)) - F.col("_size")
+    below = sizes.withColumn("_within", within).join(F.broadcast(starts), "_part") \
+        .select(value, (F.col("_start") + F.col("_within")).alias(out_col))
+    return df.join(below, value)

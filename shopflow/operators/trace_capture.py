@@ -2,7 +2,8 @@
 
 * ``spans_from_logs``: web-server request logs and database statement logs
   become spans of kind http, img or sql, numbered s001, s002, ... within
-  each request (statements first, the request's own span last).
+  each request (statements first, the request's own span last). A statement
+  without a known request is a trace of its own.
 * ``attribute_requests``: each browser request joins the trace of its
   client's latest click or submit when that is less than ``within_ms`` old,
   otherwise it starts its own trace. An as-of lookup per client, cut into
@@ -18,10 +19,6 @@ from pyspark.sql import functions as F
 
 from shopflow.operators.traces import statement_tables
 
-REQUEST_LOG_DDL = ("request_id string, trace_id string, method string, path string, "
-                   "referer string, status_code int, logged_at timestamp, duration_ms double")
-STATEMENT_LOG_DDL = ("request_id string, statement_no int, logged_at timestamp, "
-                     "statement string, duration_ms double, failed boolean")
 SPAN_OUTPUT = ["request_id", "trace_id", "span_id", "parent_span_id", "ts", "layer", "node",
                "kind", "detail", "tables", "dur_ms", "status", "page", "method"]
 
@@ -42,7 +39,13 @@ def _ts_text(col: str) -> Column:
 
 
 def spans_from_logs(requests: DataFrame, statements: DataFrame) -> DataFrame:
-    """Spans of kind http (paths under /api), img (under /static/img) and sql."""
+    """Spans of kind http (paths under /api), img (under /static/img) and sql.
+
+    ``requests``: request_id, trace_id, method, path, referer, status_code,
+    logged_at, duration_ms. ``statements``: request_id, statement_no (unique),
+    logged_at, statement, duration_ms, failed. A request without a status code
+    was never answered and counts as an error.
+    """
     is_api = F.col("path").startswith("/api")
     is_img = F.col("path").startswith("/static/img")
     kind = F.when(is_api, "http").otherwise("img")
@@ -53,13 +56,15 @@ def spans_from_logs(requests: DataFrame, statements: DataFrame) -> DataFrame:
                    kind.alias("kind"), F.concat_ws(" ", "method", "path").alias("detail"),
                    F.array().cast("array<string>").alias("tables"),
                    F.round("duration_ms", 2).alias("dur_ms"),
-                   F.when(F.col("status_code") >= 400, "error").otherwise("ok").alias("status"),
+                   F.when(F.col("status_code") < 400, "ok").otherwise("error").alias("status"),
                    referer_page(F.col("referer")).alias("page"),
                    F.when(is_api, F.col("method")).alias("method")))
-    owners = requests.where(is_api).select("request_id", "trace_id")
+    owners = requests.select("request_id", "trace_id")
     text = F.regexp_replace(F.trim(F.col("statement")), r"\s+", " ")
-    sql = (statements.join(owners, "request_id")
-           .select("request_id", "trace_id", F.lit(0).alias("_phase"),
+    sql = (statements.join(owners, "request_id", "left")
+           .select("request_id",
+                   F.coalesce("trace_id", F.concat(F.lit("sql-"), F.col("statement_no").cast("string")))
+                   .alias("trace_id"), F.lit(0).alias("_phase"),
                    F.col("statement_no").alias("_no"), _ts_text("logged_at").alias("ts"),
                    F.lit("db").alias("layer"), F.lit("db.py").alias("node"),
                    F.lit("sql").alias("kind"), text.alias("detail"),
@@ -70,7 +75,7 @@ def spans_from_logs(requests: DataFrame, statements: DataFrame) -> DataFrame:
                    F.lit(None).cast("string").alias("page"),
                    F.lit(None).cast("string").alias("method")))
     # A request holds a handful of spans; number them in request order.
-    order = Window.partitionBy("request_id").orderBy("_phase", "_no", "ts")
+    order = Window.partitionBy("request_id", "trace_id").orderBy("_phase", "_no", "ts")
     return (web.unionByName(sql)
             .withColumn("span_id", F.format_string("s%03d", F.row_number().over(order)))
             .withColumn("parent_span_id", F.lit("root"))
@@ -103,7 +108,7 @@ def attribute_requests(actions: DataFrame, requests: DataFrame, within_ms: int =
                            F.lit(None).cast("string").alias("trace_id"), "request_id",
                            F.lit(1).alias("_k"))
     events = acts.unionByName(reqs).withColumn("_b", bucket("at"))
-    w = (Window.partitionBy("client_id", "_b").orderBy("at", "_k")
+    w = (Window.partitionBy("client_id", "_b").orderBy("at", "_k", "trace_id")
          .rowsBetween(Window.unboundedPreceding, 0))
     is_action = F.col("_k") == 0
     seen = (events.withColumn("_trace", F.last(F.when(is_action, F.col("trace_id")), True).over(w))

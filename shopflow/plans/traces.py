@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow import DEFAULT_AS_OF, DEFAULT_AS_OF_TS
+from shopflow.operators import trace_capture as capture
 from shopflow.operators import traces as tr
 from shopflow.session import run_dir
 from shopflow.sources import span_archive
@@ -92,3 +93,51 @@ def rollup_after_restart(spark: SparkSession, root: str, as_of: str = DEFAULT_AS
             .withColumn("ts", F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss.SSS")))
     buckets = tr.edge_minute_buckets(tr.edge_traversals(kept, _map(spark, root), as_of))
     return tr.edge_rollup(buckets, as_of, window)
+
+
+def spans_from_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Trace spans from the logs of the web server and the database client."""
+    sent = F.when(F.col("trace_header") != "", F.col("trace_header"))
+    requests = read_table(spark, root, "request_log").select(
+        "request_id", F.coalesce(sent, F.concat(F.lit("req-"), F.col("request_id").cast("string"))).alias("trace_id"),
+        "method", "path", "referer", "status_code", F.col("finished_at").alias("logged_at"),
+        F.col("dur_ms").alias("duration_ms"))
+    statements = read_table(spark, root, "statement_log").select(
+        "request_id", F.col("statement_id").alias("statement_no"), F.col("finished_at").alias("logged_at"),
+        "statement", F.col("dur_ms").alias("duration_ms"), "failed")
+    return capture.spans_from_logs(requests, statements)
+
+
+def attribute_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Trace of each browser request: its client's latest click or submit, if recent."""
+    events = read_table(spark, root, "browser_events")
+    actions = events.where(F.col("event_type").isin("click", "submit")).select(
+        "client_id", F.col("occurred_at").alias("action_at"), F.format_string("act-%012d", "event_id").alias("trace_id"))
+    requests = events.where(F.col("event_type") == "request").select(
+        "client_id", F.col("event_id").cast("string").alias("request_id"), F.col("occurred_at").alias("requested_at"))
+    return capture.attribute_requests(actions, requests)
+
+
+def path_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Service-map edges that recorded user actions passed."""
+    return capture.path_edges(read_table(spark, root, "screen_paths"))
+
+
+def edge_error_rate(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF_TS) -> DataFrame:
+    """Share of traversals per edge and hour whose completing span failed."""
+    errors = _spans(spark, root).where(F.col("status") == "error").select("seq", F.lit(1).alias("error"))
+    return (edge_traversals(spark, root, as_of).join(errors, "seq", "left")
+            .groupBy("edge", F.date_trunc("hour", "minute").alias("hour"))
+            .agg(F.count("*").alias("traversals"), F.count("error").alias("failed"))
+            .withColumn("error_rate", F.col("failed") / F.col("traversals")))
+
+
+def handler_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Requests, failures and duration percentiles per API handler and day."""
+    handler = _map(spark, root).route_handler(F.col("method"), F.col("node"))
+    spread = F.percentile_approx("dur_ms", [0.5, 0.95, 0.99], 10_000)
+    return (_spans(spark, root).where(F.col("kind") == "http").groupBy(handler.alias("handler"), "day")
+            .agg(F.count("*").alias("requests"), F.count_if(F.col("status") == "error").alias("failed"),
+                 spread.alias("p"))
+            .select("handler", "day", "requests", "failed", F.col("p")[0].alias("p50_ms"),
+                    F.col("p")[1].alias("p95_ms"), F.col("p")[2].alias("p99_ms")))

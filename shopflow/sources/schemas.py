@@ -81,6 +81,12 @@ TABLE_DDL.update({
     "service_map": SERVICE_MAP_DDL,
     "run_log": RUN_LOG_DDL,
     "app_requests": APP_REQUESTS_DDL,
+    "request_log": ("request_id bigint, finished_at timestamp, method string, path string, referer string, "
+                    "trace_header string, status_code int, dur_ms double"),
+    "statement_log": ("statement_id bigint, request_id bigint, finished_at timestamp, statement string, "
+                      "dur_ms double, failed boolean"),
+    "browser_events": "event_id bigint, client_id string, occurred_at timestamp, event_type string, path string",
+    "screen_paths": "path_id bigint, nodes array<string>, tables array<string>",
 })
 
 # The tables of this project, in the order reports list them.
