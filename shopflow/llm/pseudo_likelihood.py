@@ -1,169 +1,243 @@
 """Scoring texts by masked pseudo-likelihood with a bidirectional window network.
 
-A small network predicts every character from the two on either side of it. The
-windows of the whole corpus are counted once with Spark; these counts are all
-that training needs, and several trainers learn from shares of them, averaging
-their weights after each round. As characters fall into 32 symbols, each worker
-can work out the network's answers for all windows and then look them up.
+A small network predicts every token from the four on either side of it. Tokens
+are byte-level BPE ids, so every script keeps its own letters and signs. A token
+is told in three digits, each with a probability given the ones before it; their
+product is a distribution over the whole vocabulary. All windows of the corpus
+are learned from once: each document goes to one trainer in one round, the number
+of trainers follows the number of tokens, and weights are averaged after a round.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.frames import add_columns, stored
+from shopflow.llm import bpe
+from shopflow.llm.frames import add_columns
 
-SYMBOLS = 32
-SIDES = 4  # two characters before, two after
-EMBEDDED, HIDDEN = 12, 48
-TRAINERS, ROUNDS, STEPS, BATCH = 8, 4, 250, 1024
+REACH = 4  # tokens seen on either side
+EMBEDDED, HIDDEN, DIGITS = 8, 32, 3
+BATCH, RATE = 2048, 0.1
+ROUNDS, LEAST_TRAINERS, TRAINER_TOKENS = 4, 8, 1_000_000
+#: Pieces that weights are averaged in, so that no task holds those of all trainers.
+PIECES = 64
+_OFFSETS = np.array([i for i in range(-REACH, REACH + 1) if i])
 
 
-def _symbol_table() -> np.ndarray:
-    """Symbol by code unit: 0 no text, 1-26 letters, then space, digit, new line, other letter, other sign."""
-    table = np.full(0x300, 31, dtype=np.int32)
-    table[0xC0:] = 30
-    table[ord("a"):ord("z") + 1] = table[ord("A"):ord("Z") + 1] = np.arange(1, 27)
-    table[[ord(" "), ord("\t")]] = 27
-    table[ord("0"):ord("9") + 1] = 28
-    table[ord("\n")] = 29
-    return table
-
-
-_TABLE = _symbol_table()
-
-
-def windows(text: str) -> np.ndarray:
-    """One number per character: its four neighbours, then itself, five bits each."""
-    units = np.frombuffer(text.encode("utf-16-le", "replace"), dtype=np.uint16)
-    s = np.zeros(len(units) + 4, dtype=np.int32)
-    s[2:-2] = _TABLE[np.minimum(units, 0x2FF)]
-    return s[:-4] << 20 | s[1:-3] << 15 | s[3:-1] << 10 | s[4:] << 5 | s[2:-2]
-
-
-def count_windows(df: DataFrame, text: str) -> DataFrame:
-    """How often each window comes in all texts: at most 2 ** 25 rows, whatever the corpus."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [windows(t.as_py()) for t in batch.column(0) if t.as_py()]
-            if found:
-                codes = np.sort(np.concatenate(found))
-                first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(codes[first]), pa.array(np.diff(first, append=len(codes)))], names=["code", "n"])
-
-    return df.select(text).mapInArrow(run, "code int, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
+def _sum_by(index: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different numbers in ``index`` and the sum of the rows of ``values`` for each."""
+    order = np.argsort(index)
+    index = index.take(order)
+    first = np.flatnonzero(np.append(True, index[1:] != index[:-1]))
+    return index[first], np.add.reduceat(values.take(order, axis=0), first, axis=0)
 
 
 class Network:
-    """Embeddings of the neighbours, one hidden layer, and a probability for each symbol."""
+    """Embeddings of the neighbours, one hidden layer, and a probability for each digit of a token."""
 
     def __init__(self, weights: list[np.ndarray]):
         self.weights = weights
+        self.base = weights[4].shape[2]
+        self.no_token = self.base ** DIGITS
 
     @classmethod
-    def new(cls, seed: int = 3) -> Network:
-        rng = np.random.default_rng(seed)
-        shapes = ((SIDES, SYMBOLS, EMBEDDED), (SIDES * EMBEDDED, HIDDEN), (HIDDEN,), (HIDDEN, SYMBOLS), (SYMBOLS,))
-        return cls([rng.normal(0, 0.5 / max(1, len(s) - 1) ** 2, s).astype(np.float32) for s in shapes])
-
-    @staticmethod
-    def neighbours(context: np.ndarray) -> np.ndarray:
-        return np.stack([context >> shift & 31 for shift in (15, 10, 5, 0)], axis=1)
-
-    def forward(self, context: np.ndarray) -> tuple[np.ndarray, ...]:
-        embed, w1, b1, w2, b2 = self.weights
-        sides = self.neighbours(context)
-        x = embed[np.arange(SIDES), sides].reshape(len(context), -1)
-        hidden = np.tanh(x @ w1 + b1)
-        logits = hidden @ w2 + b2
-        logits -= logits.max(axis=1, keepdims=True)
-        return sides, x, hidden, logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
-
-    def train(self, codes: np.ndarray, counts: np.ndarray, seed: int, rate: float) -> None:
-        """Adam steps on windows drawn as often as they occur."""
+    def new(cls, counts: np.ndarray, seed: int = 3) -> Network:
+        """A network that knows how often each token occurs, and nothing of its neighbours yet."""
+        base = int(np.ceil(round(len(counts) ** (1 / DIGITS), 6)))
         rng = np.random.default_rng(seed)
-        edges = np.cumsum(counts)
-        first, second = ([np.zeros_like(w) for w in self.weights] for _ in range(2))
-        for step in range(1, STEPS + 1):
-            code = codes[np.searchsorted(edges, rng.integers(0, edges[-1], BATCH), side="right")]
-            sides, x, hidden, logs = self.forward(code >> 5)
-            delta = np.exp(logs)
-            delta[np.arange(BATCH), code & 31] -= 1
-            delta /= BATCH
-            inner = (delta @ self.weights[3].T) * (1 - hidden ** 2)
-            embed = np.zeros_like(self.weights[0])
-            np.add.at(embed, (np.arange(SIDES), sides), (inner @ self.weights[1].T).reshape(BATCH, SIDES, -1))
-            slopes = (embed, x.T @ inner, inner.sum(axis=0), hidden.T @ delta, delta.sum(axis=0))
-            for w, m, v, g in zip(self.weights, first, second, slopes, strict=True):
-                m += 0.1 * (g - m)
-                v += 0.01 * (g * g - v)
-                w -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
-
-    def dumps(self) -> bytes:
-        return b"".join(w.tobytes() for w in self.weights)
-
-    @classmethod
-    def loads(cls, data: bytes) -> Network:
-        flat, weights = np.frombuffer(data, dtype=np.float32).copy(), []
-        for like in cls.new().weights:
-            weights.append(flat[:like.size].reshape(like.shape))
-            flat = flat[like.size:]
-        return cls(weights)
-
+        often = np.zeros(base ** DIGITS)
+        often[:len(counts)] = counts + 0.1
+        often = often.reshape(base, base, base)
+        usual = np.concatenate([often.sum(axis=(1, 2))[None], often.sum(axis=2), often.reshape(-1, base)])
+        usual = np.log(np.maximum(usual, 1e-6) / np.maximum(usual.sum(axis=1, keepdims=True), 1e-6))
+        shapes = ((base ** DIGITS + 1, EMBEDDED), (2 * REACH * EMBEDDED, HIDDEN), (HIDDEN,), (len(usual), HIDDEN))
+        weights = [rng.normal(0, s, shape) for s, shape in zip((0.3, 0.2, 0.1, 0.3), shapes, strict=True)]
+        return cls([w.astype(np.float32) for w in (*weights, np.zeros((DIGITS, HIDDEN, base)), usual)])
+
+    def layout(self, packed: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Tokens of all texts with gaps between them, the places of the tokens, and each text's number of them."""
+        ids = [np.frombuffer(p or b"", dtype="<u4") for p in packed]
+        sizes = np.array([len(i) for i in ids], dtype=np.int64)
+        places = np.arange(sizes.sum()) + REACH * (1 + np.repeat(np.arange(len(ids)), sizes))
+        tokens = np.full(sizes.sum() + REACH * (len(ids) + 1), self.no_token, dtype=np.int32)
+        if ids:
+            tokens[places] = np.concatenate(ids)
+        return tokens, places, sizes
+
+    def _digits(self, token: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Level, digit, and the row that stands for the digits before it."""
+        first, second = token // self.base ** 2, token // self.base
+        yield 0, first, np.zeros_like(token)
+        yield 1, second % self.base, 1 + first
+        yield 2, token % self.base, 1 + self.base + second
+
+    def log_likelihood(self, near: np.ndarray, token: np.ndarray,
+                       learn: Callable[[int, np.ndarray, np.ndarray, np.ndarray], None] | None = None) -> np.ndarray:
+        """Log-probability of each token between its neighbours; ``learn`` gets what the slopes are made of."""
+        embed, inner, bias, prefix, out, usual = self.weights
+        rows, logs = np.arange(len(token)), np.zeros(len(token), dtype=np.float32)
+        seen = embed.take(near, axis=0).reshape(len(token), -1) @ inner + bias
+        ones = np.ones(self.base, dtype=np.float32)
+        for level, digit, node in self._digits(token):
+            hidden = prefix.take(node, axis=0)
+            hidden += seen
+            np.maximum(hidden, 0, out=hidden)
+            chance = hidden @ out[level]
+            chance += usual.take(node, axis=0)
+            np.clip(chance, -60, 60, out=chance)  # so that no sum of exponentials leaves the range of floats
+            logs += chance[rows, digit]
+            np.exp(chance, out=chance)
+            total = chance @ ones
+            logs -= np.log(total)
+            if learn:
+                chance *= (1 / total)[:, None]
+                chance[rows, digit] -= 1
+                learn(level, node, hidden, chance)
+        return logs
+
+    def scores(self, packed: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Number of tokens and sum of their log-probabilities for each text."""
+        tokens, places, sizes = self.layout(packed)
+        logs = np.zeros(len(places) + 1)
+        for at in range(0, len(places), 4 * BATCH):
+            here = places[at:at + 4 * BATCH]
+            logs[at + 1:at + 1 + len(here)] = self.log_likelihood(tokens[here[:, None] + _OFFSETS], tokens[here])
+        ends = np.cumsum(sizes)
+        total = np.cumsum(logs)
+        return sizes, total[ends] - total[ends - sizes]
+
+    def train(self, packed: list[bytes | None], seed: int, rate: float) -> int:
+        """Learn from every window of the texts once, in random order; returns their number."""
+        tokens, places, _ = self.layout(packed)
+        np.random.default_rng(seed).shuffle(places)
+        embed, inner, bias, prefix, out, _ = self.weights
+        past = [np.full_like(w, 1e-2) for w in self.weights[:5]]
+
+        def step(which: int, slope: np.ndarray, rows: np.ndarray | slice = slice(None)) -> None:
+            seen = past[which][rows] + slope * slope
+            past[which][rows] = seen
+            self.weights[which][rows] -= rate * slope / np.sqrt(seen)
+
+        for at in range(0, len(places), BATCH):
+            here = places[at:at + BATCH]
+            near = tokens.take(here[:, None] + _OFFSETS)
+            back = np.zeros((len(here), HIDDEN), dtype=np.float32)
+            outer, nodes = np.zeros_like(out), []
+
+            def learn(level: int, node: np.ndarray, hidden: np.ndarray, delta: np.ndarray,
+                      back: np.ndarray = back, outer: np.ndarray = outer, nodes: list = nodes) -> None:
+                outer[level] = hidden.T @ delta
+                slope = delta @ out[level].T
+                slope *= hidden > 0
+                back += slope
+                nodes.append((node, slope))
+
+            self.log_likelihood(near, tokens[here], learn)
+            x = embed.take(near, axis=0).reshape(len(here), -1)
+            to_embed = (back @ inner.T).reshape(-1, EMBEDDED)
+            step(1, x.T @ back)
+            step(2, back.sum(axis=0))
+            step(4, outer)
+            for node, slope in nodes:
+                rows, slope = _sum_by(node, slope)
+                step(3, slope, rows)
+            rows, slope = _sum_by(near.ravel(), to_embed)
+            step(0, slope, rows)
+        return len(places)
+
+    def flat(self) -> np.ndarray:
+        return np.concatenate([w.ravel() for w in self.weights])
+
+    def with_flat(self, flat: np.ndarray) -> Network:
+        """A network of the same shape with other weights."""
+        cuts = np.cumsum([w.size for w in self.weights])[:-1]
+        return Network([part.reshape(w.shape).copy() for part, w in
+                        zip(np.split(flat, cuts), self.weights, strict=True)])
+
+
+def tokenize(df: DataFrame, vocabulary: bpe.Vocabulary, text: str = "text") -> DataFrame:
+    """``df`` with n_symbols (characters) and packed token_ids in place of the text."""
+    counted = df.withColumn("n_symbols", F.length(F.coalesce(F.col(text), F.lit(""))).cast("long"))
+    return bpe.encode(counted, vocabulary, text, drop=(text,))
+
+
+def count_tokens(tokens: DataFrame, size: int) -> np.ndarray:
+    """How often each of the ``size`` tokens occurs in all texts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(size, dtype=np.int64)
+        for batch in batches:
+            for ids in batch.column(0):
+                np.add.at(counts, np.frombuffer(ids.as_py() or b"", dtype="<u4"), 1)
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], names=["token", "n"])
 
-@lru_cache(maxsize=1)
-def _answers(data: bytes) -> np.ndarray:
-    """Log-probability of every window."""
-    network = Network.loads(data)
-    return np.concatenate([network.forward(np.arange(at, at + 2**15))[3].ravel()
-                           for at in range(0, 2**20, 2**15)])
+    counts = np.zeros(size, dtype=np.int64)
+    found = tokens.select("token_ids").mapInArrow(run, "token bigint, n bigint")
+    for token, n in found.groupBy("token").agg(F.sum("n")).collect():  # at most one row for each id
+        counts[token] = n
+    return counts
 
 
-def _lesson(data: bytes, turn: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """One round of a trainer: from common weights to its own, with the windows they stand for."""
+def _lesson(shared: Broadcast[Network], turn: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """One round of a trainer: from common weights to its own, in pieces, with the windows they stand for."""
     def learn(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("code")
-        network = Network.loads(data)
-        network.train(rows["code"].to_numpy(), rows["n"].to_numpy(), turn, 0.01 / (1 + turn))
-        return pd.DataFrame({"weights": [network.dumps()], "n": [float(rows["n"].sum())]})
+        own = shared.value.with_flat(shared.value.flat())
+        n = own.train(sorted(filter(None, rows["token_ids"])), turn, RATE / (1 + turn))
+        pieces = [p.tobytes() for p in np.array_split(own.flat(), PIECES)]
+        return pd.DataFrame({"trainer": int(rows["share"].iloc[0]), "piece": range(PIECES), "weights": pieces,
+                             "n": float(n)})
     return learn
 
 
-def fit(df: DataFrame, text: str = "text") -> bytes:
-    """Weights of a network trained on the windows of all texts."""
-    counts = stored(count_windows(df, text).withColumn("trainer", F.pmod(F.xxhash64("code"), F.lit(TRAINERS))))
-    data = Network.new().dumps()
-    for turn in range(ROUNDS):
-        learned = counts.groupBy("trainer").applyInPandas(
-            _lesson(data, turn), "weights binary, n double").collect()
-        if learned:  # one row for each of the few trainers
-            flat = [np.frombuffer(r["weights"], dtype=np.float32) * np.float32(r["n"]) for r in
-                    sorted(learned, key=lambda r: (r["n"], r["weights"]))]
-            data = (np.sum(flat, axis=0) / np.float32(sum(r["n"] for r in learned))).astype(np.float32).tobytes()
-    return data
+def _mean(rows: pd.DataFrame) -> pd.DataFrame:
+    """One piece of the weights, averaged over the trainers by the windows they stand for."""
+    rows = rows.sort_values("trainer")
+    total = sum(np.frombuffer(w, dtype=np.float32) * n for w, n in zip(rows["weights"], rows["n"], strict=True))
+    mean = (total / rows["n"].sum()).astype(np.float32)
+    return pd.DataFrame({"piece": rows["piece"].iloc[:1], "weights": [mean.tobytes()]})
 
 
-def score(df: DataFrame, network: bytes, text: str = "text") -> DataFrame:
-    """Append n_symbols, log_likelihood (the sum over all characters) and its mean.
+def fit(tokens: DataFrame, size: int) -> Network:
+    """A network trained on all windows of texts in ``tokenize``'s form, with a vocabulary of ``size`` tokens.
 
-    Null and empty texts have a sum of 0 and a null mean. Other columns stay;
-    columns named like the new ones are replaced.
+    ``tokens`` is read once to count and once a round, so it should be stored.
+    """
+    counts = count_tokens(tokens, size)
+    network = Network.new(counts)
+    trainers = max(LEAST_TRAINERS, int(counts.sum()) // (ROUNDS * TRAINER_TOKENS))
+    share = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(ROUNDS * trainers))
+    dealt = tokens.select("token_ids", share.alias("share"))
+    for turn in range(ROUNDS):
+        shared = tokens.sparkSession.sparkContext.broadcast(network)
+        learned = dealt.where(F.col("share") % ROUNDS == turn).groupBy("share").applyInPandas(
+            _lesson(shared, turn), "trainer bigint, piece int, weights binary, n double").where("n > 0")
+        pieces = learned.groupBy("piece").applyInPandas(_mean, "piece int, weights binary").collect()
+        if pieces:  # together as large as one network
+            network = network.with_flat(np.concatenate([np.frombuffer(p.weights, dtype=np.float32)
+                                                        for p in sorted(pieces, key=lambda p: p.piece)]))
+        shared.unpersist()
+    return network
+
+
+def score(tokens: DataFrame, network: Network) -> DataFrame:
+    """Append log_likelihood (the sum over all tokens) and its mean for each character.
+
+    Null and empty texts have a sum of 0 and a null mean. Other columns stay, but
+    the token ids are left out and columns named like the new ones are replaced.
     """
+    shared = tokens.sparkSession.sparkContext.broadcast(network)
+
     def run(batch: pa.RecordBatch) -> list[pa.Array]:
-        answers, sizes, sums = _answers(network), [], []
-        for value in batch.column(0):
-            codes = windows(value.as_py() or "")
-            sizes.append(len(codes))
-            sums.append(float(answers[codes].sum(dtype=np.float64)))
-        means = [s / n if n else None for s, n in zip(sums, sizes, strict=True)]
-        return [pa.array(sizes, pa.int64()), pa.array(sums, pa.float64()), pa.array(means, pa.float64())]
-
-    return add_columns(df, [text], "n_symbols bigint, log_likelihood double, mean_log_likelihood double", run)
+        _, sums = shared.value.scores(batch.column(0).to_pylist())
+        means = [s / n if n else None for s, n in zip(sums.tolist(), batch.column(1).to_pylist(), strict=True)]
+        return [pa.array(sums, pa.float64()), pa.array(means, pa.float64())]
+
+    return add_columns(tokens, ["token_ids", "n_symbols"], "log_likelihood double, mean_log_likelihood double", run,
+                       drop=("token_ids",))

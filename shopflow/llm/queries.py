@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shopflow.llm import bpe, chat, decontaminate, jaccard, near_vectors, pseudo_likelihood, secret_scan, shards
 from shopflow.llm import toxicity, url_rules
-from shopflow.llm.frames import add_columns, table
+from shopflow.llm.frames import add_columns, stored, table
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -119,5 +119,6 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 
 def language_scores(spark: SparkSession, root: str) -> DataFrame:
     """Pseudo-likelihood of every document under a network trained on all of them."""
-    documents = table(spark, root, "documents").select("doc_id", "text")
-    return pseudo_likelihood.score(documents, pseudo_likelihood.fit(documents)).drop("text")
+    words = vocabulary()
+    tokens = stored(pseudo_likelihood.tokenize(table(spark, root, "documents").select("doc_id", "text"), words))
+    return pseudo_likelihood.score(tokens, pseudo_likelihood.fit(tokens, words.size))
