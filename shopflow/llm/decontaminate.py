@@ -3,8 +3,9 @@
 Numbers, names and units become typed placeholders. Windows of template words
 are hashed and joined between texts and benchmark items. Where they meet, the
 words behind the placeholders are compared: a re-parameterised copy puts the
-same new value wherever the item repeats an old one. Everything is built from
-DataFrame functions.
+same new value wherever the item repeats an old one. Windows of the words themselves
+are joined as well: they find copies in any case, and items that are short or
+mostly numbers. Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
@@ -23,13 +24,14 @@ MARK = "§"
 
 #: Signs and white space between words, written as ranges because these are read fastest.
 _BETWEEN = r"[\x00-/:-@\[-`{-\u00A6\u00A8\u00A9\u00AB-\u00B4\u00B6-\u00B9\u00BB-\u00BF\u00D7\u00F7\u2000-\u206F\u3000-\u303F]+"
-_NAME = r"([A-Z\u00C0-\u00DE](?<=[\p{Ll},;] .)\p{Ll}+)"
+_NAME = r"([A-Z\u00C0-\u00DE](?<!\p{L}.)\p{Ll}+)"
 
 
 def template_words(text: Column, values: bool = False) -> Column:
     """The words without punctuation; names, numbers and units as placeholders.
 
-    A name is a capitalised word within a sentence. With ``values`` each
+    Every capitalised word counts as a name, so that a name is one at the start of
+    a sentence too. With ``values`` each
     placeholder is followed by the word it stands for, in the same position.
     """
     value = "$1" if values else ""
@@ -39,44 +41,71 @@ def template_words(text: Column, values: bool = False) -> Column:
     return F.split(F.when(text.rlike(r"\p{Nd}"), numbers).otherwise(text), _BETWEEN)
 
 
-def _run_hash(words: Column, start: Column, width: int) -> Column:
-    """The hash of ``width`` words from ``start`` (1 is the first) on, whatever their case."""
-    return F.xxhash64(F.lower(F.array_join(F.slice(words, start, width), " ")))
+def _value(word: Column) -> Column:
+    """A word in lower case, without the mark of a placeholder."""
+    return F.lower(F.when(word.startswith(MARK), F.substring(word, 3, 2**30)).otherwise(word))
 
 
-def _benchmark_runs(items: DataFrame, width: int) -> DataFrame:
+def _kind(word: Column) -> Column:
+    """The placeholder of a marked word, or the word in lower case."""
+    return F.when(word.startswith(MARK), F.substring(word, 1, 2)).otherwise(F.lower(word))
+
+
+def _run_hash(words: Column, start: Column, width: Column, exact: bool) -> Column:
+    """The hash of ``width`` words from ``start`` (1 is the first) on: of their values, or with placeholders."""
+    return F.xxhash64(F.array_join(F.transform(F.slice(words, start, width), _value if exact else _kind), " "))
+
+
+def _benchmark_runs(items: DataFrame) -> DataFrame:
     """Every run of an item: its place ``at``, its hash, and its longest plain word with that word's place.
 
-    Runs that are mostly placeholders say nothing and are left out.
+    Each run comes with its values (``exact``). It also comes with placeholders if it
+    has some, unless it is mostly placeholders and says nothing without their values.
     """
-    starts = F.explode(F.sequence(F.lit(0), F.size("words") - width)).alias("at")
-    runs = items.select("item", "words", starts).withColumn("run", F.slice("words", F.col("at") + 1, width))
-    plain = F.filter(F.transform("run", lambda w, i: F.struct(F.length(w), F.lower(w).alias("word"), i.alias("place"))),
-                     lambda p: ~p["word"].startswith(MARK))
-    return runs.where(F.size(plain) * 2 >= width).withColumn("rare", F.array_max(plain)).select(
-        "item", "at", _run_hash(F.col("words"), F.col("at") + 1, width).alias("hash"),
-        F.xxhash64("rare.word").alias("rare_word"), F.col("rare.place").alias("rare_place"))
+    starts = F.explode(F.sequence(F.lit(0), F.size("words") - F.col("width"))).alias("at")
+    run = F.slice("words", F.col("at") + 1, F.col("width"))
+    runs = items.select("item", "words", "width", starts).withColumn("run", run)
 
+    def longest(words: Column) -> Column:
+        return F.array_max(F.transform(words, lambda w: F.struct(F.length(w["word"]), w["word"], w["place"])))
 
-def _matching_runs(texts: DataFrame, known: DataFrame, width: int) -> DataFrame:
-    """The places (id, place, item, at) where a text has a run of an item.
+    each = F.transform("run", lambda w, i: F.struct(
+        _value(w).alias("word"), i.alias("place"), w.startswith(MARK).alias("open")))
+    runs = runs.withColumn("each", each).withColumn("plain", F.filter("each", lambda w: ~w["open"]))
+    begin = F.col("at") + 1
+    exact = runs.select("item", "width", "at", F.lit(True).alias("exact"), longest(F.col("each")).alias("rare"),
+                        _run_hash(F.col("words"), begin, F.col("width"), True).alias("hash"))
+    typed = runs.where((F.size("plain") < F.size("run")) & (F.size("plain") * 2 >= F.col("width"))) \
+        .select("item", "width", "at", F.lit(False).alias("exact"), longest(F.col("plain")).alias("rare"),
+                _run_hash(F.col("words"), begin, F.col("width"), False).alias("hash"))
+    return exact.union(typed).select("item", "width", "at", "exact", "hash", F.xxhash64("rare.word").alias("rare_word"),
+                                     F.col("rare.place").alias("rare_place"))
+
+
+def _matching_runs(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """The places (id, place, item, width, at, exact) where a text has a run of an item.
 
     Few benchmark runs are looked up by their longest word, and the whole run is
     hashed only where that word stands. Too many to be broadcast are joined with
     every run of every text.
     """
-    texts = texts.select("id", template_words(F.col("text")).alias("words"))
-    small = small_side(known)
+    texts = texts.select("id", template_words(F.col("text"), values=True).alias("words"))
+    small, words = small_side(known), F.col("words")
+    found = ["id", "place", "item", "width", "at", "exact"]
     if small is known:
-        places = F.explode(F.sequence(F.lit(0), F.size("words") - width)).alias("place")
-        runs = texts.where(F.size("words") >= width).select("id", "words", places) \
-            .select("id", "place", _run_hash(F.col("words"), F.col("place") + 1, width).alias("hash"))
-        return runs.join(known, "hash").select("id", "place", "item", "at")
+        kinds = known.select("width", "exact").distinct().collect()  # two for each width up to the window's
+        places = texts.select("id", "words", F.explode(F.sequence(F.lit(0), F.size("words") - 1)).alias("place"))
+        hashes = [F.when(F.col("place") + k.width <= F.size("words"),
+                         _run_hash(words, F.col("place") + 1, F.lit(k.width), k.exact)) for k in kinds]
+        runs = places.select("id", "place", F.explode(F.array(*hashes) if hashes else F.array().cast("array<bigint>"))
+                             .alias("hash"))
+        return runs.join(known, "hash").select(found)
     begin = F.col("spot") - F.col("rare_place")
+    run_hash = F.when(F.col("exact"), _run_hash(words, begin + 1, F.col("width"), True)) \
+        .otherwise(_run_hash(words, begin + 1, F.col("width"), False))
     return texts.select("id", "words", F.posexplode("words").alias("spot", "word")).join(
-        small, (F.xxhash64(F.lower("word")) == F.col("rare_word"))
-        & F.when(begin >= 0, _run_hash(F.col("words"), begin + 1, width) == F.col("hash"))) \
-        .select("id", begin.alias("place"), "item", "at")
+        small, (F.xxhash64(_value(F.col("word"))) == F.col("rare_word"))
+        & F.when(begin >= 0, run_hash == F.col("hash"))).withColumn("place", begin).select(found)
 
 
 def _consistent(pairs: Column) -> Column:
@@ -89,34 +118,38 @@ def find_leaks(df: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: s
                item: str = "item_id", width: int = 6, least: float = 0.6) -> DataFrame:
     """``key``, items and coverage of every text that holds a benchmark item, as it is or re-parameterised.
 
-    An item counts when windows of ``width`` template words that agree in their
-    slots cover at least the share ``least`` of its words. Windows that are mostly
-    placeholders are ignored, and so are items shorter than a window and null or
-    empty texts. Rows that share a key count as one text.
+    An item counts when windows of ``width`` words cover at least the share ``least``
+    of its words: windows of equal words, and those of template words in copies that
+    agree in their slots. An item shorter than a window counts where all its words
+    stand in a row; one of a single word says nothing and is left out. Null and empty
+    texts hold no item. Rows that share a key count as one text.
     """
     items = benchmark.select(F.col(item).alias("item"),
-                             F.array_remove(template_words(F.col(text)), "").alias("words"),
-                             F.array_remove(template_words(F.col(text), values=True), "").alias("old"))
-    items = stored(items.where(F.size("words") >= width))
-    known = stored(_benchmark_runs(items, width))
+                             F.array_remove(template_words(F.col(text), values=True), "").alias("words"))
+    items = stored(items.where(F.size("words") > 1).withColumn("width", F.least(F.lit(width), F.size("words"))))
+    known = stored(_benchmark_runs(items))
     texts = df.select(F.col(key).alias("id"), F.col(text).alias("text"))
+
+    def covered(exact: bool) -> Column:
+        at = F.collect_set(F.when(F.col("exact") == exact, F.col("at")))
+        return F.array_distinct(F.flatten(F.transform(at, lambda i: F.sequence(i, i + F.col("width") - 1))))
+
     # Matches of an item at the same distance belong to one copy of it.
-    runs = _matching_runs(texts, known, width) \
-        .groupBy("id", "item", (F.col("place") - F.col("at")).alias("shift")).agg(F.collect_set("at").alias("at"))
-    runs = stored(runs)
-
-    words = F.size("words")
-    covered = F.array_distinct(F.flatten(F.transform("at", lambda i: F.sequence(i, i + width - 1))))
-    runs = runs.select("id", "item", "shift", covered.alias("covered"))
-    likely = runs.groupBy("id", "item").agg(F.array_distinct(F.flatten(F.collect_list("covered"))).alias("all")) \
-        .join(items.select("item", "words"), "item").where(F.size("all") >= least * words).select("id", "item")
+    shift = (F.col("place") - F.col("at")).alias("shift")
+    runs = stored(_matching_runs(texts, known).groupBy("id", "item", "width", shift)
+                  .agg(covered(True).alias("equal"), covered(False).alias("typed")))
+    size = F.size("words")
+    likely = runs.groupBy("id", "item").agg(
+        F.array_distinct(F.flatten(F.collect_list(F.array_union("equal", "typed")))).alias("all")) \
+        .join(items.select("item", "words"), "item").where(F.size("all") >= least * size).select("id", "item")
     likely = stored(likely)
     new = texts.join(small_side(likely.select("id").distinct()), "id") \
         .select("id", template_words(F.col("text"), values=True).alias("new"))
-    pairs = F.transform("covered", lambda i: F.struct(
-        F.get("old", i).alias("was"), F.get("new", i + F.col("shift")).alias("now")))
-    agreed = runs.join(likely, ["id", "item"]).join(items, "item").join(new, "id").where(_consistent(pairs))
-    share = F.size(F.array_distinct(F.flatten(F.collect_list("covered")))) / F.first(words)
+    pairs = F.transform("typed", lambda i: F.struct(
+        F.get("words", i).alias("was"), F.get("new", i + F.col("shift")).alias("now")))
+    agreed = runs.join(likely, ["id", "item"]).join(items.drop("width"), "item").join(new, "id").withColumn(
+        "covered", F.when(_consistent(pairs), F.array_union("equal", "typed")).otherwise(F.col("equal")))
+    share = F.size(F.array_distinct(F.flatten(F.collect_list("covered")))) / F.first(size)
     return agreed.groupBy("id", "item").agg(share.alias("share")).where(F.col("share") >= least) \
         .groupBy(F.col("id").alias(key)) \
         .agg(F.sort_array(F.collect_set("item")).alias("items"), F.max("share").alias("coverage"))

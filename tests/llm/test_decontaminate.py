@@ -33,3 +33,18 @@ def test_empty_tables(spark, benchmark):
     df = spark.createDataFrame([(1, QUESTION)], "doc_id bigint, text string")
     assert decontaminate.find_leaks(df.limit(0), benchmark).count() == 0
     assert decontaminate.find_leaks(df, benchmark.limit(0)).count() == 0
+
+
+# Made-up questions with names at sentence starts, and items that are short or mostly numbers.
+TOM = "Tom has 5 apples. Tom eats 2 apples. Tom buys 4 more apples. How many apples does Tom have now?"
+SHORT = "What is 12 times 7?"
+NUMBERS = "Add 3 7 12 19 25 31 48 57 and 66"
+
+
+def test_copies_in_any_case_and_short_items_are_found(spark, benchmark):
+    items = spark.createDataFrame([(1, QUESTION), (5, TOM), (6, SHORT), (7, NUMBERS)], "item_id bigint, text string")
+    texts = [QUESTION.lower(), QUESTION.upper(), TOM.replace("Tom", "Anna").replace("5", "9"), "so " + SHORT.lower(),
+             "What is 13 times 7?", f"Now: {NUMBERS}.", NUMBERS.replace("1", "2")]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r["items"] for r in decontaminate.find_leaks(df, items).collect()}
+    assert found == {0: [1], 1: [1], 2: [5], 3: [6], 5: [7]}
