@@ -13,31 +13,45 @@ from shopflow.llm import bpe, decontaminate, jaccard, queries, secret_scan, toxi
 from shopflow.llm.frames import small_side, stored, table
 
 
+ROW = "_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs``, stored with a number for each row, as ids can be missing or come twice."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
+def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Numbered documents except the ones in ``rows``, without their numbers."""
+    return docs.join(small_side(stored(rows)), ROW, "left_anti").drop(ROW)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the labelled examples don't make out as toxic."""
+    docs = numbered(docs)
     labels = table(spark, root, "labels").select("doc_id", F.col("toxic").alias("label"))
-    scores = toxicity.score_texts(docs, labels)
-    toxic = stored(scores.where(F.col("score") >= queries.TOXIC_FROM).select("doc_id"))
-    return docs.join(small_side(toxic), "doc_id", "left_anti")
+    scores = toxicity.score_texts(docs, docs.select("doc_id", ROW).join(labels, "doc_id"), key=ROW)
+    return without(docs, scores.where(F.col("score") >= queries.TOXIC_FROM).select(ROW))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document of lowest id from each group of near copies."""
-    groups = jaccard.components(docs)
-    further = stored(groups.where("component_id <> doc_id").select("doc_id"))
-    return docs.join(small_side(further), "doc_id", "left_anti")
+    """One document from each group of near copies: of those with an id, the lowest."""
+    docs = numbered(docs)
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)
+    groups = jaccard.components(docs.select(rank.alias("rank"), "text"), key="rank")
+    return without(docs, groups.where(F.col("component_id")[ROW] != F.col("rank")[ROW]).select(f"rank.{ROW}"))
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = stored(decontaminate.find_leaks(docs, table(spark, root, "benchmark")).select("doc_id"))
-    return docs.join(small_side(leaks), "doc_id", "left_anti")
+    docs = numbered(docs)
+    return without(docs, decontaminate.find_leaks(docs, table(spark, root, "benchmark"), key=ROW).select(ROW))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, with a mark in place of each secret."""
-    secrets = secret_scan.find_secrets(docs, secret_scan.train(spark))
-    clean = secret_scan.redact(docs, secrets)
+    rows = numbered(docs)
+    clean = secret_scan.redact(rows, secret_scan.find_secrets(rows, secret_scan.train(spark), key=ROW), key=ROW)
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
