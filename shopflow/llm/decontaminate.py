@@ -51,9 +51,9 @@ def _kind(word: Column) -> Column:
     return F.when(word.startswith(MARK), F.substring(word, 1, 2)).otherwise(F.lower(word))
 
 
-def _run_hash(words: Column, start: Column, width: Column, exact: bool) -> Column:
-    """The hash of ``width`` words from ``start`` (1 is the first) on: of their values, or with placeholders."""
-    return F.xxhash64(F.array_join(F.transform(F.slice(words, start, width), _value if exact else _kind), " "))
+def _run_hash(words: Column, start: Column, width: Column) -> Column:
+    """The hash of ``width`` words from ``start`` (1 is the first) on."""
+    return F.xxhash64(F.array_join(F.slice(words, start, width), " "))
 
 
 def _benchmark_runs(items: DataFrame) -> DataFrame:
@@ -74,10 +74,10 @@ def _benchmark_runs(items: DataFrame) -> DataFrame:
     runs = runs.withColumn("each", each).withColumn("plain", F.filter("each", lambda w: ~w["open"]))
     begin = F.col("at") + 1
     exact = runs.select("item", "width", "at", F.lit(True).alias("exact"), longest(F.col("each")).alias("rare"),
-                        _run_hash(F.col("words"), begin, F.col("width"), True).alias("hash"))
+                        _run_hash(F.transform("words", _value), begin, F.col("width")).alias("hash"))
     typed = runs.where((F.size("plain") < F.size("run")) & (F.size("plain") * 2 >= F.col("width"))) \
         .select("item", "width", "at", F.lit(False).alias("exact"), longest(F.col("plain")).alias("rare"),
-                _run_hash(F.col("words"), begin, F.col("width"), False).alias("hash"))
+                _run_hash(F.transform("words", _kind), begin, F.col("width")).alias("hash"))
     return exact.union(typed).select("item", "width", "at", "exact", "hash", F.xxhash64("rare.word").alias("rare_word"),
                                      F.col("rare.place").alias("rare_place"))
 
@@ -89,22 +89,24 @@ def _matching_runs(texts: DataFrame, known: DataFrame) -> DataFrame:
     hashed only where that word stands. Too many to be broadcast are joined with
     every run of every text.
     """
-    texts = texts.select("id", template_words(F.col("text"), values=True).alias("words"))
-    small, words = small_side(known), F.col("words")
+    # Made before the words are spread out: a transform within the join would keep all rows of a text in memory.
+    texts = texts.select("id", template_words(F.col("text"), values=True).alias("words")) \
+        .select("id", F.transform("words", _value).alias("values"), F.transform("words", _kind).alias("kinds"))
+    small, values, typed = small_side(known), F.col("values"), F.col("kinds")
     found = ["id", "place", "item", "width", "at", "exact"]
     if small is known:
         kinds = known.select("width", "exact").distinct().collect()  # two for each width up to the window's
-        places = texts.select("id", "words", F.explode(F.sequence(F.lit(0), F.size("words") - 1)).alias("place"))
-        hashes = [F.when(F.col("place") + k.width <= F.size("words"),
-                         _run_hash(words, F.col("place") + 1, F.lit(k.width), k.exact)) for k in kinds]
+        places = texts.select("id", "values", "kinds", F.explode(F.sequence(F.lit(0), F.size("values") - 1)).alias("place"))
+        hashes = [F.when(F.col("place") + k.width <= F.size("values"),
+                         _run_hash(values if k.exact else typed, F.col("place") + 1, F.lit(k.width))) for k in kinds]
         runs = places.select("id", "place", F.explode(F.array(*hashes) if hashes else F.array().cast("array<bigint>"))
                              .alias("hash"))
         return runs.join(known, "hash").select(found)
     begin = F.col("spot") - F.col("rare_place")
-    run_hash = F.when(F.col("exact"), _run_hash(words, begin + 1, F.col("width"), True)) \
-        .otherwise(_run_hash(words, begin + 1, F.col("width"), False))
-    return texts.select("id", "words", F.posexplode("words").alias("spot", "word")).join(
-        small, (F.xxhash64(_value(F.col("word"))) == F.col("rare_word"))
+    run_hash = F.when(F.col("exact"), _run_hash(values, begin + 1, F.col("width"))) \
+        .otherwise(_run_hash(typed, begin + 1, F.col("width")))
+    return texts.select("id", "values", "kinds", F.posexplode("values").alias("spot", "word")).join(
+        small, (F.xxhash64("word") == F.col("rare_word"))
         & F.when(begin >= 0, run_hash == F.col("hash"))).withColumn("place", begin).select(found)
 
 
