@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import bpe, chat, decontaminate, jaccard, near_vectors, pseudo_likelihood, secret_scan, shards
-from shopflow.llm import toxicity, url_rules
+from shopflow.llm import bpe, chat, decontaminate, jaccard, near_vectors, pseudo_likelihood, repair, secret_scan
+from shopflow.llm import shards, toxicity, url_rules
 from shopflow.llm.frames import add_columns, stored, table
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -78,6 +78,22 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
                        run, drop=("formatted", "loss_spans"))
 
 
+def repair_report(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, edits and digest of the repaired turns for each ``conv_id`` in ``conversations``.
+
+    A conversation that has no turns left in ``turns`` has zeros and an empty audit.
+    """
+    said = F.transform("repaired", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    repaired = repair.repair_conversations(turns).select(
+        F.col("conv_id").alias("id"), *counts, "audit", F.sha2(F.array_join(said, "\n"), 256).alias("digest"))
+    return conversations.select("conv_id").distinct() \
+        .join(repaired, F.col("conv_id").eqNullSafe(F.col("id")), "left") \
+        .select("conv_id", *(F.coalesce(c, F.lit(0)).alias(c) for c in counts),
+                F.coalesce("audit", F.lit("")).alias("audit"),
+                F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
 def text_components(spark: SparkSession, root: str) -> DataFrame:
     """Shingle count and near-copy component of every document."""
     return jaccard.components(table(spark, root, "documents").select("doc_id", "text"))
