@@ -28,8 +28,10 @@ from shopflow.llm.frames import add_columns
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of text per block, and different words kept for the next block. They bound
 #: a task's memory, not the result.
-BLOCK_CHARS = 3_000_000
-KEPT_WORDS = 250_000
+BLOCK_CHARS = 1_500_000
+KEPT_WORDS = 150_000
+#: Texts that are handed over at once.
+TEXTS = 1_500
 
 
 class Vocabulary:
@@ -188,7 +190,7 @@ def encode(df: DataFrame, vocabulary: Vocabulary, text: str = "text", to: str =
         texts = (x.as_py() for x in batch.column(0))
         return [pa.array(encode_texts(texts, shared.value), type=pa.binary())]
 
-    return add_columns(df, [text], f"`{to}` binary", run, drop)
+    return add_columns(df, [text], f"`{to}` binary", run, drop, rows=TEXTS)
 
 
 def decode(df: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", to: str = "decoded",

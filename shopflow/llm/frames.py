@@ -56,8 +56,8 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
 
 def add_columns(df: DataFrame, inputs: list[str], outputs: str,
                 fn: Callable[[pa.RecordBatch], list[pa.Array]],
-                drop: tuple[str, ...] = ()) -> DataFrame:
-    """Append columns that ``fn`` computes from the ``inputs`` of each Arrow batch.
+                drop: tuple[str, ...] = (), rows: int = SLICE_ROWS) -> DataFrame:
+    """Append columns that ``fn`` computes from the ``inputs`` of up to ``rows`` rows at a time.
 
     ``outputs`` is a DDL list of the new columns. A column of the same name is
     replaced; columns in ``drop`` are left out; all others pass unchanged.
@@ -72,8 +72,8 @@ def add_columns(df: DataFrame, inputs: list[str], outputs: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, SLICE_ROWS):
-                columns = batch.slice(at, SLICE_ROWS).columns
+            for at in range(0, batch.num_rows, rows):
+                columns = batch.slice(at, rows).columns
                 made = fn(pa.RecordBatch.from_arrays(columns[n_kept:], names=inputs))
                 yield pa.RecordBatch.from_arrays(columns[:n_kept] + made, names=names)
                 del columns, made
