@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions.columns import trim_spaces
-from shopflow.operators.current import current_rows
+from shopflow.operators.current import current_rows, current_ties, select_load
 from shopflow.sources.schemas import PRIMARY_KEYS, STAMP_COLUMNS, source_schema
 
 def _cleaned(bronze: DataFrame, source: str, load_date: str,
@@ -71,6 +71,26 @@ def clean_order_details(bronze: DataFrame, load_date: str,
                       *[c for c in columns if c not in PRIMARY_KEYS["order_details"]])
 
 
+def split_order_details(bronze: DataFrame, load_date: str) -> DataFrame:
+    """Every landed order line of the date, with the ``reasons`` that speak against it; none if it is accepted.
+
+    Of the lines of one order and product, the current one is the original and all
+    others are duplicates. Exact copies are first counted together, so that many of
+    them don't gather in one task, and one of them can be the original.
+    """
+    rows = select_load(bronze, load_date)
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    rank = F.struct("_ingest_ts", "_run_id", *current_ties("order_details"), "_source_system")
+    keys = PRIMARY_KEYS["order_details"]
+    first = counted.groupBy(*keys).agg(F.max(rank).alias("first"))
+    original = F.when(rank == F.col("first"), 1).otherwise(0)
+    lines = counted.join(first, keys).withColumn("original", original).select(
+        *rows.columns, "original", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies")).alias("copy"))
+    reasons = F.array_compact(F.array(F.when((F.col("original") == 0) | (F.col("copy") > 1), "duplicate_key"),
+                                      F.when(F.col("unit_price") < 0, "negative_price")))
+    return lines.select(*rows.columns, reasons.alias("reasons"))
+
+
 def clean_products(bronze: DataFrame, load_date: str, columns: list[str] | None = None) -> DataFrame:
     rules = {
         "product_name": trim_spaces("product_name"),

@@ -41,6 +41,13 @@ def latest_per_key(rows: DataFrame, keys: list[str],
     return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload])
 
 
+def current_ties(source: str) -> list[Column]:
+    """What decides between rows of one key, time and run; the larger value wins."""
+    if source != "order_details":
+        return []
+    return [(-F.col(c)).alias(c) for c in ("unit_price", "quantity", "discount")]
+
+
 def current_rows(bronze: DataFrame, source: str, load_date: str) -> DataFrame:
     """Current rows of one source for ``load_date``, values as stored.
 
@@ -48,8 +55,4 @@ def current_rows(bronze: DataFrame, source: str, load_date: str) -> DataFrame:
     of one (order, product) the lowest price, then quantity, then discount
     wins.
     """
-    rows = select_load(bronze, load_date)
-    ties = None
-    if source == "order_details":
-        ties = [-F.col("unit_price"), -F.col("quantity"), -F.col("discount")]
-    return latest_per_key(rows, PRIMARY_KEYS[source], ties)
+    return latest_per_key(select_load(bronze, load_date), PRIMARY_KEYS[source], current_ties(source))

@@ -80,21 +80,28 @@ def find_by_keyword(tables: DataFrame, word: str) -> DataFrame:
     return tables.filter(F.col("comment").contains(word))
 
 
-def lineage_edges(events: DataFrame, catalog_prefixes: list[str]) -> DataFrame:
-    """Lineage events with either end in the catalog, sorted."""
-    touches = None
-    for p in catalog_prefixes:
-        c = F.col("source_table_full_name").startswith(p) | F.col("target_table_full_name").startswith(p)
-        touches = c if touches is None else touches | c
-    return (events.filter(touches)
-            .select(F.col("source_table_full_name").alias("source"),
-                    F.col("target_table_full_name").alias("target"), "event_time")
-            .orderBy("source", "target", "event_time"))
+def all_edges(recorded: DataFrame) -> DataFrame:
+    """Direct and indirect edges from the recorded reads of each table's write.
+
+    ``recorded`` has source_table, target_table and event_time. An indirect edge
+    leads through other tables; it carries the time at which the target was written.
+    There are as many rounds as the longest way has tables.
+    """
+    direct = recorded.groupBy("source_table", "target_table").agg(F.max("event_time").alias("event_time"))
+    edges, found = direct.withColumn("direct", F.lit(True)), -1
+    while (count := edges.count()) > found:
+        found = count
+        further = direct.select("source_table", F.col("target_table").alias("middle")) \
+            .join(edges.select(F.col("source_table").alias("middle"), "target_table", "event_time"), "middle") \
+            .select("source_table", "target_table", "event_time", F.lit(False).alias("direct"))
+        edges = edges.unionByName(further).groupBy("source_table", "target_table") \
+            .agg(F.max("direct").alias("direct"), F.max("event_time").alias("event_time"))
+    return edges.select("source_table", "target_table", "direct", "event_time")
 
 
 def verify_lineage(expected: DataFrame, edges: DataFrame) -> DataFrame:
     """PASS or MISS for every expected (source, target) edge, with totals."""
-    seen = edges.select("source", "target").distinct().withColumn("_seen", F.lit(True))
+    seen = edges.select(F.col("source_table").alias("source"), F.col("target_table").alias("target")).distinct().withColumn("_seen", F.lit(True))
     marked = (expected.join(seen, ["source", "target"], "left")
               .select("source", "target",
                       F.when(F.col("_seen"), "PASS").otherwise("MISS").alias("status")))

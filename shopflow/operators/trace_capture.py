@@ -3,7 +3,7 @@
 * ``spans_from_logs``: web-server request logs and database statement logs
   become spans of kind http, img or sql, numbered s001, s002, ... within
   each request (statements first, the request's own span last). A statement
-  without a known request is a trace of its own.
+  without a request is a trace of its own.
 * ``attribute_requests``: each browser request joins the trace of its
   client's latest click or submit when that is less than ``within_ms`` old,
   otherwise it starts its own trace. An as-of lookup per client, cut into
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shopflow.operators.traces import statement_tables
 
-SPAN_OUTPUT = ["request_id", "trace_id", "span_id", "parent_span_id", "ts", "layer", "node",
+SPAN_OUTPUT = ["request_id", "statement_id", "trace_id", "span_id", "parent_span_id", "ts", "layer", "node",
                "kind", "detail", "tables", "dur_ms", "status", "page", "method"]
 
 
@@ -42,7 +42,7 @@ def spans_from_logs(requests: DataFrame, statements: DataFrame) -> DataFrame:
     """Spans of kind http (paths under /api), img (under /static/img) and sql.
 
     ``requests``: request_id, trace_id, method, path, referer, status_code,
-    logged_at, duration_ms. ``statements``: request_id, statement_no (unique),
+    logged_at, duration_ms. ``statements``: request_id, statement_id (unique),
     logged_at, statement, duration_ms, failed. A request without a status code
     was never answered and counts as an error.
     """
@@ -50,22 +50,22 @@ def spans_from_logs(requests: DataFrame, statements: DataFrame) -> DataFrame:
     is_img = F.col("path").startswith("/static/img")
     kind = F.when(is_api, "http").otherwise("img")
     web = (requests.where(is_api | is_img)
-           .select("request_id", "trace_id", F.lit(1).alias("_phase"), F.lit(0).alias("_no"),
+           .select("request_id", "trace_id", F.lit(1).alias("_phase"), F.lit(None).cast("bigint").alias("statement_id"),
                    _ts_text("logged_at").alias("ts"), kind.alias("layer"),
                    F.when(is_api, F.col("path")).otherwise(F.lit("img_static")).alias("node"),
-                   kind.alias("kind"), F.concat_ws(" ", "method", "path").alias("detail"),
+                   kind.alias("kind"), F.concat_ws(" ", F.when(is_api, F.col("method")).otherwise("GET"), "path").alias("detail"),
                    F.array().cast("array<string>").alias("tables"),
                    F.round("duration_ms", 2).alias("dur_ms"),
                    F.when(F.col("status_code") < 400, "ok").otherwise("error").alias("status"),
-                   referer_page(F.col("referer")).alias("page"),
+                   F.coalesce(referer_page(F.col("referer")), F.lit("")).alias("page"),
                    F.when(is_api, F.col("method")).alias("method")))
     owners = requests.select("request_id", "trace_id")
-    text = F.regexp_replace(F.trim(F.col("statement")), r"\s+", " ")
+    text = F.trim(F.regexp_replace("statement", r"\s+", " "))
     sql = (statements.join(owners, "request_id", "left")
            .select("request_id",
-                   F.coalesce("trace_id", F.concat(F.lit("sql-"), F.col("statement_no").cast("string")))
-                   .alias("trace_id"), F.lit(0).alias("_phase"),
-                   F.col("statement_no").alias("_no"), _ts_text("logged_at").alias("ts"),
+                   F.coalesce("trace_id", F.concat(F.lit("req-"), F.col("request_id").cast("string")),
+                              F.concat(F.lit("sql-"), F.col("statement_id").cast("string")))
+                   .alias("trace_id"), F.lit(0).alias("_phase"), "statement_id", _ts_text("logged_at").alias("ts"),
                    F.lit("db").alias("layer"), F.lit("db.py").alias("node"),
                    F.lit("sql").alias("kind"), text.alias("detail"),
                    statement_tables(text).alias("tables"),
@@ -75,7 +75,7 @@ def spans_from_logs(requests: DataFrame, statements: DataFrame) -> DataFrame:
                    F.lit(None).cast("string").alias("page"),
                    F.lit(None).cast("string").alias("method")))
     # A request holds a handful of spans; number them in request order.
-    order = Window.partitionBy("request_id", "trace_id").orderBy("_phase", "_no", "ts")
+    order = Window.partitionBy("request_id", "trace_id").orderBy("_phase", "ts", "statement_id")
     return (web.unionByName(sql)
             .withColumn("span_id", F.format_string("s%03d", F.row_number().over(order)))
             .withColumn("parent_span_id", F.lit("root"))

@@ -11,19 +11,39 @@ from pyspark.sql import functions as F
 
 from shopflow import DEFAULT_LOAD_DATE
 from shopflow.operators import metadata as md
-from shopflow.plans.pipeline import LINEAGE, ensure_loaded
+from shopflow.plans.pipeline import ensure_loaded
 from shopflow.sources import catalog_metadata as cm
 from shopflow.sources.store import LAYERS, LayerStore
 
 CATALOG = "shop"
 
 
-def build_catalog(spark: SparkSession, root: str, load_date: str = DEFAULT_LOAD_DATE,
-                  store: LayerStore | None = None) -> LayerStore:
-    """Load the date into a store (unless already loaded from the same
-    source files) and annotate its tables."""
-    store = ensure_loaded(spark, root, load_date, store)
-    annotate(spark, store)
+# The lineage that the design asks for; categories may reach their mart through silver.
+EXPECTED_LINEAGE = [
+    ("bronze.customers", "silver.customers"),
+    ("bronze.orders", "silver.orders"),
+    ("bronze.order_details", "silver.order_details"),
+    ("bronze.products", "silver.products"),
+    ("silver.order_details", "gold.sales_by_product"),
+    ("silver.products", "gold.sales_by_product"),
+    ("silver.orders", "gold.sales_by_product"),
+    ("silver.order_details", "gold.sales_by_customer"),
+    ("silver.customers", "gold.sales_by_customer"),
+    ("silver.orders", "gold.sales_by_customer"),
+    ("silver.order_details", "gold.sales_by_category"),
+    ("silver.products", "gold.sales_by_category"),
+    ("silver.orders", "gold.sales_by_category"),
+    ("silver.order_details", "gold.order_summary"),
+    ("silver.orders", "gold.order_summary"),
+    ("bronze.categories", "gold.sales_by_category"),
+]
+
+
+def _catalog(spark: SparkSession, root: str, load_date: str, db_prefix: str) -> LayerStore:
+    """The layered catalog as it stands; only one without any table is loaded first."""
+    store = LayerStore(spark, db_prefix=db_prefix)
+    if not any(store.tables(layer) for layer in LAYERS):
+        ensure_loaded(spark, root, load_date, store)
     return store
 
 
@@ -63,21 +83,16 @@ def annotate(spark: SparkSession, store: LayerStore) -> tuple[DataFrame, DataFra
 
 def missing_tables(spark: SparkSession, root: str, load_date: str = DEFAULT_LOAD_DATE,
                    db_prefix: str = "") -> DataFrame:
-    """OK or MISSING for each of the 25 expected layered tables, as the catalog stands.
-
-    Only a catalog without any layered table is loaded first.
-    """
-    store = LayerStore(spark, db_prefix=db_prefix)
-    if not any(store.tables(layer) for layer in LAYERS):
-        ensure_loaded(spark, root, load_date, store)
+    """OK or MISSING for each of the 25 expected layered tables, as the catalog stands."""
+    store = _catalog(spark, root, load_date, db_prefix)
     expected = spark.createDataFrame(md.EXPECTED_TABLES, "table_schema string, table_name string")
     return md.missing_tables(expected, md.catalog_tables(spark, _databases(store)))
 
 
 def metadata_snapshot(spark: SparkSession, root: str, load_date: str = DEFAULT_LOAD_DATE,
                       db_prefix: str = "") -> DataFrame:
-    """Table and column comments of every layered table, saved to ops."""
-    store = build_catalog(spark, root, load_date, LayerStore(spark, db_prefix=db_prefix))
+    """Table and column comments of every layered table as users left them, saved to ops."""
+    store = _catalog(spark, root, load_date, db_prefix)
     snap = md.metadata_snapshot(spark, _databases(store))
     store.write_snapshot(snap, "ops", "metadata_snapshot", describes_load=True)
     return snap
@@ -113,15 +128,11 @@ def catalog_tagging_search(spark: SparkSession, root: str,
                                                          F.asc_nulls_first("column_name"))
 
 
-def expected_lineage(spark: SparkSession) -> DataFrame:
-    edges = [(src, target) for target, sources in LINEAGE.items() for src in sources]
-    return spark.createDataFrame(edges, "source string, target string")
-
-
 def lineage_verification(spark: SparkSession, root: str,
                          load_date: str = DEFAULT_LOAD_DATE, db_prefix: str = "") -> DataFrame:
-    """Mark each expected table-to-table edge PASS or MISS from recorded lineage."""
+    """Mark each expected table-to-table edge PASS or MISS by what the last writes really read."""
     store = ensure_loaded(spark, root, load_date, LayerStore(spark, db_prefix=db_prefix))
-    edges = md.lineage_edges(store.read("ops", "table_lineage"),
-                             [f"{layer}." for layer in LAYERS])
-    return md.verify_lineage(expected_lineage(spark), edges)
+    recorded = store.read("ops", "table_lineage")
+    last = recorded.groupBy("target_table").agg(F.max("event_time").alias("event_time"))
+    edges = md.all_edges(recorded.join(last, ["target_table", "event_time"], "left_semi"))
+    return md.verify_lineage(spark.createDataFrame(EXPECTED_LINEAGE, "source string, target string"), edges)

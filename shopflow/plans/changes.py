@@ -6,6 +6,8 @@ inputs are never overwritten.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,11 +65,22 @@ def adjust_stock(spark: SparkSession, root: str, load_date: str = DEFAULT_LOAD_D
     return outcomes.select("seq", "product_id", "accepted", "stock_after")
 
 
-def _placed(spark: SparkSession, root: str, load_date: str, store: LayerStore, batch_id: str):
-    """Place the batch's checkouts; new orders and lines are appended to
-    append-only tables under their batch id (a retried batch replaces only
-    its own rows)."""
+def _shop(spark: SparkSession, root: str) -> LayerStore:
+    """The store of one shop: orders placed on another shop's data don't move its order ids."""
+    return LayerStore(spark, db_prefix=f"shop_{hashlib.sha1(root.encode()).hexdigest()[:8]}_")
+
+
+def _placed(spark: SparkSession, root: str, load_date: str, store: LayerStore, batch_id: str | None):
+    """Place a batch of checkouts; its orders and lines are added to those of earlier batches.
+
+    By default the requests themselves name the batch, so other requests add
+    orders, while a retried batch replaces only its own rows.
+    """
     i = LoadInputs(spark, root, load_date)
+    requests = _requests(spark, root, "checkout", "checkout")
+    if batch_id is None:
+        mark = requests.agg(F.count("seq"), F.min("seq"), F.max("seq"), F.expr("bit_xor(xxhash64(seq))")).first()
+        batch_id = "-".join(str(m) for m in mark)
     orders = i.current("orders", "order_id")
     if store.exists(LAYER, "orders_placed"):
         # Ids go on after those of other batches.
@@ -76,36 +89,29 @@ def _placed(spark: SparkSession, root: str, load_date: str, store: LayerStore, b
         if highest is not None:
             orders = orders.unionByName(spark.range(highest, highest + 1).toDF("order_id"),
                                         allowMissingColumns=True)
-    outcomes, new_orders, new_lines = ch.place_orders(
-        orders, i.current("customers", "customer_id"),
-        i.current("products", "product_id"), _requests(spark, root, "checkout", "checkout"))
-    tag = F.lit(batch_id).alias("batch_id")
-    outcomes = store.write_partitions(outcomes.select("*", tag), LAYER, "checkout_outcomes",
-                                      "batch_id")
-    orders = store.write_partitions(new_orders.select("*", tag), LAYER, "orders_placed",
-                                    "batch_id")
-    lines = store.write_partitions(new_lines.select("*", tag), LAYER, "order_lines_placed",
-                                   "batch_id")
+    made = ch.place_orders(orders, i.current("customers", "customer_id"), i.current("products", "product_id"), requests)
 
-    def this_batch(df: DataFrame) -> DataFrame:
-        return df.where(F.col("batch_id").cast("string") == batch_id).drop("batch_id")
+    def add(df: DataFrame, name: str) -> DataFrame:
+        table = store.write_partition(df, LAYER, name, "batch_id", batch_id)
+        return table.where(F.col("batch_id") == batch_id).drop("batch_id")
 
-    return this_batch(outcomes), this_batch(orders), this_batch(lines)
+    return tuple(add(df, name) for df, name in zip(made, ("checkout_outcomes", "orders_placed", "order_lines_placed"),
+                                                   strict=True))
 
 
 def place_orders(spark: SparkSession, root: str, load_date: str = DEFAULT_LOAD_DATE,
-                 store: LayerStore | None = None, batch_id: str = "0") -> DataFrame:
+                 store: LayerStore | None = None, batch_id: str | None = None) -> DataFrame:
     """Checkout requests turned into orders and lines, all or nothing per request."""
-    store = store or LayerStore(spark)
+    store = store or _shop(spark, root)
     outcomes, _, _ = _placed(spark, root, load_date, store, batch_id)
     store.write_snapshot(outcomes.where(~F.col("accepted")), LAYER, "checkouts_rejected")
     return outcomes.select(*ch.CHECKOUT_OUTCOME)
 
 
 def deplete_stock(spark: SparkSession, root: str, load_date: str = DEFAULT_LOAD_DATE,
-                  store: LayerStore | None = None, batch_id: str = "0") -> DataFrame:
+                  store: LayerStore | None = None, batch_id: str | None = None) -> DataFrame:
     """Stock after subtracting the quantities of newly placed lines."""
-    store = store or LayerStore(spark)
+    store = store or _shop(spark, root)
     _, _, lines = _placed(spark, root, load_date, store, batch_id)
     products = LoadInputs(spark, root, load_date).current("products", "units_in_stock")
     return store.write_snapshot(ch.deplete_stock(products, lines), LAYER, "products_depleted")

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow import DEFAULT_LOAD_DATE
-from shopflow.operators import ml
+from shopflow.functions.columns import month_start
+from shopflow.operators import forecast, ml
 from shopflow.plans.analysis import ml_training_set_frame
+from shopflow.plans.inputs import LoadInputs
+from shopflow.plans.sales import sales_by_product_frame
 from shopflow.session import run_dir
+from shopflow.sources.store import LayerStore
 
 
 def sales_model(spark: SparkSession, root: str, load_date: str = DEFAULT_LOAD_DATE,
@@ -39,3 +44,26 @@ def sales_model(spark: SparkSession, root: str, load_date: str = DEFAULT_LOAD_DA
         "split string, rows bigint, rmse double, r2 double, mae double") \
         .withColumn("_o", F.array_position(F.array(*[F.lit(s) for s in ml.SPLITS]), F.col("split"))) \
         .orderBy("_o").drop("_o")
+
+
+def sales_forecast(spark: SparkSession, root: str, load_date: str = DEFAULT_LOAD_DATE,
+                   first_month: str = "2025-10-01", months: int = 3, model_dir: str | None = None,
+                   store: LayerStore | None = None) -> DataFrame:
+    """Predicted and actual sales per product for ``months`` from ``first_month`` on.
+
+    The model learns from earlier months alone and is kept under ``model_dir`` (a new
+    folder in the work area by default), from where it is read again to predict. The
+    predictions are written to the gold table sales_forecast.
+    """
+    sales = sales_by_product_frame(LoadInputs(spark, root, load_date)).select(
+        "product_id", month_start("order_year", "order_month").alias("order_date"), "total_sales") \
+        .where(F.col("order_date").isNotNull())
+    past = forecast.histories(sales, first_month)
+    path = f"{model_dir or run_dir(spark, 'sales-forecast')}/model"
+    forecast.fit(past, months).write().overwrite().save(path)
+    predicted = forecast.predict(past, PipelineModel.load(path), first_month, months)
+    (store or LayerStore(spark)).write_snapshot(predicted, "gold", "sales_forecast")
+    return (store or LayerStore(spark)).read("gold", "sales_forecast") \
+        .join(sales, ["product_id", "order_date"], "left") \
+        .select("product_id", "order_date",
+                F.coalesce("total_sales", F.lit(0)).cast("decimal(20,2)").alias("actual_sales"), "predicted_sales")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopflow import DEFAULT_LOAD_DATE
-from shopflow.operators import marts
+from shopflow.operators import cleanse, marts
 from shopflow.plans.inputs import LoadInputs
 from shopflow.sources.store import LayerStore
 
@@ -34,6 +36,25 @@ def clean_order_details(spark: SparkSession, root: str, load_date: str = DEFAULT
                     "order_details", store)
 
 
+def quarantine_order_lines(spark: SparkSession, root: str, load_date: str = DEFAULT_LOAD_DATE,
+                           store: LayerStore | None = None) -> DataFrame:
+    """Landed order lines that are kept out of the sales figures, with the reasons.
+
+    Accepted lines go to the silver table order_lines_accepted, the others to
+    order_lines_quarantined; together they are the landed rows.
+    """
+    store = store or LayerStore(spark)
+    lines = cleanse.split_order_details(LoadInputs(spark, root, load_date).bronze("order_details"), load_date)
+    lines = lines.persist(StorageLevel.DISK_ONLY)
+    try:
+        store.write_snapshot(lines.where(F.size("reasons") == 0).drop("reasons"), "silver", "order_lines_accepted")
+        kept_out = store.write_snapshot(lines.where(F.size("reasons") > 0), "silver", "order_lines_quarantined")
+    finally:
+        lines.unpersist()
+    return kept_out.select("order_id", "product_id", F.col("unit_price").cast("double").alias("unit_price"), "quantity",
+                           F.col("discount").cast("double").alias("discount"), F.col("_run_id").alias("run_id"), "reasons")
+
+
 def clean_products(spark: SparkSession, root: str, load_date: str = DEFAULT_LOAD_DATE,
                    store: LayerStore | None = None) -> DataFrame:
     """Silver products: decimal price, zero-filled stock figures."""

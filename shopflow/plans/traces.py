@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow import DEFAULT_AS_OF, DEFAULT_AS_OF_TS
+from shopflow.functions.columns import parse_span_time
 from shopflow.operators import trace_capture as capture
 from shopflow.operators import traces as tr
-from shopflow.session import run_dir
-from shopflow.sources import span_archive
+from shopflow.session import stable_dir
+from shopflow.sources.span_archive import SpanStore
 from shopflow.sources.tables import read_table
 
 
@@ -23,21 +24,34 @@ def _map(spark: SparkSession, root: str) -> tr.ServiceMap:
     return tr.ServiceMap(read_table(spark, root, "service_map"))
 
 
+def _archive(spark: SparkSession, root: str) -> SpanStore:
+    """The standing store for the spans of this source."""
+    return SpanStore(spark, stable_dir(spark, "span-store", root))
+
+
+def _first_kept(as_of: str, days: int) -> str:
+    return (dt.date.fromisoformat(as_of[:10]) - dt.timedelta(days=days)).isoformat()
+
+
+def _retained(spark: SparkSession, root: str, as_of: str, days: int) -> SpanStore:
+    """The standing store with all spans within retention, and no others."""
+    store, first_kept = _archive(spark, root), _first_kept(as_of, days)
+    store.add(_spans(spark, root).where(F.col("day") >= first_kept))
+    store.drop_days_before(first_kept)
+    return store
+
+
 def span_archive_replay(spark: SparkSession, root: str) -> DataFrame:
-    """Store the span log as JSON lines by day and replay it into typed spans."""
-    path = run_dir(spark, "span-store")
-    span_archive.write_spans(_spans(spark, root), path, batch_id="0")
-    return span_archive.read_spans(spark, path)
+    """Add new spans to the standing store and replay it into typed spans."""
+    store = _archive(spark, root)
+    store.add(_spans(spark, root))
+    return store.read().withColumn("ts", parse_span_time("ts"))
 
 
 def retain_spans(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
                  days: int = 7) -> DataFrame:
-    """Archive the spans, delete days past retention, list what remains."""
-    path = run_dir(spark, "span-store")
-    span_archive.write_spans(_spans(spark, root), path, batch_id="0")
-    first_kept = (dt.date.fromisoformat(as_of[:10]) - dt.timedelta(days=days)).isoformat()
-    span_archive.purge_days_before(spark, path, first_kept)
-    return span_archive.read_spans(spark, path).select("seq", "day")
+    """Delete days past retention from the standing store, list what remains."""
+    return _retained(spark, root, as_of, days).read().select("seq", "day")
 
 
 def table_references(spark: SparkSession, root: str) -> DataFrame:
@@ -85,12 +99,7 @@ def trace_summary(spark: SparkSession, root: str) -> DataFrame:
 def rollup_after_restart(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF_TS,
                          days: int = 7, window: str = tr.DEFAULT_WINDOW) -> DataFrame:
     """Purge span days past retention, then rebuild the rollup from the rest."""
-    path = run_dir(spark, "span-store")
-    span_archive.write_spans(_spans(spark, root), path, batch_id="0")
-    first_kept = (dt.date.fromisoformat(as_of[:10]) - dt.timedelta(days=days)).isoformat()
-    span_archive.purge_days_before(spark, path, first_kept)
-    kept = (span_archive.read_spans(spark, path)
-            .withColumn("ts", F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss.SSS")))
+    kept = _retained(spark, root, as_of, days).read()
     buckets = tr.edge_minute_buckets(tr.edge_traversals(kept, _map(spark, root), as_of))
     return tr.edge_rollup(buckets, as_of, window)
 
@@ -103,11 +112,31 @@ def spans_from_logs(spark: SparkSession, root: str) -> DataFrame:
         "method", "path", "referer", "status_code", F.col("finished_at").alias("logged_at"),
         F.col("dur_ms").alias("duration_ms"))
     statements = read_table(spark, root, "statement_log").select(
-        "request_id", F.col("statement_id").alias("statement_no"), F.col("finished_at").alias("logged_at"),
+        "request_id", "statement_id", F.col("finished_at").alias("logged_at"),
         "statement", F.col("dur_ms").alias("duration_ms"), "failed")
     return capture.spans_from_logs(requests, statements)
 
 
+def trace_refresh(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF_TS, days: int = 7) -> DataFrame:
+    """Daily traffic per service-map edge, from a standing store that the raw logs are loaded into.
+
+    New spans are added, days past retention are deleted, and the traffic is worked
+    out again from what the store holds, so parts and repeated runs lead to the same rows.
+    """
+    ddl = ("request_id bigint, statement_id bigint, day string, trace_id string, span_id string, ts string, "
+           "node string, kind string, tables array<string>, dur_ms double, status string, page string, method string")
+    store = SpanStore(spark, stable_dir(spark, "log-spans", root), ddl, ("request_id", "statement_id"))
+    first_kept = _first_kept(as_of, days)
+    store.add(spans_from_logs(spark, root).withColumn("day", F.substring("ts", 1, 10))
+              .where(F.col("day") >= first_kept))
+    store.drop_days_before(first_kept)
+    number = F.expr("cast(substring(span_id, 2) as int)")
+    spans = store.read().withColumn("seq", F.struct("ts", "request_id", number.alias("number")))
+    done = tr.edge_traversals(spans, _map(spark, root), as_of)
+    return done.groupBy("edge", F.substring("seq.ts", 1, 10).alias("day")).agg(
+        F.count("*").alias("traversals"), F.avg("dur_ms").alias("avg_ms"))
+
+
 def attribute_requests(spark: SparkSession, root: str) -> DataFrame:
     """Trace of each browser request: its client's latest click or submit, if recent."""
     events = read_table(spark, root, "browser_events")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
 
@@ -68,14 +67,11 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the work folder for one run of a job."""
+    """The path of a new folder under the work folder for one run of a job; the first write makes it."""
     base = work_dir(spark)
     if base.startswith("file:"):
         base = base[len("file:"):]
-    path = f"{base}/{purpose}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{base}/{purpose}/{uuid.uuid4().hex}"
 
 
 def stable_dir(spark: SparkSession, purpose: str, key: str = "") -> str:
@@ -84,7 +80,10 @@ def stable_dir(spark: SparkSession, purpose: str, key: str = "") -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     suffix = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12] if key else "default"
-    path = f"{base}/{purpose}/{suffix}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{base}/{purpose}/{suffix}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any store that Spark can read."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place))

@@ -4,24 +4,39 @@ Tables live under one shared root as ``<root>/<layer>/<table>`` and are
 registered in the session catalog as ``<layer>.<table>`` (an optional
 prefix keeps several stores apart in one session). Without an explicit
 root, every store with the same prefix uses the same warehouse under the
-work folder. A table that is replaced in full gets a new folder for each
-version, and the catalog then points to it: frames read before stay valid.
-Old versions stay on disk until they are cleared away.
+work folder.
+
+A table, or a partition of one, has two folders. A write goes to the one
+that is not in use, and the catalog points to it only once it is complete: a
+write that fails leaves the rows as they were, frames read before the last
+write stay valid, and no more than one old copy is kept.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
-import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.session import stable_dir
+from shopflow.session import path_exists, stable_dir
 
 LAYERS = ("bronze", "silver", "gold", "ops")
 
 
+VERSIONS = ("a", "b")
+
+
+class Written(NamedTuple):
+    """What a write did: a scan of the table, its new rows, the tables they come from, and when."""
+    table: DataFrame
+    rows: int
+    sources: list[str]
+    at: dt.datetime
+
+
 class LayerStore:
     def __init__(self, spark: SparkSession, root: str | None = None, db_prefix: str = ""):
         self.spark = spark
@@ -44,7 +59,10 @@ class LayerStore:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}`")
 
     def _point(self, layer: str, name: str, df: DataFrame, path: str, partition: str | None = None) -> None:
-        """Let the catalog table read ``path``, keeping its comments while its columns stay the same."""
+        """Let the catalog table read ``path``, keeping its comments while its columns stay the same.
+
+        A partitioned table that is new to the catalog gets the complete partitions found under ``path``.
+        """
         with self._catalog_lock:
             self._ensure_db(layer)
             table = self.qualified(layer, name)
@@ -59,6 +77,52 @@ class LayerStore:
             ddl = ", ".join(f"`{n}` {kind}" for n, kind in columns)
             parts = f"PARTITIONED BY (`{partition}`) " if partition else ""
             self.spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet {parts}LOCATION '{path}'")
+            for folder in self._folders(path) if partition else []:
+                version = self._current(f"{path}/{folder}")
+                if version:
+                    self._point_partition(table, partition, folder.split("=", 1)[1], f"{path}/{folder}/{version}")
+
+    def _point_partition(self, table: str, column: str, value: str, path: str) -> None:
+        part = f"PARTITION (`{column}` = '{value}')"
+        self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {part} LOCATION '{path}'")
+        self.spark.sql(f"ALTER TABLE {table} {part} SET LOCATION '{path}'")
+        self.spark.catalog.refreshTable(table)
+
+    def _status(self, path: str) -> dict[str, int]:
+        """Name and time of change of everything in a folder."""
+        place = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        files = place.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return {s.getPath().getName(): s.getModificationTime() for s in files.listStatus(place)} \
+            if files.exists(place) else {}
+
+    def _folders(self, path: str) -> list[str]:
+        return [name for name in self._status(path) if "=" in name]
+
+    def _current(self, path: str) -> str | None:
+        """The version that was completed last; an unfinished one has no success marker."""
+        done = {v: self._status(f"{path}/{v}").get("_SUCCESS") for v in VERSIONS}
+        done = {version: time for version, time in done.items() if time}
+        return max(done, key=done.get) if done else None
+
+    def _write_version(self, df: DataFrame, path: str, used: str | None) -> str:
+        """Write to the folder that is not ``used``; return its path."""
+        in_use = (used or self._current(path) or "").rsplit("/", 1)[-1]
+        version = VERSIONS[1] if in_use == VERSIONS[0] else VERSIONS[0]
+        df.write.mode("overwrite").parquet(f"{path}/{version}")
+        return f"{path}/{version}"
+
+    def _location(self, layer: str, name: str, partition: tuple[str, str] | None = None) -> str | None:
+        """The folder that the catalog table, or its partition, reads now."""
+        if not self.exists(layer, name):
+            return None
+        table = self.qualified(layer, name)
+        if partition:
+            column, value = partition
+            if not self.spark.sql(f"SHOW PARTITIONS {table} PARTITION (`{column}` = '{value}')").take(1):
+                return None
+            table += f" PARTITION (`{column}` = '{value}')"
+        rows = self.spark.sql(f"DESCRIBE EXTENDED {table}").where("trim(col_name) = 'Location'").collect()
+        return rows[0].data_type if rows else None
 
     LOADED_MARKERS = "_loaded"
 
@@ -77,12 +141,7 @@ class LayerStore:
             path, True).close()
 
     def is_loaded(self, key: str) -> bool:
-        return self._is_there(f"{self.root}/{self.LOADED_MARKERS}/{key}")
-
-    def _is_there(self, name: str) -> bool:
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
-        return bool(path.getFileSystem(
-            self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
+        return path_exists(self.spark, f"{self.root}/{self.LOADED_MARKERS}/{key}")
 
     def write_snapshot(self, df: DataFrame, layer: str, name: str,
                        describes_load: bool = False) -> DataFrame:
@@ -93,33 +152,21 @@ class LayerStore:
         """
         if not describes_load:
             self._invalidate_markers()
-        path = f"{self.path(layer, name)}/{uuid.uuid4().hex}"
-        df.write.parquet(path)
+        path = self._write_version(df, self.path(layer, name), self._location(layer, name))
         self._point(layer, name, df, path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def write_partitions(self, df: DataFrame, layer: str, name: str, column: str,
-                         value: str | None = None) -> DataFrame:
-        """Replace only the partitions of ``column`` that ``df`` holds.
-
-        With ``value``, that partition is replaced even if ``df`` has no rows.
-        """
+    def write_partition(self, df: DataFrame, layer: str, name: str, column: str, value: str) -> DataFrame:
+        """Replace the partition ``column`` = ``value`` by ``df``, which may be empty; others stay."""
         self._invalidate_markers()
-        path = self.path(layer, name)
-        df = df.select(*[c for c in df.columns if c != column], column)
-        if value is not None and self._is_there(path):
-            self._point(layer, name, df, path, column)
-            with self._catalog_lock:
-                table = self.qualified(layer, name)
-                self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-                empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in df.schema.fields[:-1])
-                self.spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{column}` = '{value}') "
-                               f"SELECT {empty} WHERE false")
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(column).parquet(path))
-        self._point(layer, name, df, path, column)
-        self.spark.sql(f"ALTER TABLE {self.qualified(layer, name)} RECOVER PARTITIONS")
-        return self.spark.read.schema(df.schema).parquet(path)
+        rows = df.drop(column)
+        whole = rows.withColumn(column, F.lit(value))
+        self._point(layer, name, whole, self.path(layer, name), column)
+        path = self._write_version(rows, f"{self.path(layer, name)}/{column}={value}",
+                                   self._location(layer, name, (column, value)))
+        with self._catalog_lock:
+            self._point_partition(self.qualified(layer, name), column, value, path)
+        return self.read(layer, name)
 
     def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         self._invalidate_markers()
@@ -129,17 +176,32 @@ class LayerStore:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def write_counted(self, df: DataFrame, layer: str, name: str,
-                      partition_column: str | None = None,
-                      partition: str | None = None) -> tuple[DataFrame, int]:
-        """Write (replace, or replace partitions) and count the rows written
-        in the same pass, without scanning the result again."""
+                      partition: tuple[str, str] | None = None) -> Written:
+        """Replace a table, or one (column, value) partition, and tell what was written.
+
+        Rows are counted as they are written. Sources are the layered tables that
+        the optimized plan still reads, so a table that can't change the rows isn't one.
+        """
+        sources = self.sources_of(df)
         obs = Observation(f"rows_{layer}_{name}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        if partition_column:
-            written = self.write_partitions(observed, layer, name, partition_column, partition)
-        else:
-            written = self.write_snapshot(observed, layer, name)
-        return written, int(obs.get.get("rows", 0) or 0)
+        table = self.write_partition(observed, layer, name, *partition) if partition \
+            else self.write_snapshot(observed, layer, name)
+        return Written(table, int(obs.get.get("rows", 0) or 0), sources, dt.datetime.now())
+
+    def sources_of(self, df: DataFrame) -> list[str]:
+        """``layer.table`` of each table of this store that the plan of ``df`` reads."""
+        layers = {self.database(layer): layer for layer in LAYERS}
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        found = set()
+        for i in range(leaves.size()):
+            leaf = leaves.apply(i)
+            if leaf.getClass().getSimpleName() == "LogicalRelation" and leaf.catalogTable().isDefined():
+                table = leaf.catalogTable().get().identifier()
+                layer = layers.get(table.database().get()) if table.database().isDefined() else None
+                if layer:
+                    found.add(f"{layer}.{table.table()}")
+        return sorted(found)
 
     def tables(self, layer: str) -> list[str]:
         if not self.spark.catalog.databaseExists(self.database(layer)):

@@ -1,6 +1,9 @@
 """Change jobs against a sequential replay of the same requests in Python."""
 
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from shopflow.operators import changes as ch
 from shopflow.plans import changes
@@ -265,3 +268,19 @@ def test_placed_orders_append_idempotently_per_batch(spark, root, tmp_path):
     assert store.read("changes", "orders_placed").count() == first
     changes.place_orders(spark, root, store=store, batch_id="b2")
     assert store.read("changes", "orders_placed").count() == 2 * first
+
+
+def test_other_requests_add_orders_without_naming_a_batch(spark, small_root, tmp_path):
+    from shopflow.sources.store import LayerStore
+    later = tmp_path / "later"
+    later.mkdir()
+    for name in os.listdir(small_root):
+        if name.startswith("bronze_"):
+            os.symlink(os.path.join(small_root, name), later / name)
+    requests = spark.read.parquet(f"{small_root}/app_requests.parquet")
+    requests.withColumn("seq", F.col("seq") + 1_000_000).write.parquet(str(later / "app_requests.parquet"))
+    store = LayerStore(spark, str(tmp_path / "wh"), db_prefix="default_batch_")
+    placed = [changes.place_orders(spark, str(root), store=store).where("accepted").select("order_id").collect()
+              for root in (small_root, small_root, later)]
+    assert placed[0] == placed[1] and not set(placed[0]) & set(placed[2])
+    assert store.read("changes", "orders_placed").count() == len(placed[0]) + len(placed[2]) > 0

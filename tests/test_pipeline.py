@@ -99,12 +99,51 @@ def test_missing_tables(spark, root):
 def test_lineage_marks_missing_edges(spark):
     from shopflow.operators.metadata import verify_lineage
     expected = spark.createDataFrame([("a", "b"), ("b", "c")], "source string, target string")
-    seen = spark.createDataFrame([("a", "b", None)], "source string, target string, event_time timestamp")
+    seen = spark.createDataFrame([("a", "b")], "source_table string, target_table string")
     rows = {(r.source, r.target): r for r in verify_lineage(expected, seen).collect()}
     assert rows[("a", "b")].status == "PASS" and rows[("b", "c")].status == "MISS"
     assert rows[("a", "b")].passed_total == 1 and rows[("a", "b")].expected_total == 2
 
 
+def _edges(df):
+    return {(r.source_table, r.target_table): r.direct for r in df.collect()}
+
+
+def test_lineage_follows_what_a_mart_reads(spark, small_root, monkeypatch):
+    store = LayerStore(spark, db_prefix="lineage_")
+    edges = _edges(pipeline.lineage_edges(spark, small_root, store=store))
+    assert edges[("silver.orders", "gold.order_summary")] and not edges[("bronze.orders", "gold.order_summary")]
+    assert edges[("bronze.customers", "silver.customers")] and ("bronze.customers", "gold.order_summary") not in edges
+    assert len(edges) == 5 + 2 * (3 + 3 + 4 + 2)
+
+    def summary_of_customers(orders, lines):
+        # Suppliers are read as well, but can't change the rows.
+        unused = store.read("bronze", "suppliers").select("supplier_id").distinct()
+        rows = store.read("silver", "customers").groupBy("country").count()
+        return rows.join(unused, F.col("count") == F.col("supplier_id"), "left").select("country", "count")
+
+    monkeypatch.setattr(pipeline.marts, "order_summary", summary_of_customers)
+    changed = _edges(pipeline.lineage_edges(spark, small_root, store=store))
+    assert {s for s, t in changed if t == "gold.order_summary"} == {"silver.customers", "bronze.customers"}
+
+
+def test_expected_lineage_is_recorded(spark, small_root):
+    rows = catalog.lineage_verification(spark, small_root, db_prefix="verify_").collect()
+    assert len(rows) == 16 and {r.status for r in rows} == {"PASS"}
+
+
+def test_snapshot_reports_comments_as_users_left_them(spark, small_root):
+    catalog.missing_tables(spark, small_root, db_prefix="comments_")
+    spark.sql("ALTER TABLE comments_gold.order_summary SET TBLPROPERTIES ('comment' = 'ask Kim')")
+    spark.sql("ALTER TABLE comments_silver.orders ALTER COLUMN freight COMMENT 'in euros'")
+    rows = {(r.schema_name, r.table_name, r.column_name): (r.table_comment, r.column_comment)
+            for r in catalog.metadata_snapshot(spark, small_root, db_prefix="comments_").collect()}
+    assert rows[("gold", "order_summary", "order_date")] == ("ask Kim", "")
+    assert rows[("silver", "orders", "freight")] == ("", "in euros")
+    assert ("bronze", "orders", "_load_date") in rows
+    assert LayerStore(spark, db_prefix="comments_").read("ops", "metadata_snapshot").count() == len(rows)
+
+
 @pytest.mark.parametrize("search,count", [("domain=sales", 8), ("data_type=aggregate", 4),
                                           ("layer=gold&domain=sales", 4)])
 def test_catalog_searches(spark, root, search, count):

@@ -1,6 +1,11 @@
+import datetime as dt
+
 import pytest
 
+from shopflow.operators.quality import compare_versions
 from shopflow.plans import sales, sales_sql
+from shopflow.sources.schemas import schema_of
+from shopflow.sources.store import LayerStore
 from tests.compare import assert_same, duck_connection
 
 CASES = [
@@ -20,3 +25,32 @@ CASES = [
 def test_matches_reference_sql(spark, root, name, sql):
     con = duck_connection(root)
     assert_same(getattr(sales, name)(spark, root), con, sql)
+
+
+def test_quarantine_splits_landed_lines_exactly(spark, tmp_path):
+    # Order lines made up for the test: copies, an older run, a negative price and a zero price.
+    at = dt.datetime(2026, 1, 12, 3)
+    lines = [(1, 1, 5.0, 2, 0.0, "r1"), (1, 1, 5.0, 2, 0.0, "r1"), (1, 1, 4.0, 2, 0.0, "r0"),
+             (2, 1, -1.0, 1, 0.1, "r1"), (2, 1, 3.0, 1, 0.1, "r1"), (3, 1, 0.0, 1, 0.0, "r1")]
+    schema = schema_of("bronze_order_details")
+    rows = [{"order_id": o, "product_id": p, "unit_price": price, "quantity": n, "discount": d, "_run_id": run,
+             "_load_date": "2026-01-12", "_ingest_ts": at, "_source_system": "shop"} for o, p, price, n, d, run in lines]
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "bronze_order_details.parquet"))
+    store = LayerStore(spark, str(tmp_path / "wh"), db_prefix="quarantine_")
+    got = sorted((r.order_id, r.unit_price, r.run_id, r.reasons)
+                 for r in sales.quarantine_order_lines(spark, str(tmp_path), store=store).collect())
+    assert got == [(1, 4.0, "r0", ["duplicate_key"]), (1, 5.0, "r1", ["duplicate_key"]),
+                   (2, -1.0, "r1", ["negative_price"]), (2, 3.0, "r1", ["duplicate_key"])]
+    accepted = store.read("silver", "order_lines_accepted")
+    assert sorted((r.order_id, r.unit_price) for r in accepted.collect()) == [(1, 5.0), (3, 0.0)]
+
+
+def test_accepted_and_quarantined_lines_are_the_landed_ones(spark, root, tmp_path):
+    store = LayerStore(spark, str(tmp_path), db_prefix="landed_")
+    kept_out = sales.quarantine_order_lines(spark, root, store=store)
+    landed = spark.read.parquet(f"{root}/bronze_order_details.parquet").where("_load_date = '2026-01-12'")
+    both = store.read("silver", "order_lines_accepted").unionByName(
+        store.read("silver", "order_lines_quarantined").drop("reasons")).select(landed.columns)
+    assert compare_versions(landed, both).first().same_rows and kept_out.count() > 0
+    keys = store.read("silver", "order_lines_accepted").select("order_id", "product_id")
+    assert keys.count() == keys.distinct().count()
