@@ -1,15 +1,16 @@
 """Trace analytics: spans -> lit service-map nodes -> edge traffic.
 
-The service map is a small, fixed configuration table (nodes, edges,
-routes, pages). It is read once, its size checked against a bound, and
-turned into literal map and array expressions, so resolving a span's
-route and nodes is a per-row JVM expression with no join or shuffle.
+What a span lights depends only on its kind, path, method, page and tables.
+Spans therefore fall into few different calls. Each call is looked up in the
+service map once, by hash joins, and the spans then take their nodes from it;
+neither side has to fit anywhere. Routes match by prefix: a path is spread into
+its prefixes, and the longest one that is a route wins.
 
 Edge counting needs no iteration: within a trace, a node is first lit at
 the smallest seq of the spans that light it, and an edge a>b completes at
 the later of its two ends' first sightings. One grouped aggregate per
-(trace, node), a broadcast join with the edge list and an equi-join back to
-the first-lit table give every traversal.
+(trace, node), a join with the edge list and an equi-join back to the
+first-lit table give every traversal.
 """
 
 from __future__ import annotations
@@ -30,103 +31,94 @@ DEFAULT_WINDOW = "1h"
 # quoted or a dotted identifier; case-insensitive, Unicode word characters.
 TABLE_PATTERN = r'(?iU)\b(?:FROM|JOIN|INTO|UPDATE)\s+("[^"]+"|[A-Za-z_][\w.]*)'
 
-MAX_MAP_ENTRIES = 100_000
+# Nodes that a span of a kind lights whether or not the map lists them.
+ALWAYS_LIT = {"http": ["fetch", "cors"], "auth": ["auth"], "sql": ["db", "pg"], "img": []}
 
 
 class ServiceMap:
-    """The service map, checked to be small, as DataFrames and literal expressions."""
+    """The service map's entries (entry_type, position, entry_key, entry_value) as lookup tables."""
 
-    def __init__(self, entries: DataFrame, max_entries: int = MAX_MAP_ENTRIES):
-        rows = entries.select("entry_type", "position", "entry_key", "entry_value") \
-            .limit(max_entries + 1).collect()
-        if len(rows) > max_entries:
-            raise ValueError(f"service map exceeds {max_entries} entries")
+    def __init__(self, entries: DataFrame):
         self.entries = entries
-        self.nodes: dict[str, str] = {}
-        self.pages: dict[str, str] = {}
-        self.routes: list[tuple[int, str, str]] = []
-        self.edges: list[tuple[int, str, str]] = []
-        for r in rows:
-            if r.entry_type == "node":
-                self.nodes[r.entry_key] = r.entry_value
-            elif r.entry_type == "page":
-                self.pages[r.entry_key] = r.entry_value
-            elif r.entry_type == "route":
-                self.routes.append((r.position, r.entry_key, r.entry_value))
-            elif r.entry_type == "edge":
-                self.edges.append((r.position, r.entry_key, r.entry_value))
-        # A table name resolves to the node carrying it as label; when several
-        # nodes share a label the greatest id wins (table nodes sort last).
-        self.label_to_node: dict[str, str] = {}
-        for node_id in sorted(self.nodes):
-            self.label_to_node[self.nodes[node_id]] = node_id
-
-    def ordered_edges(self) -> list[tuple[str, str]]:
-        """Distinct edges by position (missing positions last), then name."""
-        ranked = sorted(set(self.edges), key=lambda e: (e[0] is None, e[0] or 0, e[1], e[2]))
-        return list(dict.fromkeys((a, b) for _, a, b in ranked))
-
-    def edge_frame(self) -> DataFrame:
-        """Edges (a, b, edge) straight from the map table."""
-        return (self.entries.filter(F.col("entry_type") == "edge")
-                .select(F.col("entry_key").alias("a"), F.col("entry_value").alias("b"))
-                .distinct()
-                .withColumn("edge", F.concat_ws(">", "a", "b")))
-
-    @staticmethod
-    def _map_literal(d: dict[str, str]) -> Column:
-        if not d:
-            return F.create_map().cast("map<string,string>")
-        return F.create_map(*[F.lit(x) for kv in sorted(d.items()) for x in kv])
-
-    def screen_of(self, page: Column) -> Column:
-        return F.try_element_at(self._map_literal(self.pages), page)
-
-    def route_handler(self, method: Column, path: Column) -> Column:
-        """Exact 'METHOD path' route, else the longest matching prefix.
-
-        Prefix routes must share the span's method when it has one; ties go
-        to the lowest position.
+
+    def _of(self, entry_type: str) -> DataFrame:
+        return self.entries.where(F.col("entry_type") == entry_type)
+
+    def edges(self) -> DataFrame:
+        """Different edges as a, b and ``a>b``."""
+        return self._of("edge").select(F.col("entry_key").alias("a"), F.col("entry_value").alias("b")) \
+            .distinct().withColumn("edge", F.concat_ws(">", "a", "b"))
+
+    def handlers(self, calls: DataFrame) -> DataFrame:
+        """``method``, ``path`` and ``handler`` for each different (method, path) that a route fits.
+
+        An exact 'METHOD path' route comes first, then the longest prefix, then the
+        lowest position. Prefix routes must share the call's method when it has one.
         """
-        routes = []
-        for pos, key, handler in self.routes:
-            m, _, p = key.partition(" ")
-            rank = pos if pos is not None else 2 ** 31 - 1
-            routes.append(F.struct(F.lit(rank).cast("int").alias("pos"), F.lit(key).alias("key"),
-                                   F.lit(m).alias("method"), F.lit(p).alias("path"),
-                                   F.lit(handler).alias("handler")))
-        if not routes:
-            return F.lit(None).cast("string")
-        arr = F.array(*routes)
-        key = F.concat(method, F.lit(" "), path)
-        exact = F.array_min(F.transform(F.filter(arr, lambda r: r["key"] == key),
-                                        lambda r: F.struct(r["pos"], r["handler"])))
-        has_method = method.isNotNull() & (method != "")
-        prefix = F.filter(arr, lambda r: F.startswith(path, r["path"])
-                          & (~has_method | (r["method"] == method)))
-        best = F.array_min(F.transform(prefix, lambda r: F.struct(
-            (-F.length(r["path"])).alias("k"), r["pos"].alias("pos"), r["handler"].alias("h"))))
-        return F.coalesce(exact["handler"], best["h"])
-
-    def nodes_of_span(self) -> Column:
-        """Array of the map nodes a span lights, by its kind."""
-        kind = F.col("kind")
-        screen = self.screen_of(F.col("page"))
-        http = F.array(screen, F.lit("fetch"), F.lit("cors"),
-                       self.route_handler(F.col("method"), F.col("node")))
-        labels = self._map_literal(self.label_to_node)
-        table_nodes = self._map_literal({n: n for n in self.nodes if n.startswith("t_")})
-        sql_tables = F.transform(F.coalesce(F.col("tables"), F.array().cast("array<string>")),
-                                 lambda t: F.coalesce(F.try_element_at(labels, t),
-                                                      F.try_element_at(table_nodes,
-                                                                       F.concat(F.lit("t_"), t))))
-        sql = F.concat(F.array(F.lit("db"), F.lit("pg")), sql_tables)
-        img_nodes = [F.lit(n) for n in ("img_static", "img_file") if n in self.nodes]
-        img = F.array(screen, *img_nodes)
-        lit = (F.when(kind == "http", http).when(kind == "auth", F.array(F.lit("auth")))
-               .when(kind == "sql", sql).when(kind == "img", img)
-               .otherwise(F.array().cast("array<string>")))
-        return F.array_distinct(F.filter(lit, lambda x: x.isNotNull()))
+        parts = F.split("entry_key", " ", 2)
+        routes = self._of("route").select(parts[0].alias("route_method"), F.coalesce(F.get(parts, 1), F.lit("")).alias("prefix"),
+                                          "position", F.col("entry_value").alias("handler"))
+        longest = routes.agg(F.max(F.length("prefix")).alias("longest"))  # one row
+        starts = calls.select("method", "path").distinct().crossJoin(longest).select(
+            "method", "path", F.explode(F.sequence(F.lit(0), F.least(F.length("path"), "longest"))).alias("length"))
+        fitting = starts.withColumn("prefix", F.substring("path", F.lit(1), F.col("length"))).join(routes, "prefix") \
+            .where((F.coalesce("method", F.lit("")) == "") | (F.col("method") == F.col("route_method")))
+        exact = F.col("method").eqNullSafe(F.col("route_method")) & (F.col("path") == F.col("prefix"))
+        order = F.struct(~exact, -F.col("length"), F.col("position").isNull(), "position", "handler")
+        return fitting.groupBy("method", "path").agg(F.min_by("handler", order).alias("handler"))
+
+    def _lookup(self, calls: DataFrame) -> DataFrame:
+        """The node that each page, table name, own node or (method, path) of ``calls`` stands for.
+
+        A table name means the node with that label, the greatest id among several, else
+        the node called t_ and the name.
+        """
+        nodes = self._of("node").select(F.col("entry_key").alias("id"), F.col("entry_value").alias("label"))
+
+        def entry(df: DataFrame, what: str, name, node, second=None) -> DataFrame:
+            return df.select(F.lit(what).alias("what"), name.alias("name"), second.alias("second") if second is not None
+                             else F.lit("").alias("second"), node.alias("node"))
+
+        labels = nodes.select(F.col("label").alias("name"), F.struct(F.lit(1), "id").alias("rank"), "id").unionByName(
+            nodes.where(F.col("id").startswith("t_")).select(F.expr("substring(id, 3)").alias("name"),
+                                                             F.struct(F.lit(0), "id").alias("rank"), "id"))
+        tables = labels.groupBy("name").agg(F.max_by("id", "rank").alias("id"))
+        pages = self._of("page").groupBy("entry_key").agg(F.max("entry_value").alias("screen"))
+        http = self.handlers(calls.where(F.col("call.kind") == "http").select("call.method", "call.path"))
+        return entry(pages, "page", F.col("entry_key"), F.col("screen")) \
+            .unionByName(entry(tables, "table", F.col("name"), F.col("id"))) \
+            .unionByName(entry(nodes.select("id").distinct(), "own", F.col("id"), F.col("id"))) \
+            .unionByName(entry(http, "route", F.col("path"), F.col("handler"), F.coalesce("method", F.lit(""))))
+
+    def with_nodes(self, spans: DataFrame) -> DataFrame:
+        """Append ``nodes``, the different map nodes that each span lights, by its kind."""
+        kind, none = F.col("kind"), F.lit(None).cast("string")
+        call = F.struct("kind", F.when(kind == "http", F.col("node")).alias("path"),
+                        F.when(kind == "http", F.col("method")).alias("method"),
+                        F.when(kind.isin("http", "img"), F.col("page")).alias("page"),
+                        F.when(kind == "sql", F.array_sort(F.array_distinct("tables"))).alias("tables"))
+        spans = spans.withColumn("call", call)
+        calls = spans.select("call").distinct()
+
+        def ask(what: str, name, second=F.lit("")):
+            return F.struct(F.lit(what).alias("what"), name.alias("name"), second.alias("second"), none.alias("always"))
+
+        def lit_always(of: str):
+            return [F.struct(none.alias("what"), none.alias("name"), none.alias("second"), F.lit(n).alias("always"))
+                    for n in ALWAYS_LIT[of]]
+
+        page, kind = F.col("call.page"), F.col("call.kind")
+        route = ask("route", F.col("call.path"), F.coalesce("call.method", F.lit("")))
+        questions = F.when(kind == "http", F.array(ask("page", page), route, *lit_always("http"))) \
+            .when(kind == "auth", F.array(*lit_always("auth"))) \
+            .when(kind == "sql", F.concat(F.array(*lit_always("sql")), F.transform(
+                F.coalesce("call.tables", F.array().cast("array<string>")), lambda t: ask("table", t)))) \
+            .when(kind == "img", F.array(ask("page", page), ask("own", F.lit("img_static")), ask("own", F.lit("img_file"))))
+        answered = calls.select("call", F.inline(questions)) \
+            .join(self._lookup(calls), ["what", "name", "second"], "left") \
+            .groupBy("call").agg(F.collect_set(F.coalesce("node", "always")).alias("nodes"))
+        return spans.join(answered, "call", "left").drop("call") \
+            .withColumn("nodes", F.coalesce("nodes", F.array().cast("array<string>")))
 
 
 def with_time(spans: DataFrame) -> DataFrame:
@@ -134,22 +126,28 @@ def with_time(spans: DataFrame) -> DataFrame:
     return spans.withColumn("time", parse_span_time("ts"))
 
 
+def with_handler(calls: DataFrame, smap: ServiceMap) -> DataFrame:
+    """Append ``handler`` to rows with ``method`` and ``path``; null where no route fits."""
+    found = smap.handlers(calls).select(F.struct("method", "path").alias("call"), "handler")
+    return calls.withColumn("call", F.struct("method", "path")).join(found, "call", "left").drop("call")
+
+
 def resolve_routes(spans: DataFrame, smap: ServiceMap) -> DataFrame:
-    return (spans.filter(F.col("kind") == "http")
-            .select("seq", smap.route_handler(F.col("method"), F.col("node")).alias("handler")))
+    http = spans.where(F.col("kind") == "http").select("seq", "method", F.col("node").alias("path"))
+    return with_handler(http, smap).select("seq", "handler")
 
 
 def span_nodes(spans: DataFrame, smap: ServiceMap) -> DataFrame:
-    return spans.select("seq", F.explode(smap.nodes_of_span()).alias("node"))
+    return smap.with_nodes(spans).select("seq", F.explode("nodes").alias("node"))
 
 
 def first_lit(spans: DataFrame, smap: ServiceMap, as_of: str, trace_cols: list[str]) -> DataFrame:
     """Per trace and node, the first span (by seq) that lights the node."""
-    t = with_time(spans)
+    t = with_time(smap.with_nodes(spans))
     minute_time = F.coalesce("time", F.to_timestamp(F.lit(as_of)))
     lit = t.select(*trace_cols, "seq", minute_time.alias("time"),
                    F.coalesce("dur_ms", F.lit(0.0)).alias("dur_ms"),
-                   F.explode(smap.nodes_of_span()).alias("node"))
+                   F.explode("nodes").alias("node"))
     return (lit.groupBy(*trace_cols, "node")
             .agg(F.min(F.struct("seq", "time", "dur_ms")).alias("first")))
 
@@ -159,7 +157,7 @@ def edge_traversals(spans: DataFrame, smap: ServiceMap, as_of: str,
     """One row per (trace, edge): the span completing the edge, its minute and duration."""
     trace_cols = trace_cols or ["trace_id"]
     first = first_lit(spans, smap, as_of, trace_cols)
-    edges = F.broadcast(smap.edge_frame())
+    edges = smap.edges()
     # The later of an edge's two first sightings completes it. Both sides
     # read the same first-lit table; AQE reuses its shuffle at run time.
     fa = first.join(edges, first["node"] == edges["a"]).select(
@@ -226,7 +224,7 @@ def trace_summary(spans: DataFrame, smap: ServiceMap) -> DataFrame:
     Node sets are reduced per (trace, node) first, so they stay as small as
     the map. The step list is the report itself and holds one entry per span.
     """
-    nodes = (spans.select("trace_id", F.explode(smap.nodes_of_span()).alias("node"))
+    nodes = (smap.with_nodes(spans).select("trace_id", F.explode("nodes").alias("node"))
              .groupBy("trace_id").agg(F.array_sort(F.collect_set("node")).alias("nodes")))
     steps = spans.groupBy("trace_id").agg(
         F.bool_or(F.col("status") == "error").alias("failed"),

@@ -163,10 +163,30 @@ def edge_error_rate(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF_T
 
 def handler_latency(spark: SparkSession, root: str) -> DataFrame:
     """Requests, failures and duration percentiles per API handler and day."""
-    handler = _map(spark, root).route_handler(F.col("method"), F.col("node"))
+    http = _spans(spark, root).where(F.col("kind") == "http").withColumn("path", F.col("node"))
     spread = F.percentile_approx("dur_ms", [0.5, 0.95, 0.99], 10_000)
-    return (_spans(spark, root).where(F.col("kind") == "http").groupBy(handler.alias("handler"), "day")
+    return (tr.with_handler(http, _map(spark, root)).groupBy("handler", "day")
             .agg(F.count("*").alias("requests"), F.count_if(F.col("status") == "error").alias("failed"),
                  spread.alias("p"))
             .select("handler", "day", "requests", "failed", F.col("p")[0].alias("p50_ms"),
                     F.col("p")[1].alias("p95_ms"), F.col("p")[2].alias("p99_ms")))
+
+
+def costly_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Executions, repeats within a request and database time per API handler and statement.
+
+    Statements that differ only in case or white space are one. Executions are first
+    summed per request, so that a much-used statement is spread over its requests.
+    """
+    requests = read_table(spark, root, "request_log").select(F.col("request_id").alias("id"), "method", "path")
+    handlers = tr.with_handler(requests, _map(spark, root)).select("id", "handler")
+    text = F.trim(F.regexp_replace(F.lower("statement"), r"\s+", " "))
+    per_request = read_table(spark, root, "statement_log").groupBy("request_id", text.alias("statement")).agg(
+        F.count("*").alias("n"), F.count_if("failed").alias("failed"), F.sum("dur_ms").alias("ms"))
+    known = per_request.join(handlers, F.col("request_id") == F.col("id"), "left")
+    grouped = known.groupBy("handler", "statement").agg(
+        F.sum("n").alias("executions"), F.sum("failed").alias("failed"), F.count("request_id").alias("requests"),
+        F.coalesce(F.max(F.when(F.col("request_id").isNotNull(), F.col("n"))), F.lit(0).cast("bigint")).alias("max_per_request"),
+        F.sum("ms").alias("total_ms"))
+    total = read_table(spark, root, "statement_log").agg(F.sum("dur_ms").alias("all_ms"))  # one row
+    return grouped.crossJoin(total).withColumn("time_share", F.col("total_ms") / F.col("all_ms")).drop("all_ms")

@@ -21,9 +21,8 @@ SESSION_SCHEMA = ("trace_id string, session_start timestamp, session_end timesta
 
 
 def _prepared(spans: DataFrame, smap: ServiceMap) -> DataFrame:
-    return (spans.withColumn("time", parse_span_time("ts"))
-            .where(F.col("time").isNotNull())
-            .select("trace_id", "time", "status", smap.nodes_of_span().alias("nodes")))
+    timed = spans.withColumn("time", parse_span_time("ts")).where(F.col("time").isNotNull())
+    return smap.with_nodes(timed).select("trace_id", "time", "status", "nodes")
 
 
 def _window_gap(gap_seconds: float) -> str:
