@@ -1,9 +1,10 @@
-"""The spans a stream has read so far, kept by micro-batch.
+"""The spans a stream has read so far, kept by trace bucket and micro-batch.
 
 A span can arrive at any time after the rest of its trace. So each batch is
 stored under its id, and the traces it touches are worked out again from all
-of their spans. A retried batch replaces its own files, which is why stops and
-batch sizes leave the result as it is.
+of their spans. These lie in the few buckets that the batch touches, however
+long the history is. A retried batch replaces its own files, which is why stops
+and batch sizes leave the result as it is.
 """
 
 from __future__ import annotations
@@ -17,6 +18,9 @@ from shopflow.sources.tables import table_path
 
 COLUMNS = ["trace_id", "seq", "ts", "kind", "node", "method", "page", "tables", "dur_ms", "status"]
 
+#: Folders that traces are dealt into. A history keeps the number it was begun with.
+BUCKETS = 64
+
 
 def _status(spark: SparkSession, name: str):
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
@@ -52,7 +56,12 @@ def touched_traces(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
 
     Spans without a readable time are left out.
     """
-    write_batch(batch.where(parse_span_time("ts").isNotNull()).select(*COLUMNS), batch_id, path)
-    schema = batch.select(*COLUMNS, F.lit(0).cast("bigint").alias("batch_id")).schema
-    seen = batch.sparkSession.read.schema(schema).parquet(path).where(F.col("batch_id") <= batch_id)
+    bucket = F.pmod(F.xxhash64("trace_id"), F.lit(BUCKETS)).cast("int")
+    rows = batch.where(parse_span_time("ts").isNotNull()).select(*COLUMNS, bucket.alias("bucket"),
+                                                                 F.lit(batch_id).cast("bigint").alias("batch_id"))
+    rows.repartition("bucket").sortWithinPartitions("bucket", "trace_id").write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch_id").parquet(path)
+    touched = [r.bucket for r in rows.select("bucket").distinct().collect()]  # at most BUCKETS rows
+    seen = batch.sparkSession.read.schema(rows.schema).parquet(path) \
+        .where(F.col("bucket").isin(touched) & (F.col("batch_id") <= batch_id)).drop("bucket")
     return seen.join(seen.where(F.col("batch_id") == batch_id).select("trace_id").distinct(), "trace_id", "left_semi")

@@ -1,13 +1,14 @@
 """Streams against a sequential replay, across micro-batches and a restart."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from shopflow.operators.traces import ServiceMap
 from shopflow.plans import streams
 from shopflow.streaming import edge_counts, trace_sessions
-from shopflow.streaming.history import span_stream
+from shopflow.streaming.history import span_stream, touched_traces
 from tests.compare import assert_rows_equal
 from tests.trace_replay import _parse, lit_nodes
 
@@ -93,6 +94,21 @@ def test_late_spans_count_in_both_streams(spark, tmp_path):
     assert closed == {"t", "v"}
 
 
+def test_a_small_batch_reads_a_small_share_of_the_history(spark, root, tmp_path):
+    spans = spark.read.parquet(f"{root}/spans.parquet")
+    path = str(tmp_path / "history")
+    touched_traces(spans, 0, path)
+    one = spans.where(F.col("ts") != "").limit(1)
+    found = touched_traces(one.withColumn("seq", F.lit(-1).cast("bigint")), 1, path)
+    trace = one.first().trace_id
+    expected = spans.where((F.col("trace_id") == trace) & F.col("ts").like("20%")).count() + 1
+    assert found.count() == expected
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    (bucket,) = set(re.findall(r"PartitionFilters: \[[^]]*?bucket#\d+ (?:= |IN \()(\d+)", plan))
+    folders = list((tmp_path / "history").glob("bucket=*"))
+    assert tmp_path / "history" / f"bucket={bucket}" in folders and len(folders) > 32
+
+
 def test_session_feed_equals_sessions_of_all_spans(spark, root):
     smap = ServiceMap(spark.read.parquet(f"{root}/service_map.parquet"))
     final = trace_sessions.sessionize(spark.read.parquet(f"{root}/spans.parquet"), smap)
