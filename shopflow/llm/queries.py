@@ -109,8 +109,8 @@ TOXIC_FROM = 0.3
 
 
 def held_out():
-    """Whether a document's label is kept for testing: a quarter, by the checksum of its id."""
-    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    """Whether a document's label is kept for testing: a quarter, by the checksum of its id; never without one."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

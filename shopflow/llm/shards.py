@@ -77,14 +77,17 @@ def number_slots(df: DataFrame, shard: str, key: str, buckets: int, to: str = "s
     Rows are numbered within hash buckets of their key, and each bucket starts
     where the ones before it end, so no task sorts a whole shard. ``buckets``
     spreads the work of a shard; the offsets are one row per shard and bucket.
+    Rows without a key come first in their bucket, equal keys in any order. Rows need
+    a shard. An empty table stays empty, and a column named ``to`` is replaced.
     """
     part = F.pmod(F.xxhash64(F.col(f"`{key}`"), F.lit("slot")), F.lit(buckets))
-    rows = df.withColumn("_bucket", part)
-    sizes = rows.groupBy(F.col(shard).alias("_shard"), F.col("_bucket").alias("_part")).count()
-    before = "sum(count) over (partition by _shard order by _part) - count"
-    offsets = sizes.select("_shard", "_part", F.expr(before).alias("_before"))
-    within = F.expr(f"row_number() over (partition by `{shard}`, _bucket order by `{key}`) - 1")
-    return (rows.withColumn("_within", within)
-            .join(offsets, (F.col(shard) == F.col("_shard")) & (F.col("_bucket") == F.col("_part")))
-            .withColumn(to, (F.col("_within") + F.col("_before")).cast("long"))
-            .drop("_bucket", "_within", "_shard", "_part", "_before"))
+    # Everything travels in one column, so that no name can clash with the row's own.
+    rows = df.select(F.struct(*df.columns).alias("row"), F.col(shard).alias("shard"), F.col(key).alias("key"),
+                     part.alias("part"))
+    sizes = rows.groupBy("shard", "part").count()
+    before = F.expr("sum(count) over (partition by shard order by part) - count")
+    offsets = sizes.select("shard", "part", before.alias("before"))
+    within = F.expr("row_number() over (partition by shard, part order by key) - 1")
+    numbered = rows.withColumn("within", within).join(offsets, ["shard", "part"])
+    slot = (F.col("within") + F.col("before")).cast("long")
+    return numbered.select(*[F.col(f"row.`{c}`") for c in df.columns if c != to], slot.alias(to))

@@ -39,6 +39,8 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     place = np.arange(len(solid), dtype=np.int32) - np.repeat(starts.astype(np.int32), lengths)
     values = _BYTE[_LOWER[data[solid]]]
     values *= _PLACE[place & 4095]
+    far = np.flatnonzero(place > 4095)  # in very long words, every further stretch has factors of its own
+    values[far] *= mix((place[far] >> 12).astype(np.uint64)) | np.uint64(1)
     hashes = np.add.reduceat(values, starts) + lengths.astype(np.uint64)
     return mix(hashes), np.searchsorted(solid[starts], offsets)
 

@@ -30,3 +30,22 @@ def test_rows_without_id_and_repeated_rows(spark, small_root):
     once = stored(corpus_pipeline.keep_one_of_each_group(spark, docs, small_root))
     alone = corpus_pipeline.keep_one_of_each_group(spark, documents, small_root)
     assert sorted(r.doc_id for r in once.collect()) == sorted(r.doc_id for r in alone.collect())
+
+
+def test_odd_rows_pass_every_stage(spark, small_root):
+    documents = spark.read.parquet(f"{small_root}/documents.parquet")
+    odd = spark.createDataFrame([(-1, None, None, None, None), (-2, "", None, None, 0), (None, "word " * 60_000, None, None, 0)],
+                                documents.schema)
+    # Names that a stage could want for itself.
+    docs = documents.limit(20).union(odd).withColumn("row", F.lit("kept")).withColumn("_id", F.lit(1)).withColumn("at", F.lit(2))
+    for rows in (docs, docs.limit(0)):
+        left = rows
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            left = stored(stage(spark, left, small_root))
+            assert left.columns == docs.columns
+        ends = {r.doc_id: r for r in corpus_pipeline.encode(spark, left, small_root).collect()}
+        if rows is docs:
+            assert ends[-1].n_tokens == ends[-2].n_tokens == 0 < ends[None].n_tokens
+            assert {r.row for r in ends.values()} == {"kept"}
+        else:
+            assert not ends

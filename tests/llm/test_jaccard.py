@@ -64,3 +64,10 @@ def test_components_of_chains_and_stars(spark):
     df = spark.createDataFrame(edges, "a bigint, b bigint")
     found = {r.node: r.component for r in connected_components(df).collect()}
     assert found == {**{i: 0 for i in range(41)}, **{100 + i: 100 for i in range(30)}, 200: 100}
+
+
+def test_very_long_words_with_swapped_halves_differ(spark):
+    rng = random.Random(8)
+    one, other = ("".join(rng.choices("abcdefgh", k=4096)) for _ in range(2))
+    df = spark.createDataFrame([(1, one + other), (2, other + one), (3, one + other)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in jaccard.components(df).collect()} == {1: 1, 2: 2, 3: 1}
