@@ -37,13 +37,11 @@ def terms_of(word: str) -> list[str]:
 class Settings:
     """What is learned from, and what makes a term telling.
 
-    ``examples`` bounds the labelled rows and ``terms`` the terms kept. A term
-    must come in ``least_texts`` examples, depend on the label beyond chance
+    ``examples`` bounds the labelled rows, and thereby the terms. A term must come in ``least_texts`` examples, depend on the label beyond chance
     (``least_chi2``) and explain at least the share ``least_effect`` of it, so that
     more examples don't let in ever weaker terms.
     """
     examples: int = 20_000
-    terms: int = 2_000
     least_texts: int = 4
     least_chi2: float = 20.0
     least_effect: float = 0.005
@@ -76,7 +74,7 @@ def telling_terms(examples: DataFrame, settings: Settings) -> list[str]:
     chi2 = n * off * off / (clean * toxic * has * (n - has))
     least = max(settings.least_chi2, settings.least_effect * n)
     best = sums.where((F.col("term") != "") & (has < n)).withColumn("chi2", chi2).where(F.col("chi2") >= least) \
-        .orderBy(F.desc("chi2"), "term").limit(settings.terms)
+        .orderBy(F.desc("chi2"), "term")
     return [r["term"] for r in best.collect()]
 
 
