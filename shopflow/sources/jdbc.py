@@ -60,7 +60,7 @@ def land_from_jdbc(spark: SparkSession, url: str, properties: dict[str, str],
             typed = raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
                                  for f in declared.fields])
             stamped = stamp_ingest(typed, run_id, load_date, dt.datetime.now(), source_system)
-            landed[table] = store.write_counted(stamped, "bronze", table, "_load_date")[1]
+            landed[table] = store.write_counted(stamped, "bronze", table, ("_load_date", load_date)).rows
         except Exception:
             landed[table] = 0
     return landed
