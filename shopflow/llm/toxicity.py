@@ -37,9 +37,10 @@ def terms_of(word: str) -> list[str]:
 class Settings:
     """What is learned from, and what makes a term telling.
 
-    ``examples`` bounds the labelled rows, and thereby the terms. A term must come in ``least_texts`` examples, depend on the label beyond chance
-    (``least_chi2``) and explain at least the share ``least_effect`` of it, so that
-    more examples don't let in ever weaker terms.
+    ``examples`` bounds the labelled rows, and thereby the terms. A term must come
+    in ``least_texts`` examples, depend on the label beyond chance (``least_chi2``) and
+    explain at least the share ``least_effect`` of it, so that more examples don't let
+    in ever weaker terms.
     """
     examples: int = 20_000
     least_texts: int = 4
