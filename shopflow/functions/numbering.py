@@ -1,54 +1,38 @@
 """Gap-free row numbers over a whole DataFrame without a single-task sort.
 
 A global ``row_number()`` with no partition moves every row into one task.
-Here rows are cut into buckets by quantiles of the ordering column (a pure
-function of the value, so recomputation is stable), each bucket is numbered
-by its own window, and each bucket's offset is the running total of the
-bucket sizes, a table with one row per bucket.
+Here rows are range-partitioned by the ordering column and stored with their
+place in their partition. A partition's offset is the running total of the
+sizes before it, a table with one row per partition.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.session import written
 
-def number_rows(df: DataFrame, order_col: str, out_col: str = "row_no",
-                rows_per_bucket: int = 2_000_000) -> DataFrame:
+#: ``monotonically_increasing_id`` holds the partition above this many bits, and the row's place below.
+PLACE_BITS = 33
+
+
+def number_rows(df: DataFrame, order_col: str, out_col: str = "row_no") -> DataFrame:
     """Add ``out_col`` = 1, 2, ... following ascending ``order_col``.
 
     ``order_col`` must be non-null and unique (ties are numbered in an
-    unspecified order).
+    unspecified order). Numbers are settled by storing the rows once, so a
+    recomputed task can't change them.
     """
-    total = df.count()
-    n_buckets = max(1, -(-total // rows_per_bucket))
-    if n_buckets == 1:
-        bounds: list[float] = []
-    else:
-        probs = [i / n_buckets for i in range(1, n_buckets)]
-        bounds = sorted(set(df.approxQuantile(order_col, probs, 0.001)))
-    if bounds:
-        # Binary search over the bounds; the double cast is monotone, so
-        # buckets stay ranges of the ordering column.
-        staged = df.withColumn("_order_value", F.col(order_col).cast("double"))
-        with_bucket = (Bucketizer(splits=[float("-inf"), *bounds, float("inf")],
-                                  inputCol="_order_value", outputCol="_bucket")
-                       .transform(staged).drop("_order_value"))
-    else:
-        with_bucket = df.withColumn("_bucket", F.lit(0.0))
-    sizes = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    # One row per bucket: a tiny window.
-    offsets = sizes.select(
-        "_bucket",
-        (F.sum("_size").over(Window.orderBy("_bucket")
-                             .rowsBetween(Window.unboundedPreceding, 0))
-         - F.col("_size")).alias("_offset"))
-    local = with_bucket.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col)))
-    return (local.join(F.broadcast(offsets), "_bucket")
-            .withColumn(out_col, F.col("_offset") + F.col("_local"))
-            .drop("_bucket", "_offset", "_local"))
+    placed = written(df.repartitionByRange(order_col).sortWithinPartitions(order_col)
+                     .withColumn("_id", F.monotonically_increasing_id()), "numbered")
+    placed = placed.withColumn("_part", F.shiftright("_id", PLACE_BITS))
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    # One row per partition: a tiny window.
+    offsets = sizes.select("_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"))
+    place = F.col("_id").bitwiseAND(F.lit(2 ** PLACE_BITS - 1))
+    return (placed.join(F.broadcast(offsets), "_part")
+            .withColumn(out_col, F.col("_offset") + place + 1).drop("_id", "_part", "_offset"))
 
 
 def count_below(df: DataFrame, value: str, out_col: str, buckets: int = 200) -> DataFrame:

@@ -5,29 +5,16 @@ Each operator takes the current table and a table of requests ordered by
 updated in place: results are new DataFrames that callers write to a new
 location.
 
-Order-dependent folds (stock adjustments with a floor at zero) cannot be
-split into independent parts, so they run as a streaming fold: requests
-are hash-partitioned by product, sorted by (product, seq) inside each
-partition, and ``mapInPandas`` walks the sorted rows carrying one running
-balance. No group is ever held in memory whole; a product with very many
-requests costs time in one task but not memory.
+Stock adjustments depend on their order; ``stock_ledger`` replays them.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions.numbering import number_rows
-
-# The fold below runs in Python workers; ship it by value so workers need
-# no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from shopflow.operators.stock_ledger import ADJUSTED, REFUSED, replay_stock
 
 PRODUCT_COLUMNS = ["product_id", "product_name", "supplier_id", "category_id",
                    "quantity_per_unit", "unit_price", "units_in_stock", "units_on_order",
@@ -102,57 +89,21 @@ def update_employees(employees: DataFrame, updates: DataFrame) -> DataFrame:
                       EMPLOYEE_EDITABLE, EMPLOYEE_COLUMNS)
 
 
-FOLD_SCHEMA = ("seq bigint, product_id bigint, accepted boolean, stock_after int, "
-               "reason string")
-
-
-def _fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Walk (product, seq)-sorted requests carrying each product's balance."""
-    current = object()
-    balance = None
-    for pdf in batches:
-        seqs, pids, accepted, after, reasons = [], [], [], [], []
-        for pid, seq, adj, known, start in zip(pdf["product_id"], pdf["seq"],
-                                               pdf["adjustment"], pdf["known"],
-                                               pdf["start_balance"]):
-            if pid != current:
-                current = pid
-                balance = None if pd.isna(start) else int(start)
-            seqs.append(seq)
-            pids.append(pid)
-            if not known:
-                accepted.append(False)
-                after.append(None)
-                reasons.append("unknown_product")
-            elif balance is None:
-                accepted.append(False)
-                after.append(None)
-                reasons.append("no_balance")
-            elif pd.isna(adj) or balance + int(adj) < 0:
-                accepted.append(False)
-                after.append(balance)
-                reasons.append("negative_stock" if not pd.isna(adj) else "no_adjustment")
-            else:
-                balance += int(adj)
-                accepted.append(True)
-                after.append(balance)
-                reasons.append(None)
-        yield pd.DataFrame({
-            "seq": pd.array(seqs, dtype="Int64"), "product_id": pd.array(pids, dtype="Int64"),
-            "accepted": pd.array(accepted, dtype="boolean"),
-            "stock_after": pd.array(after, dtype="Int32"), "reason": pd.array(reasons, dtype="string")})
-
-
 def fold_adjustments(requests: DataFrame) -> DataFrame:
     """Apply signed adjustments in seq order per product with a floor at zero.
 
     ``requests``: seq, product_id, adjustment, known (the product exists at
     that point), start_balance (the product's stock before the batch).
     """
-    staged = (requests.select("seq", "product_id", "adjustment", "known", "start_balance")
-              .repartition("product_id")
-              .sortWithinPartitions("product_id", "seq"))
-    return staged.mapInPandas(_fold_partition, FOLD_SCHEMA)
+    missing = F.col("adjustment").isNull()
+    moves = requests.withColumns({"rule": F.when(missing, REFUSED).otherwise(ADJUSTED),
+                                  "amount": F.coalesce("adjustment", F.lit(0))})
+    walked = replay_stock(moves.where("known AND start_balance IS NOT NULL"))
+    reason = F.when(~F.col("accepted"), F.when(F.col("rule") == REFUSED, "no_adjustment").otherwise("negative_stock"))
+    rest = requests.where("NOT known OR start_balance IS NULL").select(
+        "seq", "product_id", F.lit(False).alias("accepted"), F.lit(None).cast("int").alias("stock_after"),
+        F.when(F.col("known"), "no_balance").otherwise("unknown_product").alias("reason"))
+    return walked.select("seq", "product_id", "accepted", "stock_after", reason.alias("reason")).unionByName(rest)
 
 
 def adjust_stock(products: DataFrame, adjustments: DataFrame) -> DataFrame:

@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 from shopflow import DEFAULT_LOAD_DATE
 from shopflow.functions.numbering import count_below
 from shopflow.plans.inputs import LoadInputs
-from shopflow.session import run_dir
-
-
-def _written(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` stored once, for rankings that read it several times."""
-    path = f"{run_dir(spark, purpose)}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+from shopflow.session import written
 
 
 def bought_together(spark: SparkSession, root: str, load_date: str = DEFAULT_LOAD_DATE) -> DataFrame:
@@ -45,7 +38,7 @@ def customer_segments(spark: SparkSession, root: str, load_date: str = DEFAULT_L
               .join(values, "order_id", "left").groupBy("customer_id")
               .agg(F.datediff(day, F.max("order_date")).alias("recency_days"), F.count("*").alias("frequency"),
                    F.coalesce(F.sum("value"), F.lit(0)).cast("decimal(20,2)").alias("monetary")))
-    scored = _written(spark, buyers.withColumn("nearness", -F.col("recency_days")), "customer-segments")
+    scored = written(buyers.withColumn("nearness", -F.col("recency_days")), "customer-segments")
     n = scored.count()
     for measure, score in (("nearness", "recency_score"), ("frequency", "frequency_score"),
                            ("monetary", "monetary_score")):
@@ -85,6 +78,6 @@ def stock_cover_days(spark: SparkSession, root: str, load_date: str = DEFAULT_LO
     cover = (F.when(F.col("quantity_28d") > 0, hundredths).cast("decimal(20,0)") / 100).cast("decimal(20,2)")
     no_end = F.lit(10 ** 15).cast("decimal(20,2)")  # no sales: lasts longer than any other
     rows = products.withColumn("cover_days", cover).withColumn("lasts", F.coalesce("cover_days", no_end))
-    return count_below(_written(spark, rows, "stock-cover"), "lasts", "sooner").select(
+    return count_below(written(rows, "stock-cover"), "lasts", "sooner").select(
         "product_id", "product_name", "units_in_stock", "quantity_28d", "cover_days",
         (F.col("sooner") + 1).alias("urgency_rank"))

@@ -53,10 +53,11 @@ def primary_key_audit(spark: SparkSession, root: str, load_date: str = DEFAULT_L
 def foreign_key_audit(spark: SparkSession, root: str, load_date: str = DEFAULT_LOAD_DATE) -> DataFrame:
     """Orphan rows and values for every foreign key of the order model."""
     i = LoadInputs(spark, root, load_date)
-    parts = [quality.orphan_audit(i.current(child, col), child, col,
-                                  i.current(parent), parent, key)
-             for child, col, parent, key in FOREIGN_KEYS]
-    return reduce(DataFrame.unionByName, parts)
+    columns: dict[str, list[str]] = {}
+    for child, col, parent, key in FOREIGN_KEYS:
+        columns.setdefault(child, []).append(col)
+        columns.setdefault(parent, []).append(key)
+    return quality.orphan_audit({t: i.current(t, *used) for t, used in columns.items()}, FOREIGN_KEYS)
 
 
 def column_contract_audit(spark: SparkSession, root: str,

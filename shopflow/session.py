@@ -6,7 +6,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     # Re-plan at runtime: coalesce small shuffle partitions, split skewed
@@ -74,6 +74,14 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base}/{purpose}/{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` stored once under the work folder, for jobs that read it several times."""
+    spark = df.sparkSession
+    path = f"{run_dir(spark, purpose)}/rows"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def stable_dir(spark: SparkSession, purpose: str, key: str = "") -> str:
     """The same folder under the work folder for every call with this key."""
     base = work_dir(spark)

@@ -40,7 +40,7 @@ def test_rules_pass_and_fail(spark):
 def test_orphans_ignore_nulls_and_compare_exactly(spark):
     child = spark.createDataFrame([("ABCDE",), ("abcde",), (None,), (" ABCDE",), ("abcde",)], "c string")
     parent = spark.createDataFrame([("ABCDE",)], "p string")
-    row = quality.orphan_audit(child, "orders", "c", parent, "customers", "p").first()
+    row = quality.orphan_audit({"orders": child, "customers": parent}, [("orders", "c", "customers", "p")]).first()
     assert (row.orphan_rows, row.orphan_values) == (3, 2)
 
 

@@ -9,9 +9,9 @@ from shopflow.operators import business, changes, cleanse
 from shopflow.operators.current import current_rows
 
 
-def test_number_rows_is_gap_free_across_buckets(spark):
-    df = spark.range(0, 5000).select((F.col("id") * 7 + 3).alias("seq"))
-    got = number_rows(df, "seq", rows_per_bucket=300).orderBy("seq").collect()
+def test_number_rows_is_gap_free_across_partitions(spark):
+    df = spark.range(5000, 0, -1).select((F.col("id") * 7 + 3).alias("seq"))
+    got = number_rows(df, "seq").orderBy("seq").collect()
     assert [r.row_no for r in got] == list(range(1, 5001))
 
 
