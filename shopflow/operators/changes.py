@@ -135,13 +135,16 @@ def place_orders(orders: DataFrame, customers: DataFrame, products: DataFrame,
     A request applies whole or not at all. It is rejected when its customer
     is unknown, an item names an unknown product, or two items name one
     product. The k-th accepted request gets order id max + k (10000 + k
-    when there are no orders).
+    when there are no orders). Products with a ``created_seq`` exist for later
+    requests only.
     """
     items = checkouts.select("seq", F.posexplode_outer("items").alias("pos", "item"))
-    known = products.select("product_id", F.lit(True).alias("_known"))
+    since = F.col("created_seq") if "created_seq" in products.columns else F.lit(None)
+    known = products.select("product_id", since.cast("bigint").alias("_since"), F.lit(True).alias("_product"))
+    exists = F.when(F.coalesce(F.col("_since") < F.col("seq"), F.lit(True)), F.col("_product"))
     item_rows = (items.where(F.col("item").isNotNull())
                  .select("seq", "pos", "item.*")
-                 .join(known, "product_id", "left"))
+                 .join(known, "product_id", "left").withColumn("_known", exists))
     per_request = item_rows.groupBy("seq").agg(
         F.count(F.lit(1)).alias("item_count"),
         F.count_if(F.col("_known").isNull()).alias("unknown_items"),

@@ -212,5 +212,16 @@ class LayerStore:
         """The table as it stands now."""
         return self.spark.table(self.qualified(layer, name))
 
+    def reopen(self, layer: str, name: str, partition: str) -> bool:
+        """Whether a partitioned table is there; one that an earlier session wrote is registered again."""
+        path = self.path(layer, name)
+        for folder in [] if self.exists(layer, name) else self._folders(path):
+            version = self._current(f"{path}/{folder}")
+            if version:
+                rows = self.spark.read.parquet(f"{path}/{folder}/{version}")
+                self._point(layer, name, rows.withColumn(partition, F.lit("")), path, partition)
+                break
+        return self.exists(layer, name)
+
     def exists(self, layer: str, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database(layer)}.{name}")
