@@ -2,8 +2,8 @@
 
 Numbers, names and units become typed placeholders. Windows of template words
 are hashed and joined between texts and benchmark items. Where they meet, the
-words behind the placeholders are compared: a re-parameterised copy puts the
-same new value wherever the item repeats an old one. Windows of the words themselves
+words behind the placeholders are compared: a re-parameterised copy mostly puts
+the same new value wherever the item repeats an old one. Windows of the words themselves
 are joined as well: they find copies in any case, and items that are short or
 mostly numbers. Everything is built from DataFrame functions.
 """
@@ -24,7 +24,7 @@ MARK = "§"
 
 #: Signs and white space between words, written as ranges because these are read fastest.
 _BETWEEN = r"[\x00-/:-@\[-`{-\u00A6\u00A8\u00A9\u00AB-\u00B4\u00B6-\u00B9\u00BB-\u00BF\u00D7\u00F7\u2000-\u206F\u3000-\u303F]+"
-_NAME = r"([A-Z\u00C0-\u00DE](?<!\p{L}.)\p{Ll}+)"
+_NAME = r"([A-Z\u00C0-\u00DE\u0386-\u03AB\u0400-\u042F](?<!\p{L}.)\p{Ll}+)"
 
 
 def template_words(text: Column, values: bool = False) -> Column:
@@ -110,19 +110,36 @@ def _matching_runs(texts: DataFrame, known: DataFrame) -> DataFrame:
         & F.when(begin >= 0, run_hash == F.col("hash"))).withColumn("place", begin).select(found)
 
 
-def _consistent(pairs: Column) -> Column:
-    """Whether each benchmark value stands against one value of the text everywhere."""
-    slots = F.array_distinct(F.filter(pairs, lambda p: p["was"].startswith(MARK)))
-    return F.size(slots) == F.size(F.array_distinct(F.transform(slots, lambda p: p["was"])))
+def _consistent(pairs: Column, least: float) -> Column:
+    """Whether at least the share ``least`` of an item's repeated values stand against their usual new value.
+
+    A number can play two parts in a question, so one that gets two new values
+    doesn't speak against a copy whose other slots agree. Without repeated
+    values nothing disagrees.
+    """
+    slots = F.filter(pairs, lambda p: p["was"].startswith(MARK))
+
+    def count(value: Column) -> Column:
+        same = F.filter(slots, lambda p: p["was"] == value)
+        usual = F.array_max(F.transform(same, lambda p: F.size(F.filter(same, lambda q: q["now"] == p["now"]))))
+        return F.struct(F.size(same).alias("all"), usual.alias("usual"))
+
+    repeated = F.filter(F.transform(F.array_distinct(F.transform(slots, lambda p: p["was"])), count),
+                        lambda c: c["all"] > 1)
+
+    def total(name: str) -> Column:
+        return F.aggregate(repeated, F.lit(0), lambda n, c: n + c[name])
+
+    return total("usual") >= least * total("all")
 
 
 def find_leaks(df: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
-               item: str = "item_id", width: int = 6, least: float = 0.6) -> DataFrame:
+               item: str = "item_id", width: int = 6, least: float = 0.6, agreeing: float = 0.6) -> DataFrame:
     """``key``, items and coverage of every text that holds a benchmark item, as it is or re-parameterised.
 
     An item counts when windows of ``width`` words cover at least the share ``least``
-    of its words: windows of equal words, and those of template words in copies that
-    agree in their slots. An item shorter than a window counts where all its words
+    of its words: windows of equal words, and those of template words in copies where
+    at least the share ``agreeing`` of the repeated values are replaced alike. An item shorter than a window counts where all its words
     stand in a row; one of a single word says nothing and is left out. Null and empty
     texts hold no item. Rows that share a key count as one text.
     """
@@ -150,7 +167,7 @@ def find_leaks(df: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: s
     pairs = F.transform("typed", lambda i: F.struct(
         F.get("words", i).alias("was"), F.get("new", i + F.col("shift")).alias("now")))
     agreed = runs.join(likely, ["id", "item"]).join(items.drop("width"), "item").join(new, "id").withColumn(
-        "covered", F.when(_consistent(pairs), F.array_union("equal", "typed")).otherwise(F.col("equal")))
+        "covered", F.when(_consistent(pairs, agreeing), F.array_union("equal", "typed")).otherwise(F.col("equal")))
     share = F.size(F.array_distinct(F.flatten(F.collect_list("covered")))) / F.first(size)
     return agreed.groupBy("id", "item").agg(share.alias("share")).where(F.col("share") >= least) \
         .groupBy(F.col("id").alias(key)) \

@@ -6,7 +6,10 @@ from shopflow.llm import decontaminate
 QUESTION = ("On the way to market young Mary buys 12 apples for 3 dollars each and gives Mary's friend 12 pears. "
             "How many coins does she keep at the end?")
 COPIED = QUESTION.replace("Mary", "Peter").replace("12", "47").replace("3 dollars", "8 euros")
-MUDDLED = COPIED.replace("47 pears", "99 pears")
+# One number gets two new values; then no repeated name or number is replaced alike.
+TWO_PARTS = COPIED.replace("47 pears", "99 pears")
+MUDDLED = TWO_PARTS.replace("Peter's", "Anna's")
+RUSSIAN = ("Утром Мария купила 5 яблок и съела 2 яблока, сколько яблок осталось в корзине")
 PLAIN = "rivers carry sand from distant hills towards quiet seas where it settles slowly over long ages"
 
 
@@ -23,10 +26,10 @@ def test_leaks_with_new_values_are_found(spark, benchmark):
     words = PLAIN.split()
     texts = [f"before this. {QUESTION} after", f"nothing new here {COPIED}", MUDDLED, "+++ ".join(PLAIN.upper().split()),
              " ".join(words[:7]) + " into other lands and never come back to where they began", None, "", "rivers",
-             (PLAIN + ". ") * 300, " ".join(reversed(words))]
+             (PLAIN + ". ") * 300, " ".join(reversed(words)), TWO_PARTS]
     df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id bigint, text string, item string")
     found = {r.doc_id: r["items"] for r in decontaminate.find_leaks(df, benchmark).collect()}
-    assert found == {0: [1], 1: [1], 3: [2], 8: [2]}
+    assert found == {0: [1], 1: [1], 3: [2], 8: [2], 10: [1]}
 
 
 def test_empty_tables(spark, benchmark):
@@ -48,3 +51,10 @@ def test_copies_in_any_case_and_short_items_are_found(spark, benchmark):
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     found = {r.doc_id: r["items"] for r in decontaminate.find_leaks(df, items).collect()}
     assert found == {0: [1], 1: [1], 2: [5], 3: [6], 5: [7]}
+
+
+def test_names_in_other_alphabets_are_placeholders(spark, benchmark):
+    items = spark.createDataFrame([(1, RUSSIAN)], "item_id bigint, text string")
+    copy = RUSSIAN.replace("Мария", "Ольга").replace("5", "9")
+    df = spark.createDataFrame([(1, copy), (2, copy.lower()[::-1])], "doc_id bigint, text string")
+    assert [r.doc_id for r in decontaminate.find_leaks(df, items).collect()] == [1]
