@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow import DEFAULT_LOAD_DATE
 from shopflow.functions.numbering import count_below
+from shopflow.operators import suggest
 from shopflow.plans.inputs import LoadInputs
-from shopflow.session import written
+from shopflow.session import run_dir, written
+from shopflow.sources.store import LayerStore
 
 
 def bought_together(spark: SparkSession, root: str, load_date: str = DEFAULT_LOAD_DATE) -> DataFrame:
@@ -81,3 +84,32 @@ def stock_cover_days(spark: SparkSession, root: str, load_date: str = DEFAULT_LO
     return count_below(written(rows, "stock-cover"), "lasts", "sooner").select(
         "product_id", "product_name", "units_in_stock", "quantity_28d", "cover_days",
         (F.col("sooner") + 1).alias("urgency_rank"))
+
+
+def dated_purchases(inputs: LoadInputs) -> DataFrame:
+    """Customer, product and date of every line of a known customer's dated order."""
+    orders = inputs.orders("order_date", "customer_id").where("order_date IS NOT NULL") \
+        .join(inputs.customers("company_name").select("customer_id"), "customer_id", "left_semi")
+    return inputs.details("quantity").select("order_id", "product_id").join(orders, "order_id") \
+        .select("customer_id", "product_id", "order_date")
+
+
+def suggest_products(spark: SparkSession, root: str, load_date: str = DEFAULT_LOAD_DATE, cut: str = "2025-10-01",
+                     k: int = 10, model_dir: str | None = None, store: LayerStore | None = None) -> DataFrame:
+    """Active products that each customer hasn't bought before ``cut`` and is likeliest to buy next.
+
+    Only purchases before ``cut`` are learned from. The model is kept under
+    ``model_dir`` (a new folder in the work area by default), and the suggestions
+    are written to the gold table product_suggestions.
+    """
+    inputs = LoadInputs(spark, root, load_date)
+    early = written(dated_purchases(inputs).where(F.col("order_date") < F.lit(cut).cast("date")), "purchases")
+    places = written(suggest.popularity(early, inputs.products("discontinued").where("discontinued = 0")), "places")
+    counts = suggest.counted(early, places)
+    if counts.where("place IS NOT NULL").isEmpty():
+        made = counts.select("customer_id", F.lit(1).alias("rank"), F.lit(None).cast("bigint").alias("product_id")).limit(0)
+    else:
+        path = f"{model_dir or run_dir(spark, 'suggestions')}/model"
+        suggest.fit(counts).write().overwrite().save(path)
+        made = suggest.suggest(counts, places, ALSModel.load(path), k)
+    return (store or LayerStore(spark)).write_snapshot(made, "gold", "product_suggestions")
