@@ -2,6 +2,7 @@ import datetime as dt
 
 import pytest
 
+from shopflow.operators import marts
 from shopflow.operators.quality import compare_versions
 from shopflow.plans import sales, sales_sql
 from shopflow.sources.schemas import schema_of
@@ -54,3 +55,15 @@ def test_accepted_and_quarantined_lines_are_the_landed_ones(spark, root, tmp_pat
     assert compare_versions(landed, both).first().same_rows and kept_out.count() > 0
     keys = store.read("silver", "order_lines_accepted").select("order_id", "product_id")
     assert keys.count() == keys.distinct().count()
+
+
+def test_orders_are_joined_by_sorting_however_small_they_look(spark):
+    details = spark.range(1, 2).selectExpr("id AS order_id", "id + 6 AS product_id", "2 AS quantity", "3.0 AS line_total")
+    orders = spark.range(1, 2).selectExpr("id AS order_id", "'A' AS customer_id", "DATE'2025-10-01' AS order_date")
+    products = spark.sql("SELECT 7L AS product_id, 'Tea' AS product_name, 1L AS category_id")
+    customers = spark.sql("SELECT 'A' AS customer_id, 'Alder' AS company_name, 'FRANCE' AS country")
+    categories = spark.sql("SELECT 1L AS category_id, 'Drinks' AS category_name")
+    for mart in (marts.sales_by_product(details, products, orders), marts.sales_by_customer(details, orders, customers),
+                 marts.sales_by_category(details, products, orders, categories), marts.order_summary(orders, details)):
+        assert "SortMergeJoin [order_id" in mart._jdf.queryExecution().executedPlan().toString()
+        assert mart.count() == 1
