@@ -12,7 +12,7 @@ from shopflow.operators import forecast, ml
 from shopflow.plans.analysis import ml_training_set_frame
 from shopflow.plans.inputs import LoadInputs
 from shopflow.plans.sales import sales_by_product_frame
-from shopflow.session import run_dir
+from shopflow.session import run_dir, written
 from shopflow.sources.store import LayerStore
 
 
@@ -58,6 +58,7 @@ def sales_forecast(spark: SparkSession, root: str, load_date: str = DEFAULT_LOAD
     sales = sales_by_product_frame(LoadInputs(spark, root, load_date)).select(
         "product_id", month_start("order_year", "order_month").alias("order_date"), "total_sales") \
         .where(F.col("order_date").isNotNull())
+    sales = written(sales, "monthly-sales")
     past = forecast.histories(sales, first_month)
     path = f"{model_dir or run_dir(spark, 'sales-forecast')}/model"
     forecast.fit(past, months).write().overwrite().save(path)

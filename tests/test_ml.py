@@ -69,3 +69,8 @@ def test_a_single_month_is_repeated(spark):
     past = forecast.histories(sales, "2025-10-01")
     rows = forecast.predict(past, forecast.fit(past, 2), "2025-10-01", 2).collect()
     assert [round(r.predicted_sales, 6) for r in rows] == [12.0, 12.0]
+
+
+def test_forecast_works_out_monthly_sales_once(spark, small_root):
+    read = ml_jobs.sales_forecast(spark, small_root).inputFiles()
+    assert read and not [f for f in read if "bronze_" in f]
