@@ -67,3 +67,18 @@ def test_orders_are_joined_by_sorting_however_small_they_look(spark):
                  marts.sales_by_category(details, products, orders, categories), marts.order_summary(orders, details)):
         assert "SortMergeJoin [order_id" in mart._jdf.queryExecution().executedPlan().toString()
         assert mart.count() == 1
+
+
+def test_every_mart_reads_lines_and_orders_that_were_kept(spark):
+    details = spark.range(1, 9).selectExpr("id % 3 AS order_id", "id AS product_id", "2 AS quantity", "3.0 AS line_total")
+    orders = spark.range(1, 3).selectExpr("id AS order_id", "'A' AS customer_id", "DATE'2025-10-01' AS order_date")
+    names = spark.range(9).selectExpr("id AS product_id", "'Tea' AS product_name", "1L AS category_id", "'A' AS customer_id",
+                                      "'Alder' AS company_name", "'FRANCE' AS country", "'Drinks' AS category_name")
+    lines = marts.dated_lines(details, orders).persist()
+    try:
+        for mart in (marts.sales_by_product(details, names, orders), marts.sales_by_customer(details, orders, names),
+                     marts.sales_by_category(details, names, orders, names), marts.order_summary(orders, details)):
+            assert "InMemoryTableScan" in mart._jdf.queryExecution().executedPlan().toString()
+        assert [(r.line_count, r.total_sales) for r in marts.order_summary(orders, details).collect()] == [(6, 18)]
+    finally:
+        lines.unpersist()
