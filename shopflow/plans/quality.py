@@ -11,7 +11,7 @@ from shopflow import DEFAULT_AS_OF, DEFAULT_LOAD_DATE
 from shopflow.operators import monitor, quality
 from shopflow.operators.current import select_load
 from shopflow.plans.inputs import LoadInputs
-from shopflow.session import run_dir
+from shopflow.session import finely_divided, run_dir
 from shopflow.sources.schemas import PRIMARY_KEYS, SOURCE_TABLES
 from shopflow.sources.source_rules import FOREIGN_KEYS, MAX_LENGTH, NOT_NULL
 from shopflow.sources.store import LayerStore
@@ -52,7 +52,7 @@ def primary_key_audit(spark: SparkSession, root: str, load_date: str = DEFAULT_L
 
 def foreign_key_audit(spark: SparkSession, root: str, load_date: str = DEFAULT_LOAD_DATE) -> DataFrame:
     """Orphan rows and values for every foreign key of the order model."""
-    i = LoadInputs(spark, root, load_date)
+    i = LoadInputs(finely_divided(spark), root, load_date)
     columns: dict[str, list[str]] = {}
     for child, col, parent, key in FOREIGN_KEYS:
         columns.setdefault(child, []).append(col)

@@ -47,6 +47,26 @@ def build_session(master: str = "local[*]", app_name: str = "shopflow",
     return builder.getOrCreate()
 
 
+#: Landed rows compress so well that a task's memory can be ninety times the bytes it reads.
+SMALL_PARTITIONS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m"}
+MOST_PARTITIONS = 1000
+
+
+def finely_divided(spark: SparkSession) -> SparkSession:
+    """A session with the same settings and catalog in which a task gets few rows, however large the tables are.
+
+    Shuffles are cut into many partitions, which Spark joins again up to a few megabytes.
+    """
+    fine = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            fine.conf.set(key, value)
+    for key, value in SMALL_PARTITIONS.items():
+        fine.conf.set(key, value)
+    fine.conf.set("spark.sql.shuffle.partitions", max(MOST_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    return fine
+
+
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints, layered tables and stream state.
 

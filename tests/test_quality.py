@@ -58,3 +58,11 @@ def test_success_rate_without_runs_warns(spark):
     empty = spark.createDataFrame([], "entry_type string, status string, start_time timestamp")
     row = monitor.success_rate(empty, "2026-01-12").first()
     assert row.total_runs == 0 and row.success_rate is None and row.check == "WARN"
+
+
+def test_key_audit_runs_in_small_partitions(spark, small_root):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    audit = jobs.foreign_key_audit(spark, small_root)
+    assert audit.sparkSession.conf.get(size) == "4m" and spark.conf.get(size) == before
+    assert audit.sparkSession.conf.get("spark.sql.session.timeZone") == "UTC" and audit.count() == 8
