@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.operators.traces import ServiceMap
-from shopflow.session import stable_dir
+from shopflow.session import finely_divided, stable_dir
 from shopflow.sources.tables import read_table
 from shopflow.streaming import edge_counts, trace_sessions
 from shopflow.streaming.history import source_key, span_stream
@@ -17,9 +17,10 @@ from shopflow.streaming.history import source_key, span_stream
 
 def stream_edge_counts(spark: SparkSession, root: str, idle_seconds: int = 120) -> DataFrame:
     """Run the edge-count stream over the span table and return the current buckets."""
-    smap = ServiceMap(read_table(spark, root, "service_map"))
+    fine = finely_divided(spark)
+    smap = ServiceMap(read_table(fine, root, "service_map"))
     base = stable_dir(spark, "edge-counts", f"{source_key(spark, root)}|{idle_seconds}")
-    edge_counts.run_edge_counts(span_stream(spark, root), smap, base, f"{base}/progress", idle_seconds)
+    edge_counts.run_edge_counts(span_stream(fine, root), smap, base, f"{base}/progress", idle_seconds)
     return edge_counts.current_counts(spark, base)
 
 

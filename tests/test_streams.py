@@ -158,3 +158,14 @@ def test_sessions_chain_across_many_buckets(spark):
     got = sorted((r.session_start.second, r.session_end.second, r.span_count, r.failed)
                  for r in trace_sessions.sessionize(spans, smap, bucket_seconds=5).collect())
     assert got == [(0, 20, 11, True), (23, 24, 2, False), (30, 30, 1, False)]
+
+
+def test_edge_counts_run_in_small_partitions(spark, small_root, monkeypatch):
+    used, run = [], streams.edge_counts.run_edge_counts
+
+    def noted(spans, *rest):
+        used.append(spans.sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes"))
+        run(spans, *rest)
+
+    monkeypatch.setattr(streams.edge_counts, "run_edge_counts", noted)
+    assert streams.stream_edge_counts(spark, small_root).count() > 0 and used == ["4m"]
