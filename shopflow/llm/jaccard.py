@@ -4,7 +4,8 @@ Two sets whose Jaccard similarity reaches the threshold share a token among the
 first few tokens of each, whatever order all tokens are put in. Under every
 order used here rare tokens come first, so a text with too many shingles of its
 own drops out at once. The first order splits the texts into clusters that no
-link can leave; within a cluster only pairs that pass the other orders as well
+link can leave, and where a cluster of many unlike texts remains, further orders
+split it again. Within a cluster only pairs that pass the other orders as well
 are verified, in blocks. No pair of texts ever becomes a row: a block returns
 one link per text, enough to keep every text connected to its component.
 """
@@ -26,6 +27,8 @@ from shopflow.llm.shingles import mix, shingle_sets
 #: Tokens that a task gathers before it hands them on, and texts in a verified block.
 PACK_TOKENS = 500_000
 BLOCK_TEXTS = 512
+#: Further token orders that split clusters where many texts would be compared with all.
+SPLIT_ORDERS = (11, 12, 13)
 _LOW = np.uint64(2**48 - 1)
 _PACK = "part int, keys binary, sizes binary, counts binary, tokens binary"
 
@@ -247,6 +250,47 @@ def _near_pivots(texts: DataFrame, clusters: DataFrame, percent: int) -> DataFra
                        drop=("other", "other_size"))
 
 
+def _clusters(tokens: DataFrame) -> DataFrame:
+    """Cluster of every text (node) that shares a ``token`` with another one, directly or not."""
+    lowest = tokens.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+    edges = tokens.join(lowest.where("low < high"), "token").selectExpr("node as a", "low as b")
+    return connected_components(edges).withColumnRenamed("component", "cluster")
+
+
+def _with_near(texts: DataFrame, percent: int) -> DataFrame:
+    """Clustered texts with the most typical text of each large cluster, and whether they link to it."""
+    sizes = texts.groupBy("cluster").agg(F.count("*").alias("n"), F.max_by("node", "common").alias("pivot"))
+    sizes = sizes.select("cluster", F.when(F.col("n") > BLOCK_TEXTS, F.col("pivot")).alias("pivot"))
+    return stored(_near_pivots(texts, sizes, percent))
+
+
+def _split(texts: DataFrame, order: int) -> DataFrame:
+    """Texts in the smaller clusters that another token order leaves of theirs; lone texts drop out."""
+    def run(batch: pa.RecordBatch) -> list[pa.Array]:
+        found = [mix(_prefix(np.frombuffer(t, np.uint64), np.frombuffer(n, np.uint32), length, order)
+                     ^ mix(np.array([cluster]).view(np.uint64))).view(np.int64)
+                 for cluster, length, t, n in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
+        return [pa.array(found, pa.list_(pa.int64()))]
+
+    prefixes = add_columns(texts.select("node", "cluster", "length", "tokens", "texts"),
+                           ["cluster", "length", "tokens", "texts"], "prefix array<bigint>", run,
+                           drop=("cluster", "length", "tokens", "texts"))
+    clusters = _clusters(stored(prefixes.select("node", F.explode("prefix").alias("token"))))
+    return stored(texts.drop("cluster").join(clusters, "node"))
+
+
+def _split_crowded(texts: DataFrame, percent: int) -> DataFrame:
+    """``texts`` with those clusters split in which more than a block of texts don't link to the typical one."""
+    crowded = texts.groupBy("cluster").agg(F.count_if(~F.col("near")).alias("far")).where(F.col("far") > BLOCK_TEXTS)
+    crowded = stored(crowded.select("cluster"))
+    if crowded.isEmpty():
+        return texts
+    parts = texts.join(crowded, "cluster", "left_semi").drop("pivot", "near")
+    for order in SPLIT_ORDERS:
+        parts = _split(parts, order)
+    return texts.join(crowded, "cluster", "left_anti").unionByName(_with_near(parts, percent))
+
+
 def link_texts(texts: DataFrame, text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """Links (a, b) between set keys that connect exactly what pairwise links connect.
 
@@ -257,15 +301,9 @@ def link_texts(texts: DataFrame, text: str = "text", width: int = 5, percent: in
     packs = _spread_tokens(texts.select(text), width, parts)
     possible = stored(_possible_texts(_shared_tokens(packs, parts), percent))
 
-    tokens = possible.select("node", F.explode("prefix").alias("token"))
-    lowest = tokens.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    edges = tokens.join(lowest.where("low < high"), "token").selectExpr("node as a", "low as b")
-    clusters = connected_components(edges).withColumnRenamed("component", "cluster")
-    texts = stored(possible.drop("prefix").join(clusters, "node"))
-
-    sizes = texts.groupBy("cluster").agg(F.count("*").alias("n"), F.max_by("node", "common").alias("pivot"))
-    sizes = sizes.select("cluster", F.when(F.col("n") > BLOCK_TEXTS, F.col("pivot")).alias("pivot"))
-    texts = stored(_near_pivots(texts, sizes, percent))
+    clusters = _clusters(possible.select("node", F.explode("prefix").alias("token")))
+    texts = _with_near(stored(possible.drop("prefix").join(clusters, "node")), percent)
+    texts = _split_crowded(texts, percent)
 
     # What links to the pivot is connected; the others are compared with the whole cluster.
     def blocks(n):

@@ -1,6 +1,7 @@
 import itertools
 import random
 
+import numpy as np
 import pytest
 
 from shopflow.llm import jaccard
@@ -54,6 +55,19 @@ def test_same_as_all_pairs(spark, monkeypatch, block):
     assert found == plain_components(texts)
 
 
+def test_unlike_groups_of_a_crowded_cluster_are_parted(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_TEXTS", 4)
+    rng = np.random.default_rng(1)
+    groups = rng.integers(1, 2**63, (5, 40), dtype=np.uint64)
+    groups[:, 0] = 7  # the one token that all share
+    rows = [(0, 10 * g + i, 40, 3, bytearray(groups[g].tobytes()), bytearray(np.full(40, 4, np.uint32).tobytes()), 160.0,
+             0, False) for g in range(5) for i in range(4)]
+    texts = spark.createDataFrame(rows, "cluster bigint, node bigint, size bigint, length bigint, tokens binary, "
+                                        "texts binary, common double, pivot bigint, near boolean")
+    parted = jaccard._split_crowded(texts, 80).select("node", "cluster").collect()
+    assert sorted(map(tuple, parted)) == [(10 * g + i, 10 * g) for g in range(5) for i in range(4)]
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id bigint, text string")
     assert jaccard.components(df).count() == 0
