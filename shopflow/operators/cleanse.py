@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions.columns import trim_spaces
-from shopflow.operators.current import current_rows, current_ties, select_load
+from shopflow.operators.current import current_rows, current_ties, negated, select_load
 from shopflow.sources.schemas import PRIMARY_KEYS, STAMP_COLUMNS, source_schema
 
 def _cleaned(bronze: DataFrame, source: str, load_date: str,
@@ -80,7 +80,7 @@ def split_order_details(bronze: DataFrame, load_date: str) -> DataFrame:
     """
     rows = select_load(bronze, load_date)
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    rank = F.struct("_ingest_ts", "_run_id", *current_ties("order_details"), "_source_system")
+    rank = F.struct("_ingest_ts", "_run_id", *negated(current_ties("order_details")), "_source_system")
     keys = PRIMARY_KEYS["order_details"]
     first = counted.groupBy(*keys).agg(F.max(rank).alias("first"))
     original = F.when(rank == F.col("first"), 1).otherwise(0)

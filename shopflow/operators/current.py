@@ -24,28 +24,33 @@ def select_load(bronze: DataFrame, load_date: str) -> DataFrame:
     return bronze.filter(F.col("_load_date") == F.lit(load_date))
 
 
-def latest_per_key(rows: DataFrame, keys: list[str],
-                   tie_breaks: list[Column] | None = None) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: list[str], lowest: tuple[str, ...] = ()) -> DataFrame:
     """One row per key: the latest ``_ingest_ts``, then greatest ``_run_id``.
 
-    ``tie_breaks`` extend the ordering (larger wins) for tables whose
-    stamp does not identify a row. Stamp columns are dropped. The output is
-    hash-partitioned by the key.
+    For tables whose stamp does not identify a row, the lowest values of the
+    ``lowest`` columns win, in this order. Stamp columns are dropped. The output
+    is hash-partitioned by the key.
     """
     payload = [c for c in rows.columns if c not in keys and c not in STAMP_COLUMNS]
-    order = F.struct(F.col("_ingest_ts"), F.col("_run_id"), *(tie_breaks or []))
+    order = F.struct(F.col("_ingest_ts"), F.col("_run_id"), *negated(lowest))
     if not payload:
         return rows.select(*keys).distinct()
+    if set(payload) == set(lowest):  # the ordering holds all values, so they needn't be shuffled twice
+        picked = rows.groupBy(*keys).agg(F.max(order).alias("_row"))
+        return picked.select(*keys, *[(-F.col(f"_row.{c}")).alias(c) for c in payload])
     picked = (rows.groupBy(*keys)
               .agg(F.max_by(F.struct(*payload), order).alias("_row")))
     return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload])
 
 
-def current_ties(source: str) -> list[Column]:
-    """What decides between rows of one key, time and run; the larger value wins."""
-    if source != "order_details":
-        return []
-    return [(-F.col(c)).alias(c) for c in ("unit_price", "quantity", "discount")]
+def current_ties(source: str) -> tuple[str, ...]:
+    """What decides between rows of one key, time and run; the lower value wins."""
+    return ("unit_price", "quantity", "discount") if source == "order_details" else ()
+
+
+def negated(columns: tuple[str, ...]) -> list[Column]:
+    """The columns such that the greatest of them stands for the lowest value."""
+    return [(-F.col(c)).alias(c) for c in columns]
 
 
 def current_rows(bronze: DataFrame, source: str, load_date: str) -> DataFrame:

@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 
 from shopflow.operators import marts
+from shopflow.operators.current import current_rows
 from shopflow.operators.quality import compare_versions
 from shopflow.plans import sales, sales_sql
 from shopflow.sources.schemas import schema_of
@@ -57,6 +58,11 @@ def test_accepted_and_quarantined_lines_are_the_landed_ones(spark, root, tmp_pat
     assert keys.count() == keys.distinct().count()
 
 
+def test_current_lines_shuffle_their_values_once(spark, small_root):
+    lines = current_rows(spark.read.parquet(f"{small_root}/bronze_order_details.parquet"), "order_details", "2026-01-12")
+    assert "max_by" not in lines._jdf.queryExecution().executedPlan().toString()
+
+
 def test_orders_are_joined_by_sorting_however_small_they_look(spark):
     details = spark.range(1, 2).selectExpr("id AS order_id", "id + 6 AS product_id", "2 AS quantity", "3.0 AS line_total")
     orders = spark.range(1, 2).selectExpr("id AS order_id", "'A' AS customer_id", "DATE'2025-10-01' AS order_date")
