@@ -58,6 +58,18 @@ def test_accepted_and_quarantined_lines_are_the_landed_ones(spark, root, tmp_pat
     assert keys.count() == keys.distinct().count()
 
 
+def test_product_and_category_mart_share_product_months(spark):
+    details = spark.range(1, 9).selectExpr("id % 3 AS order_id", "id AS product_id", "2 AS quantity", "3.0 AS line_total")
+    orders = spark.range(1, 3).selectExpr("id AS order_id", "DATE'2025-10-01' AS order_date")
+    names = spark.range(9).selectExpr("id AS product_id", "'Tea' AS product_name", "1L AS category_id", "'Drinks' AS category_name")
+    months = marts.product_months(details, orders).persist()
+    try:
+        for mart in (marts.sales_by_product(details, names, orders), marts.sales_by_category(details, names, orders, names)):
+            assert "InMemoryTableScan" in mart._jdf.queryExecution().executedPlan().toString()
+    finally:
+        months.unpersist()
+
+
 def test_current_lines_shuffle_their_values_once(spark, small_root):
     lines = current_rows(spark.read.parquet(f"{small_root}/bronze_order_details.parquet"), "order_details", "2026-01-12")
     assert "max_by" not in lines._jdf.queryExecution().executedPlan().toString()
