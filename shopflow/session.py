@@ -94,11 +94,16 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base}/{purpose}/{uuid.uuid4().hex}"
 
 
+def write_files(df: DataFrame, path: str, mode: str = "error") -> None:
+    """Write Parquet files, compressed more closely than by default, as most are kept longer than a job runs."""
+    df.write.mode(mode).option("compression", "zstd").parquet(path)
+
+
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` stored once under the work folder, for jobs that read it several times."""
     spark = df.sparkSession
     path = f"{run_dir(spark, purpose)}/rows"
-    df.write.parquet(path)
+    write_files(df, path)
     return spark.read.schema(df.schema).parquet(path)
 
 

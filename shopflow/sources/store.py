@@ -21,7 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.session import path_exists, stable_dir
+from shopflow.session import path_exists, stable_dir, write_files
 
 LAYERS = ("bronze", "silver", "gold", "ops")
 
@@ -108,7 +108,7 @@ class LayerStore:
         """Write to the folder that is not ``used``; return its path."""
         in_use = (used or self._current(path) or "").rsplit("/", 1)[-1]
         version = VERSIONS[1] if in_use == VERSIONS[0] else VERSIONS[0]
-        df.write.mode("overwrite").parquet(f"{path}/{version}")
+        write_files(df, f"{path}/{version}", "overwrite")
         return f"{path}/{version}"
 
     def _location(self, layer: str, name: str, partition: tuple[str, str] | None = None) -> str | None:
@@ -171,7 +171,7 @@ class LayerStore:
     def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         self._invalidate_markers()
         path = self.path(layer, name)
-        df.write.mode("append").parquet(path)
+        write_files(df, path, "append")
         self._point(layer, name, df, path)
         return self.spark.read.schema(df.schema).parquet(path)
 

@@ -65,3 +65,9 @@ def test_backslash_in_search(spark):
     for typed, ids in ((r"t\p", [1]), ("\\", [1]), ("t_p", [1, 2])):
         found = business.search_products(products, categories, suppliers, search=typed)
         assert sorted(r.product_id for r in found.collect()) == ids
+
+
+def test_tables_are_stored_closely_compressed(spark, tmp_path):
+    store = LayerStore(spark, str(tmp_path), db_prefix=f"t{uuid.uuid4().hex[:8]}_")
+    kept = [store.write_snapshot(spark.range(3), "gold", "numbers"), store.append(spark.range(3), "ops", "numbers")]
+    assert all(".zstd." in file for table in kept for file in table.inputFiles())
