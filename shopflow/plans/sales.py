@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow import DEFAULT_LOAD_DATE
 from shopflow.operators import cleanse, marts
 from shopflow.plans.inputs import LoadInputs
+from shopflow.session import finely_divided, written
 from shopflow.sources.store import LayerStore
 
 
@@ -44,13 +44,10 @@ def quarantine_order_lines(spark: SparkSession, root: str, load_date: str = DEFA
     order_lines_quarantined; together they are the landed rows.
     """
     store = store or LayerStore(spark)
-    lines = cleanse.split_order_details(LoadInputs(spark, root, load_date).bronze("order_details"), load_date)
-    lines = lines.persist(StorageLevel.DISK_ONLY)
-    try:
-        store.write_snapshot(lines.where(F.size("reasons") == 0).drop("reasons"), "silver", "order_lines_accepted")
-        kept_out = store.write_snapshot(lines.where(F.size("reasons") > 0), "silver", "order_lines_quarantined")
-    finally:
-        lines.unpersist()
+    landed = LoadInputs(finely_divided(spark), root, load_date).bronze("order_details")
+    lines = written(cleanse.split_order_details(landed, load_date), "split-order-lines", spark)
+    store.write_snapshot(lines.where(F.size("reasons") == 0).drop("reasons"), "silver", "order_lines_accepted")
+    kept_out = store.write_snapshot(lines.where(F.size("reasons") > 0), "silver", "order_lines_quarantined")
     return kept_out.select("order_id", "product_id", F.col("unit_price").cast("double").alias("unit_price"), "quantity",
                            F.col("discount").cast("double").alias("discount"), F.col("_run_id").alias("run_id"), "reasons")
 

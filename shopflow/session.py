@@ -48,7 +48,7 @@ def build_session(master: str = "local[*]", app_name: str = "shopflow",
 
 
 #: Landed rows compress so well that a task's memory can be ninety times the bytes it reads.
-SMALL_PARTITIONS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m"}
+SMALL_PARTITIONS = {"spark.sql.files.maxPartitionBytes": "4m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m"}
 MOST_PARTITIONS = 1000
 
 
@@ -99,9 +99,9 @@ def write_files(df: DataFrame, path: str, mode: str = "error") -> None:
     df.write.mode(mode).option("compression", "zstd").parquet(path)
 
 
-def written(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` stored once under the work folder, for jobs that read it several times."""
-    spark = df.sparkSession
+def written(df: DataFrame, purpose: str, reader: SparkSession | None = None) -> DataFrame:
+    """``df`` stored once under the work folder, for jobs that read it several times, by default in its own session."""
+    spark = reader or df.sparkSession
     path = f"{run_dir(spark, purpose)}/rows"
     write_files(df, path)
     return spark.read.schema(df.schema).parquet(path)

@@ -2,7 +2,7 @@ import datetime as dt
 
 import pytest
 
-from shopflow.operators import marts
+from shopflow.operators import cleanse, marts
 from shopflow.operators.current import current_rows
 from shopflow.operators.quality import compare_versions
 from shopflow.plans import sales, sales_sql
@@ -47,6 +47,13 @@ def test_quarantine_splits_landed_lines_exactly(spark, tmp_path):
     assert sorted((r.order_id, r.unit_price) for r in accepted.collect()) == [(1, 5.0), (3, 0.0)]
 
 
+def test_landed_lines_are_split_in_small_tasks(spark, small_root, tmp_path, monkeypatch):
+    split, read = cleanse.split_order_details, []
+    monkeypatch.setattr(cleanse, "split_order_details", lambda rows, date: read.append(rows) or split(rows, date))
+    sales.quarantine_order_lines(spark, small_root, store=LayerStore(spark, str(tmp_path), db_prefix="fine_"))
+    assert [rows.sparkSession.conf.get("spark.sql.files.maxPartitionBytes") for rows in read] == ["4m"]
+
+
 def test_accepted_and_quarantined_lines_are_the_landed_ones(spark, root, tmp_path):
     store = LayerStore(spark, str(tmp_path), db_prefix="landed_")
     kept_out = sales.quarantine_order_lines(spark, root, store=store)
