@@ -15,10 +15,14 @@ from shopflow.llm import bpe, decontaminate, jaccard, queries, secret_scan, toxi
 from shopflow.llm.frames import small_side, stored, table, unused
 
 
+#: Each stage keeps a copy of all texts, so they are compressed more closely than by default.
+CODEC = "zstd"
+
+
 def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
     """``docs``, stored with a number for each row, as ids can be missing or come twice, and its column."""
     row = unused(docs, "row")
-    return stored(docs.withColumn(row, F.monotonically_increasing_id())), row
+    return stored(docs.withColumn(row, F.monotonically_increasing_id()), CODEC), row
 
 
 def without(docs: DataFrame, rows: DataFrame, row: str) -> DataFrame:
@@ -77,5 +81,5 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     """All stages in order, applied to the documents of a data folder."""
     docs = table(spark, root, "documents")
     for _, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, root))
+        docs = stored(stage(spark, docs, root), CODEC)
     return STAGES[-1][1](spark, docs, root)

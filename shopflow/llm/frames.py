@@ -41,15 +41,15 @@ def unused(df: DataFrame, name: str) -> str:
     return name
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Write ``df`` once to the shared work folder and return a scan of it.
 
     Later steps restart from the files, so a lost executor costs only the
-    tasks that it was running.
+    tasks that it was running. ``compression`` is Spark's default if none is named.
     """
     spark = df.sparkSession
     path = f"{work_dir(spark)}/corpus/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -15,6 +15,11 @@ def test_stages_keep_clean_documents(spark, small_root):
     assert corpus_pipeline.run(spark, small_root).where("n_tokens > 0").count() > 100
 
 
+def test_documents_between_stages_are_closely_compressed(spark, small_root):
+    docs, _ = corpus_pipeline.numbered(spark.read.parquet(f"{small_root}/documents.parquet"))
+    assert all(".zstd." in file for file in docs.inputFiles())
+
+
 def test_rows_without_id_and_repeated_rows(spark, small_root):
     documents = spark.read.parquet(f"{small_root}/documents.parquet")
     nameless = documents.withColumn("doc_id", F.lit(None).cast(documents.schema["doc_id"].dataType))
