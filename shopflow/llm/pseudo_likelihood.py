@@ -153,13 +153,14 @@ class Network:
         return len(places)
 
     def flat(self) -> np.ndarray:
-        return np.concatenate([w.ravel() for w in self.weights])
+        """All weights that training changes; how often tokens occur is counted once and stays."""
+        return np.concatenate([w.ravel() for w in self.weights[:5]])
 
     def with_flat(self, flat: np.ndarray) -> Network:
-        """A network of the same shape with other weights."""
-        cuts = np.cumsum([w.size for w in self.weights])[:-1]
+        """A network of the same shape with other trained weights."""
+        cuts = np.cumsum([w.size for w in self.weights[:5]])[:-1]
         return Network([part.reshape(w.shape).copy() for part, w in
-                        zip(np.split(flat, cuts), self.weights, strict=True)])
+                        zip(np.split(flat, cuts), self.weights[:5], strict=True)] + self.weights[5:])
 
 
 def tokenize(df: DataFrame, vocabulary: bpe.Vocabulary, text: str = "text") -> DataFrame:

@@ -29,6 +29,14 @@ def test_every_window_is_learned_from():
         assert lm.Network.new(np.ones(27)).train([np.zeros(n, dtype="<u4").tobytes(), None], 1, 0.1) == n
 
 
+def test_trainers_exchange_only_what_they_learn():
+    network = lm.Network.new(np.arange(27))
+    *trained, usual = network.weights
+    assert network.flat().size == sum(w.size for w in trained)
+    other = network.with_flat(network.flat() + 1)
+    assert np.array_equal(other.weights[-1], usual) and np.allclose(other.weights[0], trained[0] + 1)
+
+
 def test_text_like_the_corpus_scores_higher(spark, root, words):
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     network = lm.fit(lm.tokenize(documents, words), words.size)
