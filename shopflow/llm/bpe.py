@@ -3,8 +3,9 @@
 Texts are cut into words by the vocabulary's split pattern. Each block of texts
 keeps one list of its different words and an inverted index from token pair to
 the places where the pair stands. Merges are applied in rank order at all places
-at once; only the neighbours of a merged pair get a new entry in the index.
-The ids equal those of encoding every word on its own, so blocks of any size
+at once; only the neighbours of a merged pair get a new entry in the index. Short
+words have few merges each, so they lie side by side in a table instead, and every
+word replays its own next merge in the same step. The ids equal those of encoding every word on its own, so blocks of any size
 give the same result and no word count has to be shuffled.
 """
 
@@ -14,7 +15,7 @@ import base64
 import heapq
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import islice
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: a task's memory, not the result.
 BLOCK_CHARS = 1_500_000
 KEPT_WORDS = 150_000
+#: Words of at most so many bytes are merged side by side.
+SHORT_WORD = 24
 #: Texts that are handed over at once.
 TEXTS = 1_500
 
@@ -75,6 +78,57 @@ class Vocabulary:
         return np.where(self.pair_keys[at] == keys, self.pair_ranks[at], -1)
 
 
+def merge_short_words(words: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all words, one after the other, and their number for each word."""
+    lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+    width, none = int(lengths.max(initial=1)) + 1, vocabulary.size
+    done = np.full((len(words), width), -1, dtype=np.int64)  # a word's ids, then at least one -1
+    done[np.arange(width) < lengths[:, None]] = vocabulary.byte_ids[np.frombuffer(b"".join(words), dtype=np.uint8)]
+
+    def ranks_of(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        ranks = np.full(left.shape, none)
+        pairs = (left >= 0) & (right >= 0)
+        found = vocabulary.ranks_of(left[pairs], right[pairs])
+        ranks[pairs] = np.where(found < 0, none, found)
+        return ranks
+
+    word, token = np.arange(len(words)), done
+    rank = np.full(done.shape, none)  # of each place's pair with the next one
+    rank[:, :-1] = ranks_of(token[:, :-1], token[:, 1:])
+    while len(word):
+        at = rank.argmin(axis=1)  # the first of the lowest merges
+        lowest = rank[np.arange(len(word)), at]
+        more = lowest < none
+        ended = word[~more]
+        done[ended, :token.shape[1]] = token[~more]
+        done[ended, token.shape[1]:] = -1
+        word, at, lowest = word[more], at[more], lowest[more]
+        row = np.arange(len(word))
+        stays = np.repeat(more[:, None], token.shape[1], axis=1)
+        stays[np.flatnonzero(more), at + 1] = False  # taken up by the token before it
+        shape = len(word), token.shape[1] - 1
+        token, rank = token[stays].reshape(shape), rank[stays].reshape(shape)
+        token[row, at] = lowest
+        rank[row, at] = ranks_of(lowest, token[row, at + 1])
+        row, at = row[at > 0], at[at > 0]
+        rank[row, at - 1] = ranks_of(token[row, at - 1], token[row, at])
+    alive = done >= 0
+    return done[alive], alive.sum(axis=1)
+
+
+def merge_words(words: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all words, one after the other, and where each word's ids start."""
+    short = np.fromiter((len(w) <= SHORT_WORD for w in words), dtype=bool, count=len(words))
+    few, each = merge_short_words([w for w in words if len(w) <= SHORT_WORD], vocabulary)
+    many, begin = replay_merges([w for w in words if len(w) > SHORT_WORD], vocabulary)
+    counts = np.empty(len(words), dtype=np.int64)
+    counts[short], counts[~short] = each, np.diff(begin)
+    ids = np.empty(len(few) + len(many), dtype=np.int64)
+    of_short = np.repeat(short, counts)
+    ids[of_short], ids[~of_short] = few, many
+    return ids, np.r_[0, np.cumsum(counts)]
+
+
 def replay_merges(words: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all words, one after the other, and where each word's ids start."""
     lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
@@ -146,7 +200,7 @@ def replay_merges(words: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarra
 def encode_texts(texts: Iterator[str | None], vocabulary: Vocabulary) -> Iterator[bytes]:
     """The ids of each text as little-endian unsigned 32-bit integers; null encodes as empty."""
     split = regex.compile(vocabulary.pattern).findall
-    known: dict[str, int] = {}
+    known: dict[str, int] = defaultdict(count().__next__)  # numbers words as they come
     ids, starts = np.empty(0, dtype="<u4"), np.zeros(1, dtype=np.int64)
     block: list[np.ndarray] = []
     size = 0
@@ -154,7 +208,7 @@ def encode_texts(texts: Iterator[str | None], vocabulary: Vocabulary) -> Iterato
     def finish() -> Iterator[bytes]:
         nonlocal ids, starts
         new = [w.encode("utf-8") for w in islice(known, len(starts) - 1, None)]
-        more, begin = replay_merges(new, vocabulary)
+        more, begin = merge_words(new, vocabulary)
         ids = np.concatenate((ids, more.astype("<u4")))
         starts = np.concatenate((starts, starts[-1] + begin[1:]))
         counts = np.diff(starts)
@@ -165,14 +219,13 @@ def encode_texts(texts: Iterator[str | None], vocabulary: Vocabulary) -> Iterato
 
     for text in texts:
         words = split(text or "")
-        block.append(np.fromiter((known.setdefault(w, len(known)) for w in words),
-                                 dtype=np.int64, count=len(words)))
+        block.append(np.fromiter(map(known.__getitem__, words), dtype=np.int64, count=len(words)))
         size += len(text or "")
         if size >= BLOCK_CHARS:
             yield from finish()
             block, size = [], 0
             if len(known) > KEPT_WORDS:
-                known, ids, starts = {}, ids[:0], starts[:1]
+                known, ids, starts = defaultdict(count().__next__), ids[:0], starts[:1]
     yield from finish()
 
 

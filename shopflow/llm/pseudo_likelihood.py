@@ -33,7 +33,7 @@ _OFFSETS = np.array([i for i in range(-REACH, REACH + 1) if i])
 
 def _sum_by(index: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different numbers in ``index`` and the sum of the rows of ``values`` for each."""
-    order = np.argsort(index)
+    order = np.argsort(index, kind="stable")  # numbers of two bytes are sorted by counting them
     index = index.take(order)
     first = np.flatnonzero(np.append(True, index[1:] != index[:-1]))
     return index[first], np.add.reduceat(values.take(order, axis=0), first, axis=0)
@@ -66,7 +66,7 @@ class Network:
         ids = [np.frombuffer(p or b"", dtype="<u4") for p in packed]
         sizes = np.array([len(i) for i in ids], dtype=np.int64)
         places = np.arange(sizes.sum()) + REACH * (1 + np.repeat(np.arange(len(ids)), sizes))
-        tokens = np.full(sizes.sum() + REACH * (len(ids) + 1), self.no_token, dtype=np.int32)
+        tokens = np.full(sizes.sum() + REACH * (len(ids) + 1), self.no_token, dtype=np.min_scalar_type(self.no_token))
         if ids:
             tokens[places] = np.concatenate(ids)
         return tokens, places, sizes

@@ -48,6 +48,34 @@ def test_merges_that_open_earlier_merges():
         assert np.frombuffer(ids, "<u4").tolist() == own.encode_ordinary(text)
 
 
+def test_words_of_every_length(vocabulary):
+    # Made-up words, some short and some too long to be merged side by side.
+    rng = np.random.default_rng(0)
+    texts = ["".join(rng.choice(list("etanoisr=ñд的"), n)) for n in range(1, 3 * bpe.SHORT_WORD) for _ in range(5)]
+    own = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, special_tokens={},
+                            mergeable_ranks={t: i for i, t in enumerate(vocabulary.tokens)})
+    for text, ids in zip(texts, bpe.encode_texts(iter(texts), vocabulary), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == own.encode_ordinary(text)
+
+
+def test_long_words_open_earlier_merges():
+    ranks = {bytes([b]): b for b in range(256)} | {b"bc": 258, b"abc": 256, b"ab": 257}
+    own = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for text in ("abcabc" * 9, "ababcab" * 9, "bcabc" * 9):
+        (ids,) = bpe.encode_texts(iter([text]), bpe.Vocabulary(ranks))
+        assert np.frombuffer(ids, "<u4").tolist() == own.encode_ordinary(text)
+
+
+def test_steps_follow_the_length_of_words_not_the_number_of_merges(vocabulary, monkeypatch):
+    rng = np.random.default_rng(0)
+    text = " ".join("".join(rng.choice(list("etaonisrhldc"), 8)) for _ in range(5000))  # made-up words
+    looked_up = []
+    ranks_of = bpe.Vocabulary.ranks_of
+    monkeypatch.setattr(bpe.Vocabulary, "ranks_of", lambda *args: looked_up.append(1) or ranks_of(*args))
+    list(bpe.encode_texts(iter([text]), vocabulary))
+    assert len(looked_up) < 30
+
+
 def test_empty_table(spark, vocabulary):
     df = spark.createDataFrame([], "doc_id bigint, text string")
     assert bpe.encode(df, vocabulary).count() == 0

@@ -29,6 +29,14 @@ def test_every_window_is_learned_from():
         assert lm.Network.new(np.ones(27)).train([np.zeros(n, dtype="<u4").tobytes(), None], 1, 0.1) == n
 
 
+def test_tokens_take_as_few_bytes_as_the_vocabulary_needs():
+    for size, width in ((27, 1), (50_000, 2), (70_000, 4)):
+        network = lm.Network.new(np.ones(size))
+        tokens, places, _ = network.layout([np.array([0, size - 1], dtype="<u4").tobytes()])
+        assert tokens.dtype.itemsize == width and tokens[places].tolist() == [0, size - 1]
+        assert network.train([np.arange(size - 9, size, dtype="<u4").tobytes()], 1, 0.1) == 9
+
+
 def test_trainers_exchange_only_what_they_learn():
     network = lm.Network.new(np.arange(27))
     *trained, usual = network.weights
